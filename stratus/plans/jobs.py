@@ -10,13 +10,31 @@ warehouse folder under the session's shared root (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.functions.columns import as_utc_datetime
-from stratus.functions.constants import EUROPEAN_FIPS_NAMES
+from stratus.functions.constants import EUROPEAN_FIPS_NAMES, EVENT_TYPES
 from stratus.operators import analytics as A
+from stratus.operators import history as Hist
 from stratus.operators import intermediate as I
 from stratus.operators import marts as M
+from stratus.operators import monitoring as Mon
+from stratus.operators import quality as Q
 from stratus.operators import staging as S
+from stratus.operators import storage as Store
+from stratus.plans import adhoc as Adhoc
+from stratus.plans import build as Build
+from stratus.plans import lifecycle as Life
+from stratus.plans.warehouse import Warehouse
+from stratus.schemas import STREAMED
+from stratus.sources.footers import parquet_footers
+from stratus.sources.historical import backfill_historical
+from stratus.sources.stations import load_stations
+from stratus.sources.stored import table_exists, write_partitioned
+from stratus.streaming import dedupe as Dedupe
+from stratus.streaming import landing as Landing
+from stratus.streaming import rates as Rates
+from stratus.sources import messages as Msg
 from stratus.sources.historical import normalize_historical, scan_years
 from stratus.sources.raw import read_raw
 from stratus.sources.stations import station_table
@@ -216,3 +234,421 @@ def snow_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wettest_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.wettest_countries(precipitation_by_country(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Message replay and decoding.
+
+def replay_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dated historical source row, in date then station order."""
+    use_utc(spark)
+    return Msg.replay_extract(read_raw(spark, source_dir, "daily_observations"))
+
+
+def to_wire_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Msg.to_wire_records(replay_extract(spark, source_dir))
+
+
+def validate_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Msg.validate_records(to_wire_records(spark, source_dir))
+
+
+def encode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Msg.encode_messages(validate_records(spark, source_dir).where("valid"))
+
+
+def publish_replay_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay every year to a topic folder in a fresh warehouse; report counts."""
+    use_utc(spark)
+    wh = Warehouse.fresh(spark, "publish")
+    return Msg.publish_replay_messages(
+        spark, read_raw(spark, source_dir, "daily_observations"), wh.topic
+    )
+
+
+def decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return Msg.decode_messages(read_raw(spark, source_dir, "observation_messages"))
+
+
+def route_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the topic's malformed messages as a dead-letter table and read it back."""
+    use_utc(spark)
+    wh = Warehouse.fresh(spark, "dead-letters")
+    letters = Msg.route_dead_letters(read_raw(spark, source_dir, "observation_messages"))
+    letters.withColumn("_ingested_at", F.date_trunc("second", F.current_timestamp())).write.mode(
+        "overwrite"
+    ).parquet(wh.dead_letters)
+    return spark.read.parquet(wh.dead_letters).select(
+        "raw_message", "error", "_kafka_offset", "_kafka_partition"
+    )
+
+
+# ---------------------------------------------------------------------------
+# Monitoring.
+
+def ingestion_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.ingestion_rate(streamed_table(spark, source_dir), as_of(spark))
+
+
+def partition_offsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.partition_offsets(streamed_table(spark, source_dir))
+
+
+def consumer_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.consumer_lag(read_raw(spark, source_dir, "observation_messages"), streamed_table(spark, source_dir))
+
+
+def consumer_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.consumer_status(streamed_table(spark, source_dir))
+
+
+def message_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.message_completeness(
+        read_raw(spark, source_dir, "observation_messages"), streamed_table(spark, source_dir), as_of(spark)
+    )
+
+
+def ingestion_speed_recent(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.ingestion_speed_recent(streamed_table(spark, source_dir), as_of(spark))
+
+
+def ingestion_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.ingestion_timeline(streamed_table(spark, source_dir), as_of(spark))
+
+
+def data_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.data_freshness(ingestion_metrics(spark, source_dir), as_of(spark))
+
+
+def freshness_alert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.freshness_alert(data_freshness(spark, source_dir))
+
+
+def ingestion_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mon.ingestion_health(historical_table(spark, source_dir), streamed_table(spark, source_dir))
+
+
+def query_latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return Mon.query_latency_report(read_raw(spark, source_dir, "query_log"), as_of(spark))
+
+
+def query_latency_p95_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return Mon.query_latency_p95_approx(read_raw(spark, source_dir, "query_log"))
+
+
+def run_success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return Mon.run_success_rate(read_raw(spark, source_dir, "job_runs"), as_of(spark))
+
+
+# ---------------------------------------------------------------------------
+# Data quality.
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null counts of the delivered historical file's 15 columns."""
+    use_utc(spark)
+    return Q.check_not_null(read_raw(spark, source_dir, "daily_observations"))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_unique(stg_stations(spark, source_dir), "station_id")
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_accepted_values(extreme_weather_events(spark, source_dir), "event_type", EVENT_TYPES)
+
+
+def check_no_future_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_no_future_dates(historical_table(spark, source_dir), as_of(spark))
+
+
+def check_temperature_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    hist = historical_table(spark, source_dir)
+    return Q.check_temperature_range(hist.select((F.col("tempMax") / 10).alias("temp_max_c")))
+
+
+def check_orphan_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_orphan_stations(staged(spark, source_dir), stg_stations(spark, source_dir))
+
+
+def orphan_station_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.orphan_station_rows(staged(spark, source_dir), stg_stations(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Versions and history.
+
+def dedupe_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Hist.dedupe_observations(streamed_table(spark, source_dir))
+
+
+# The instant the initial station list is taken to describe.
+STATION_BASELINE_AT = "2026-01-01 00:00:00"
+
+
+def station_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the station history from the list, then merge each delivery in
+    time order into the stored table, closing replaced versions."""
+    use_utc(spark)
+    wh = Warehouse.fresh(spark, "station-history")
+    stations = read_raw(spark, source_dir, "stations")
+    updates = read_raw(spark, source_dir, "station_updates")
+    path = wh.table("staging", "station_history") + "/version=0"
+    Hist.station_history(stations, updates.limit(0), STATION_BASELINE_AT).write.parquet(path)
+    # One merge per delivery instant (a handful); each merged history is a
+    # new stored version, so no step reads the folder it writes.
+    instants = [r[0] for r in updates.select("delivered_at").distinct().orderBy("delivered_at").collect()]
+    for n, at in enumerate(instants, start=1):
+        merged = Hist.merge_station_delivery(
+            spark.read.parquet(path), updates.where(F.col("delivered_at") == F.lit(at))
+        )
+        path = wh.table("staging", "station_history") + f"/version={n}"
+        merged.write.parquet(path)
+    return spark.read.parquet(path).select(*Hist.HISTORY_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Stored tables: backfill, station load, storage reports and lifecycle.
+
+def _backfilled(spark: SparkSession, source_dir: str, wh: Warehouse) -> str:
+    use_utc(spark)
+    backfill_historical(
+        spark, read_raw(spark, source_dir, "daily_observations"), wh.historical,
+        rejects_path=wh.historical_rejects,
+    )
+    return wh.historical
+
+
+def _landed(spark: SparkSession, source_dir: str, wh: Warehouse) -> str:
+    """Store the delivered landed table in the warehouse's landed layout."""
+    use_utc(spark)
+    Life.store_landed(read_raw(spark, source_dir, "streamed_observations"), wh.streamed, mode="overwrite")
+    return wh.streamed
+
+
+def _dead_lettered(spark: SparkSession, source_dir: str, wh: Warehouse) -> str:
+    """Store the topic's malformed messages, stamped with their send time."""
+    use_utc(spark)
+    msgs = read_raw(spark, source_dir, "observation_messages")
+    letters = Msg.decode_with_errors(msgs.withColumnRenamed("timestamp", "_sent")).where("malformed")
+    sent = msgs.select(F.col("partition"), F.col("offset"), F.date_trunc("second", "timestamp").alias("_ingested_at"))
+    out = letters.join(sent, ["partition", "offset"]).select(
+        "raw_message", "error", F.col("offset").alias("_kafka_offset"),
+        F.col("partition").alias("_kafka_partition"), "_ingested_at",
+    ).withColumn("ingest_date", F.to_date("_ingested_at"))
+    write_partitioned(out, wh.dead_letters, Life.DEAD_LETTER_PARTITIONS, mode="overwrite", dynamic=False)
+    return wh.dead_letters
+
+
+def backfill_historical_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill the default year range into a fresh year-partitioned table."""
+    use_utc(spark)
+    wh = Warehouse.fresh(spark, "backfill")
+    return backfill_historical(
+        spark, read_raw(spark, source_dir, "daily_observations"), wh.historical,
+        rejects_path=wh.historical_rejects,
+    ).rows
+
+
+def load_stations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    wh = Warehouse.fresh(spark, "stations")
+    return load_stations(spark, read_raw(spark, source_dir, "stations"), wh.stations, as_of(spark))
+
+
+def verify_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill and load the stations, then report whether the load is usable."""
+    wh = Warehouse.fresh(spark, "verify")
+    hist = _backfilled(spark, source_dir, wh)
+    stations = load_stations(spark, read_raw(spark, source_dir, "stations"), wh.stations, as_of(spark))
+    return Q.verify_backfill(spark.read.parquet(hist), stations)
+
+
+def partition_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "partition-stats")
+    return Store.partition_stats(parquet_footers(spark, _backfilled(spark, source_dir, wh)))
+
+
+def column_compression(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "column-compression")
+    return Store.column_compression(parquet_footers(spark, _backfilled(spark, source_dir, wh)))
+
+
+def table_compression(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "table-compression")
+    tables = {"historical": _backfilled(spark, source_dir, wh), "streaming": _landed(spark, source_dir, wh)}
+    return Store.table_compression(_footers_of(spark, tables))
+
+
+def _footers_of(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    frames = [parquet_footers(spark, p).withColumn("table_name", F.lit(n)) for n, p in tables.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def compact_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compact the backfilled year table; report rows, files and bytes per year."""
+    wh = Warehouse.fresh(spark, "compact")
+    report = Life.compact_table(spark, _backfilled(spark, source_dir, wh))
+    return report.select("year", "rows", "files", "bytes")
+
+
+def expire_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expire landed rows older than 90 days by ingest time; return the kept rows."""
+    wh = Warehouse.fresh(spark, "expire")
+    path = _landed(spark, source_dir, wh)
+    Life.expire_rows(spark, path, 90, as_of(spark))
+    return Life.read_landed(spark, path)
+
+
+# Years removed by the registered example of a year drop.
+DROP_YEARS_EXAMPLE = (2011,)
+
+
+def drop_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove the example years from the landed table; return the kept rows."""
+    wh = Warehouse.fresh(spark, "drop-years")
+    path = _landed(spark, source_dir, wh)
+    Life.drop_years(spark, path, DROP_YEARS_EXAMPLE)
+    return Life.read_landed(spark, path)
+
+
+def apply_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expire landed rows (90 days) and dead letters (30 days), then compact."""
+    wh = Warehouse.fresh(spark, "retention")
+    path = _landed(spark, source_dir, wh)
+    dead = _dead_lettered(spark, source_dir, wh)
+    Life.apply_retention(spark, path, dead, as_of(spark))
+    return Life.read_landed(spark, path)
+
+
+def stored_warehouse(spark: SparkSession, source_dir: str, label: str = "warehouse") -> Warehouse:
+    """A fresh warehouse with the raw tables stored and every model built."""
+    wh = Warehouse.fresh(spark, label)
+    _backfilled(spark, source_dir, wh)
+    _landed(spark, source_dir, wh)
+    stations = load_stations(spark, read_raw(spark, source_dir, "stations"), wh.stations, as_of(spark))
+    build_models_into(spark, source_dir, wh, stations)
+    return wh
+
+
+def stored_tables(spark: SparkSession, wh: Warehouse) -> dict[str, str]:
+    """Name -> path of every table stored in ``wh`` (views are not stored)."""
+    names = {
+        "raw.historical": wh.historical,
+        "raw.streamed": wh.streamed,
+        "raw.stations": wh.stations,
+    }
+    for model, layer, _ in Build.MODEL_ORDER:
+        if layer != "staging":
+            names[f"{layer}.{model}"] = wh.table(layer, model)
+    return {n: p for n, p in names.items() if table_exists(spark, p)}
+
+
+def snapshot_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot every stored table of a freshly built warehouse."""
+    wh = stored_warehouse(spark, source_dir, "snapshot")
+    return Life.snapshot_tables(spark, stored_tables(spark, wh), wh.snapshots, "daily-1")
+
+
+def restore_and_verify(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot a built warehouse, restore every table and verify it."""
+    wh = stored_warehouse(spark, source_dir, "restore")
+    Life.snapshot_tables(spark, stored_tables(spark, wh), wh.snapshots, "daily-1")
+    return Life.restore_and_verify(spark, wh.snapshots, "daily-1")
+
+
+def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and rows of every stored table of a freshly built warehouse."""
+    wh = stored_warehouse(spark, source_dir, "inventory")
+    frames = []
+    for name, path in stored_tables(spark, wh).items():
+        ns, table = name.split(".", 1)
+        frames.append(
+            parquet_footers(spark, path)
+            .withColumn("namespace", F.lit(ns))
+            .withColumn("table_name", F.lit(table))
+            .withColumn("kind", F.lit("table"))
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return Store.table_inventory(out)
+
+
+# ---------------------------------------------------------------------------
+# Model builds and checks.
+
+def build_models_into(spark: SparkSession, source_dir: str, wh: Warehouse, stations: DataFrame | None = None):
+    use_utc(spark)
+    if stations is None:
+        stations = stations_loaded(spark, source_dir)
+    return Build.build_models(
+        spark, wh, historical_table(spark, source_dir), streamed_table(spark, source_dir), stations, as_of(spark)
+    )
+
+
+def build_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every model into a fresh warehouse; rows per model."""
+    return build_models_into(spark, source_dir, Warehouse.fresh(spark, "build")).models
+
+
+def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the models, run the declared checks and return their verdicts."""
+    return build_models_into(spark, source_dir, Warehouse.fresh(spark, "checks")).checks
+
+
+# An example statement for the ad hoc runner: the warmest years.
+RUN_SQL_EXAMPLE = (
+    "SELECT year, global_avg_temp_c, station_count FROM global_temperature_yearly "
+    "ORDER BY global_avg_temp_c DESC, year"
+)
+
+
+def run_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the layers, run the example statement and report on it."""
+    build_models_into(spark, source_dir, Warehouse.fresh(spark, "sql"), None)
+    result = Adhoc.run_sql(spark, RUN_SQL_EXAMPLE)
+    return result.report(spark, RUN_SQL_EXAMPLE)
+
+
+# ---------------------------------------------------------------------------
+# Streaming jobs.
+
+def land_message_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the topic into a copy of the landed table until drained."""
+    wh = Warehouse.fresh(spark, "landing")
+    target = _landed(spark, source_dir, wh)
+    stream = Landing.read_message_stream(
+        spark, source_dir, options={"pathGlobFilter": "observation_messages.parquet"}
+    )
+    Landing.land_message_stream(spark, stream, target, wh.dead_letters, wh.checkpoint("landing")).awaitTermination()
+    return Life.read_landed(spark, target)
+
+
+def _landed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return spark.readStream.schema(STREAMED).option("pathGlobFilter", "streamed_observations.parquet").parquet(
+        source_dir
+    )
+
+
+def landing_rate_by_second_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the landed table into per-second counts; return the final counts."""
+    wh = Warehouse.fresh(spark, "landing-rate")
+    out = wh.table("ops", "landing_rate_by_second")
+    Rates.start_landing_rate(_landed_stream(spark, source_dir), out, wh.checkpoint("landing-rate")).awaitTermination()
+    return Rates.read_landing_rate(spark, out)
+
+
+def dedupe_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the landed table keeping first arrivals; return what was kept."""
+    wh = Warehouse.fresh(spark, "dedupe")
+    out = wh.table("raw", "streamed_first")
+    Dedupe.start_dedupe(_landed_stream(spark, source_dir), out, wh.checkpoint("dedupe")).awaitTermination()
+    return Life.read_landed(spark, out)

@@ -18,22 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 PARQUET_OPTIONS = {"compression": "zstd"}
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        return len(spark.read.parquet(path).schema) > 0
-    except AnalysisException:
-        return False
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, asked of the Hadoop file system Spark uses."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a stored table, or ``None`` when nothing has been written yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
+    return read_stored(spark, path) is not None
+
+
 def stored_partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     """Distinct values of partition ``column`` that hold data files.
 
@@ -133,3 +140,38 @@ def _partition_columns(df: DataFrame, path: str) -> list[str]:
             break
         cols.append(seg.split("=", 1)[0])
     return list(reversed(cols))
+
+
+def stored_partitions(spark: SparkSession, path: str) -> list[dict[str, str]]:
+    """Every partition holding data files, as ``{column: value}`` dicts."""
+    df = read_stored(spark, path)
+    if df is None:
+        return []
+    seen: dict[tuple, dict[str, str]] = {}
+    for f in df.inputFiles():
+        parts = {}
+        for seg in reversed(f.split("/")[:-1]):
+            if "=" not in seg:
+                break
+            k, v = seg.split("=", 1)
+            parts[k] = v
+        key = tuple(sorted(parts.items()))
+        seen.setdefault(key, dict(reversed(list(parts.items()))))
+    return list(seen.values())
+
+
+def files_per_partition(spark: SparkSession, path: str) -> dict[tuple, int]:
+    """Number of data files per partition (keyed by sorted column/value pairs)."""
+    df = read_stored(spark, path)
+    counts: dict[tuple, int] = {}
+    if df is None:
+        return counts
+    for f in df.inputFiles():
+        parts = []
+        for seg in reversed(f.split("/")[:-1]):
+            if "=" not in seg:
+                break
+            parts.append(tuple(seg.split("=", 1)))
+        key = tuple(sorted(parts))
+        counts[key] = counts.get(key, 0) + 1
+    return counts
