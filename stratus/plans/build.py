@@ -51,13 +51,16 @@ def _materialize(
         return spark.table(name), spark.table(name).count()
     path = wh.table(layer, name)
     obs = Observation(f"build-{name}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    # Rows are counted above any exchange so only the write job feeds the count.
     if partition_by == "year" and "station_id" in df.columns and "date" in df.columns:
-        write_partitioned(sorted_for_storage(counted), path, ["year"], mode="overwrite", dynamic=False)
+        counted = sorted_for_storage(df).observe(obs, F.count(F.lit(1)).alias("rows"))
+        write_partitioned(counted, path, ["year"], mode="overwrite", dynamic=False)
     elif partition_by:
-        write_partitioned(counted.repartition(partition_by), path, [partition_by], mode="overwrite", dynamic=False)
+        counted = df.repartition(partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
+        write_partitioned(counted, path, [partition_by], mode="overwrite", dynamic=False)
     else:
-        counted.coalesce(1).write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
+        counted = df.coalesce(1).observe(obs, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
     stored = spark.read.parquet(path).select(*df.columns)
     stored.createOrReplaceTempView(name)
     return stored, int(obs.get["rows"])

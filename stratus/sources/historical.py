@@ -144,16 +144,22 @@ def backfill_historical(
     flagged = normalize_flagged(scan_years(source, start_year, end_year))
     if skip:
         flagged = flagged.where(~F.col("year").isin(skip))
+    # Metrics are observed above the range exchange, so the sampling job that
+    # picks the range bounds does not feed them.  Rejected rows are rare and
+    # ride along until the filter right before the write.
     obs = Observation("backfill")
-    flagged = flagged.observe(
+    ordered = sorted_for_storage(flagged).observe(
         obs,
         F.count(F.lit(1)).alias("scanned"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
     )
-    kept = flagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
     kept_obs = Observation("backfill_years")
-    kept = kept.observe(kept_obs, F.collect_set("year").alias("years"))
-    write_year_partitioned(kept, target)
+    kept = (
+        ordered.where(F.col("reject_reason").isNull())
+        .drop("reject_reason")
+        .observe(kept_obs, F.collect_set("year").alias("years"))
+    )
+    write_partitioned(kept, target, ["year"], mode="overwrite", dynamic=True)
     rejected = int(obs.get.get("rejected", 0) or 0)
     present = {int(y) for y in (kept_obs.get.get("years") or [])}
     if rejected and rejects_path:
