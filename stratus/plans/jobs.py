@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import as_utc_datetime
+from stratus.functions.columns import as_utc_datetime, spread_for_cpu
 from stratus.functions.constants import EUROPEAN_FIPS_NAMES, EVENT_TYPES
 from stratus.operators import analytics as A
 from stratus.operators import history as Hist
@@ -246,7 +246,10 @@ def replay_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def to_wire_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Msg.to_wire_records(replay_extract(spark, source_dir))
+    use_utc(spark)
+    return Msg.to_wire_records(
+        spread_for_cpu(Msg.replay_extract(read_raw(spark, source_dir, "daily_observations"), ordered=False))
+    )
 
 
 def validate_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,20 +265,20 @@ def publish_replay_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     wh = Warehouse.fresh(spark, "publish")
     return Msg.publish_replay_messages(
-        spark, read_raw(spark, source_dir, "daily_observations"), wh.topic
+        spark, spread_for_cpu(read_raw(spark, source_dir, "daily_observations")), wh.topic
     )
 
 
 def decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return Msg.decode_messages(read_raw(spark, source_dir, "observation_messages"))
+    return Msg.decode_messages(spread_for_cpu(read_raw(spark, source_dir, "observation_messages")))
 
 
 def route_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the topic's malformed messages as a dead-letter table and read it back."""
     use_utc(spark)
     wh = Warehouse.fresh(spark, "dead-letters")
-    letters = Msg.route_dead_letters(read_raw(spark, source_dir, "observation_messages"))
+    letters = Msg.route_dead_letters(spread_for_cpu(read_raw(spark, source_dir, "observation_messages")))
     letters.withColumn("_ingested_at", F.date_trunc("second", F.current_timestamp())).write.mode(
         "overwrite"
     ).parquet(wh.dead_letters)

@@ -22,12 +22,19 @@ WIRE_NUMBERS = ["lat", "lon", "elevation"]
 REPLAY_COLUMNS = ["station_id", "date", *MEASURES, "lon", "lat", "elevation", "name"]
 
 
-def replay_extract(hist_source: DataFrame, years: Sequence[int] | None = None, max_rows: int = 0) -> DataFrame:
+def replay_extract(
+    hist_source: DataFrame,
+    years: Sequence[int] | None = None,
+    max_rows: int = 0,
+    ordered: bool = True,
+) -> DataFrame:
     """Source rows of ``min(years)..max(years)`` in date order, for replay.
 
     Rows with a null date are left out (the filter runs before any
     defaulting); ``max_rows`` > 0 keeps only the first rows of the order.
-    Nulls stay; the date is rendered as ``yyyy-MM-dd`` text.
+    Nulls stay; the date is rendered as ``yyyy-MM-dd`` text.  With
+    ``ordered=False`` and no cap the global sort is skipped, for consumers
+    that only need the set of rows.
     """
     df = hist_source.where(F.col("date").isNotNull())
     if years:
@@ -35,7 +42,8 @@ def replay_extract(hist_source: DataFrame, years: Sequence[int] | None = None, m
         df = df.where(
             F.col("date").between(F.lit(f"{lo:04d}-01-01").cast("date"), F.lit(f"{hi:04d}-12-31").cast("date"))
         )
-    df = df.orderBy("date", "station_id")
+    if ordered or (max_rows and max_rows > 0):
+        df = df.orderBy("date", "station_id")
     if max_rows and max_rows > 0:
         df = df.limit(max_rows)
     return df.select(
@@ -101,7 +109,9 @@ def publish_replay_messages(
     is any batch sink (``kafka`` with its options on a cluster, ``parquet``
     offline); a dry run writes to the ``noop`` sink and only counts.
     """
-    checked = validate_records(to_wire_records(replay_extract(hist_source, years, max_rows)))
+    checked = validate_records(
+        to_wire_records(replay_extract(hist_source, years, max_rows, ordered=False))
+    )
     obs = Observation("publish")
     checked = checked.observe(
         obs,
@@ -135,62 +145,75 @@ def decode_with_errors(messages: DataFrame) -> DataFrame:
     text fields strings); or when the date is not a real ``yyyy-MM-dd``
     date.  Absent fields and JSON nulls take 0, 0.0 or ''; unknown fields
     are ignored.  Malformed rows have null fields.
+
+    The JSON is parsed once into a variant; each field's value and JSON
+    type are then extracted once in their own projection, and the checks
+    and typed columns are built from those.
     """
     raw = F.coalesce(F.decode(F.col("value"), "UTF-8"), F.lit(""))
     parsed = messages.select(
-        "partition",
-        "offset",
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
         raw.alias("raw_message"),
         F.try_parse_json(raw).alias("_v"),
     )
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)) & F.rtrim(
-        F.col("raw_message")
-    ).endswith("}")
-
-    def jtype(field: str) -> Column:
-        return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+    fields = [*WIRE_TEXT, *MEASURES, *WIRE_NUMBERS]
+    extracted = parsed.select(
+        "partition",
+        "offset",
+        "raw_message",
+        (F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+         & F.rtrim(F.col("raw_message")).endswith("}")).alias("_object"),
+        *[F.variant_get(v, f"$.{f}", "variant").alias(f"_j_{f}") for f in fields],
+    )
+    typed_fields = extracted.select(
+        "partition",
+        "offset",
+        "raw_message",
+        "_object",
+        *[F.coalesce(F.schema_of_variant(F.col(f"_j_{f}")), F.lit("VOID")).alias(f"_t_{f}") for f in fields],
+        *[F.try_variant_get(F.col(f"_j_{f}"), "$", "string").alias(f"_s_{f}") for f in WIRE_TEXT],
+        *[F.try_variant_get(F.col(f"_j_{f}"), "$", "int").alias(f"_i_{f}") for f in MEASURES],
+        *[F.try_variant_get(F.col(f"_j_{f}"), "$", "double").alias(f"_d_{f}") for f in WIRE_NUMBERS],
+    )
 
-    def absent(field: str) -> Column:
-        t = jtype(field)
-        return t.isNull() | (t == "VOID")
+    def t(f: str) -> Column:
+        return F.col(f"_t_{f}")
 
-    errors: list[tuple[Column, str]] = [(~is_object, "not a JSON object")]
+    errors: list[tuple[Column, str]] = [(~F.col("_object"), "not a JSON object")]
     for f in WIRE_TEXT:
-        errors.append((~absent(f) & (jtype(f) != "STRING"), f"{f} is not a string"))
+        errors.append(((t(f) != "VOID") & (t(f) != "STRING"), f"{f} is not a string"))
     for f in MEASURES:
-        ok = jtype(f).isin(*_INT_TYPES) & F.try_variant_get(v, f"$.{f}", "int").isNotNull()
-        errors.append((~absent(f) & ~ok, f"{f} is not an int"))
+        ok = t(f).isin(*_INT_TYPES) & F.col(f"_i_{f}").isNotNull()
+        errors.append(((t(f) != "VOID") & ~ok, f"{f} is not an int"))
     for f in WIRE_NUMBERS:
-        ok = jtype(f).isin(*_INT_TYPES) | jtype(f).startswith("DECIMAL") | (jtype(f) == "DOUBLE")
-        errors.append((~absent(f) & ~ok, f"{f} is not a number"))
-    date_text = F.variant_get(v, "$.date", "string")
-    good_date = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(
-        date_text, "yyyy-MM-dd"
-    ).isNotNull()
+        ok = t(f).isin(*_INT_TYPES) | t(f).startswith("DECIMAL") | (t(f) == "DOUBLE")
+        errors.append(((t(f) != "VOID") & ~ok, f"{f} is not a number"))
+    date_text = F.col("_s_date")
+    parsed_date = F.try_to_date(date_text, "yyyy-MM-dd")
+    good_date = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & parsed_date.isNotNull()
     errors.append((~F.coalesce(good_date, F.lit(False)), "date is not a yyyy-MM-dd date"))
 
     error = F.lit(None).cast("string")
     for cond, text in reversed(errors):
         error = F.when(F.coalesce(cond, F.lit(True)), F.lit(text)).otherwise(error)
-    with_error = parsed.withColumn("error", error)
+    checked = typed_fields.withColumn("error", error)
     ok = F.col("error").isNull()
 
-    def typed(field: str, spark_type: str, default) -> Column:
-        return F.when(
-            ok, F.coalesce(F.try_variant_get(v, f"$.{field}", spark_type), F.lit(default).cast(spark_type))
-        )
-
-    return with_error.select(
-        typed("station_id", "string", "").alias("station_id"),
-        F.when(ok, F.try_to_date(date_text, "yyyy-MM-dd")).alias("date"),
-        *[typed(m, "int", 0).alias(m) for m in MEASURES],
-        typed("lat", "double", 0.0).alias("lat"),
-        typed("lon", "double", 0.0).alias("lon"),
-        typed("elevation", "float", 0.0).alias("elevation"),
-        typed("name", "string", "").alias("name"),
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("long").alias("offset"),
+    def value(col: str, spark_type: str, default) -> Column:
+        return F.when(ok, F.coalesce(F.col(col).cast(spark_type), F.lit(default).cast(spark_type)))
+
+    return checked.select(
+        value("_s_station_id", "string", "").alias("station_id"),
+        F.when(ok, parsed_date).alias("date"),
+        *[value(f"_i_{m}", "int", 0).alias(m) for m in MEASURES],
+        value("_d_lat", "double", 0.0).alias("lat"),
+        value("_d_lon", "double", 0.0).alias("lon"),
+        value("_d_elevation", "float", 0.0).alias("elevation"),
+        value("_s_name", "string", "").alias("name"),
+        "partition",
+        "offset",
         "raw_message",
         (~ok).alias("malformed"),
         "error",

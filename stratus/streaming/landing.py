@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stratus.functions.columns import spread_for_cpu
 from stratus.plans.lifecycle import DEAD_LETTER_PARTITIONS, store_landed
 from stratus.schemas import MESSAGES_SOURCE, STREAMED_COLUMNS
 from stratus.sources.messages import decode_with_errors
@@ -51,7 +52,7 @@ def _positions_in_range(stored: DataFrame, ranges: list, pcol: str, ocol: str) -
 
 def land_batch(spark: SparkSession, batch: DataFrame, target: str, dead_letters: str) -> None:
     """Land one batch of raw messages into the target and the dead letters."""
-    decoded = decode_with_errors(batch.dropDuplicates(["partition", "offset"])).persist()
+    decoded = decode_with_errors(spread_for_cpu(batch).dropDuplicates(["partition", "offset"])).persist()
     try:
         ranges = decoded.groupBy("partition").agg(
             F.min("offset").alias("lo"), F.max("offset").alias("hi")
