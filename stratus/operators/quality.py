@@ -124,6 +124,14 @@ class Check:
             return check_orphan_stations(df, models["stg_stations"], tolerance)
         raise ValueError(self.kind)
 
+    def failure_metric(self):
+        """Aggregate giving the failure count over the failing rows."""
+        counted = {"no_future_dates": "future_date_count", "temperature_range": "out_of_range_count",
+                   "orphan_stations": "orphan_count", "accepted_values": "occurrences"}
+        if self.kind in counted:
+            return F.coalesce(F.sum(counted[self.kind]), F.lit(0)).cast("long").alias("failures")
+        return F.count(F.lit(1)).alias("failures")
+
     def failure_count(self, failing: DataFrame) -> DataFrame:
         """Failures as one number: rows, or the reported count for counting checks."""
         counted = {"no_future_dates": "future_date_count", "temperature_range": "out_of_range_count",

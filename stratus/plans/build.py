@@ -160,11 +160,12 @@ def run_checks(
     for c in checks:
         if c.kind == "not_null":
             continue
+        obs = Observation(f"check-{c.name}")
         failing = c.failures(models, as_of, tolerance)
+        failing = failing.observe(obs, c.failure_metric())
         path = wh.table("ops", "check_failures/" + c.name.replace(":", "_").replace(".", "_"))
         failing.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        results.append((c.name, int(c.failure_count(stored).first()["failures"])))
+        results.append((c.name, int(obs.get.get("failures") or 0)))
     out = spark.createDataFrame(results, "check_name string, failures bigint").withColumn(
         "passed", F.col("failures") == 0
     )

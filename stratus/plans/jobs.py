@@ -36,7 +36,7 @@ from stratus.streaming import landing as Landing
 from stratus.streaming import rates as Rates
 from stratus.sources import messages as Msg
 from stratus.sources.historical import normalize_historical, scan_years
-from stratus.sources.raw import read_raw
+from stratus.sources.raw import raw_path, read_raw
 from stratus.sources.stations import station_table
 
 # The instant the bundled deliveries were cut at: sending, landing and
@@ -482,7 +482,10 @@ def column_compression(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_compression(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "table-compression")
-    tables = {"historical": _backfilled(spark, source_dir, wh), "streaming": _landed(spark, source_dir, wh)}
+    tables = {
+        "historical": _backfilled(spark, source_dir, wh),
+        "streaming": raw_path(source_dir, "streamed_observations"),
+    }
     return Store.table_compression(_footers_of(spark, tables))
 
 
@@ -502,10 +505,12 @@ def compact_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def expire_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Expire landed rows older than 90 days by ingest time; return the kept rows."""
+    """Expire landed rows older than 90 days and dead letters older than 30
+    days by ingest time; return the kept landed rows."""
     wh = Warehouse.fresh(spark, "expire")
     path = _landed(spark, source_dir, wh)
     Life.expire_rows(spark, path, 90, as_of(spark))
+    Life.expire_rows(spark, _dead_lettered(spark, source_dir, wh), 30, as_of(spark))
     return Life.read_landed(spark, path)
 
 
@@ -536,7 +541,7 @@ def stored_warehouse(spark: SparkSession, source_dir: str, label: str = "warehou
     _backfilled(spark, source_dir, wh)
     _landed(spark, source_dir, wh)
     stations = load_stations(spark, read_raw(spark, source_dir, "stations"), wh.stations, as_of(spark))
-    build_models_into(spark, source_dir, wh, stations)
+    build_models_into(spark, source_dir, wh, stations, run_checks_after=False)
     return wh
 
 
@@ -587,12 +592,19 @@ def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Model builds and checks.
 
-def build_models_into(spark: SparkSession, source_dir: str, wh: Warehouse, stations: DataFrame | None = None):
+def build_models_into(
+    spark: SparkSession,
+    source_dir: str,
+    wh: Warehouse,
+    stations: DataFrame | None = None,
+    run_checks_after: bool = True,
+):
     use_utc(spark)
     if stations is None:
         stations = stations_loaded(spark, source_dir)
     return Build.build_models(
-        spark, wh, historical_table(spark, source_dir), streamed_table(spark, source_dir), stations, as_of(spark)
+        spark, wh, historical_table(spark, source_dir), streamed_table(spark, source_dir), stations, as_of(spark),
+        run_checks_after=run_checks_after,
     )
 
 

@@ -199,7 +199,9 @@ def partition_report(spark: SparkSession, path: str) -> DataFrame:
     """Per partition: rows, data files and bytes, from the Parquet footers."""
     files = per_file(parquet_footers(spark, path))
     stored = spark.read.parquet(path)
-    part_cols = [c for c in stored.columns if c in {k for p in stored_partitions(spark, path)[:1] for k in p}]
+    parts = stored_partitions(spark, path)
+    known = set(parts[0]) if parts else set()
+    part_cols = [c for c in stored.columns if c in known]
     cols = [F.regexp_extract("file_path", rf"/{c}=([^/]+)/", 1).alias(c) for c in part_cols]
     typed = [F.col(c).cast(stored.schema[c].dataType).alias(c) for c in part_cols]
     return (
@@ -265,9 +267,9 @@ def snapshot_tables(
     entries = []
     for table_name, path in tables.items():
         df = spark.read.parquet(path)
-        partition_by = ",".join(
-            c for c in df.columns if c in {k for p in stored_partitions(spark, path)[:1] for k in p}
-        )
+        parts = stored_partitions(spark, path)
+        part_cols = set(parts[0]) if parts else set()
+        partition_by = ",".join(c for c in df.columns if c in part_cols)
         obs = Observation(f"snapshot-{table_name}")
         copy = df.observe(obs, F.count(F.lit(1)).alias("rows"), table_checksum(df).alias("checksum"))
         write_partitioned(

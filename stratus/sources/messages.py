@@ -164,7 +164,7 @@ def decode_with_errors(messages: DataFrame) -> DataFrame:
         "offset",
         "raw_message",
         (F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-         & F.rtrim(F.col("raw_message")).endswith("}")).alias("_object"),
+         & F.col("raw_message").rlike(r"\}\s*$")).alias("_object"),
         *[F.variant_get(v, f"$.{f}", "variant").alias(f"_j_{f}") for f in fields],
     )
     typed_fields = extracted.select(
