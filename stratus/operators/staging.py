@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from stratus.schemas import HISTORICAL_COLUMNS, MEASURES
 
 _FLAT = ["station_id", "date", *MEASURES]
 
+# Staging keeps observations from this day on.
+STAGING_FIRST_DATE = _dt.date(1900, 1, 1)
+
 
 def observations_all(hist: DataFrame, stream: DataFrame) -> DataFrame:
     """Every historical and landed row in the historical table's shape.
@@ -35,9 +40,13 @@ def stg_observations(hist: DataFrame, stream: DataFrame, as_of) -> DataFrame:
     applied in each branch so it reaches both Parquet scans.
     """
     as_of_date = as_utc_datetime(as_of).date()
-    keep = F.col("date").between(F.lit("1900-01-01").cast("date"), F.lit(as_of_date))
+    keep = F.col("date").between(F.lit(STAGING_FIRST_DATE), F.lit(as_of_date))
     tail = ["elevation", "name"]
-    historical = hist.where(keep).select(
+    hist_keep = keep
+    if "year" in hist.columns:
+        # A stored, year-partitioned table prunes partitions on this.
+        hist_keep = hist_keep & F.col("year").between(STAGING_FIRST_DATE.year, as_of_date.year)
+    historical = hist.where(hist_keep).select(
         *_FLAT,
         F.col("location.lon").alias("longitude"),
         F.col("location.lat").alias("latitude"),

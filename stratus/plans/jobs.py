@@ -35,7 +35,7 @@ from stratus.streaming import dedupe as Dedupe
 from stratus.streaming import landing as Landing
 from stratus.streaming import rates as Rates
 from stratus.sources import messages as Msg
-from stratus.sources.historical import normalize_historical, scan_years
+from stratus.sources.historical import date_window, normalize_historical, scan_years
 from stratus.sources.raw import raw_path, read_raw
 from stratus.sources.stations import station_table
 
@@ -70,9 +70,13 @@ def streamed_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.stg_observations(
-        historical_table(spark, source_dir), streamed_table(spark, source_dir), as_of(spark)
+    """The staging union; the historical file is cut to the staging window
+    on its raw date first, so the bounds reach the Parquet scan."""
+    use_utc(spark)
+    raw = date_window(
+        read_raw(spark, source_dir, "daily_observations"), S.STAGING_FIRST_DATE, as_of(spark).date()
     )
+    return S.stg_observations(normalize_historical(raw), streamed_table(spark, source_dir), as_of(spark))
 
 
 def enriched(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,6 +25,19 @@ from stratus.sources.stored import (
 DEFAULT_DATE = _dt.date(1970, 1, 1)
 
 
+def date_window(df: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Source rows whose date, once defaulted, lies in ``[first, last]``.
+
+    Normalization works row by row, so filtering the raw rows first gives
+    the same normalized rows while letting Parquet skip row groups: null
+    dates are kept when the default 1970-01-01 is inside the window.
+    """
+    cond = F.col("date").between(F.lit(first), F.lit(last))
+    if first <= DEFAULT_DATE <= last:
+        cond = cond | F.col("date").isNull()
+    return df.where(cond)
+
+
 def scan_years(df: DataFrame, start_year: int, end_year: int) -> DataFrame:
     """Source rows dated within ``[start_year, end_year]``, unchanged.
 
@@ -34,12 +47,9 @@ def scan_years(df: DataFrame, start_year: int, end_year: int) -> DataFrame:
     """
     if start_year > end_year:
         return df.select(*HISTORICAL_COLUMNS).where(F.lit(False))
-    in_range = F.col("date").between(
-        F.lit(_dt.date(start_year, 1, 1)), F.lit(_dt.date(end_year, 12, 31))
+    return date_window(
+        df.select(*HISTORICAL_COLUMNS), _dt.date(start_year, 1, 1), _dt.date(end_year, 12, 31)
     )
-    if start_year <= DEFAULT_DATE.year <= end_year:
-        in_range = in_range | F.col("date").isNull()
-    return df.select(*HISTORICAL_COLUMNS).where(in_range)
 
 
 def _defaulted(df: DataFrame) -> list[Column]:
