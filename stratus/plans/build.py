@@ -43,9 +43,13 @@ class BuildResult:
     failed: bool
 
 
-def _materialize(
+def materialize(
     spark: SparkSession, wh: Warehouse, name: str, layer: str, df: DataFrame, partition_by: str | None
 ) -> tuple[DataFrame, int]:
+    """Publish a model: a temporary view in the staging layer, otherwise a
+    fully replaced Parquet table in its layer's folder, registered as a
+    view over the stored files.  Returns the published frame and its rows.
+    """
     if layer == "staging":
         df.createOrReplaceTempView(name)
         return spark.table(name), spark.table(name).count()
@@ -108,7 +112,7 @@ def build_models(
         raise KeyError(name)
 
     for name, layer, partition_by in MODEL_ORDER:
-        df, n = _materialize(spark, wh, name, layer, make(name), partition_by)
+        df, n = materialize(spark, wh, name, layer, make(name), partition_by)
         built[name] = df
         counts.append((name, n))
     models = spark.createDataFrame(counts, "model string, rows bigint")

@@ -52,11 +52,17 @@ def scan_years(df: DataFrame, start_year: int, end_year: int) -> DataFrame:
     )
 
 
-def _defaulted(df: DataFrame) -> list[Column]:
+def _defaulted(df: DataFrame, missing: str = "zero") -> list[Column]:
+    if missing not in ("zero", "null"):
+        raise ValueError("missing must be 'zero' or 'null'")
+
+    def measure(m: str) -> Column:
+        return F.col(m).cast("int") if missing == "null" else F.coalesce(F.col(m), F.lit(0)).cast("int")
+
     return [
         F.coalesce(F.col("station_id"), F.lit("")).alias("station_id"),
         F.coalesce(F.col("date"), F.lit(DEFAULT_DATE)).alias("date"),
-        *[F.coalesce(F.col(m), F.lit(0)).cast("int").alias(m) for m in MEASURES],
+        *[measure(m).alias(m) for m in MEASURES],
         F.struct(
             F.coalesce(F.col("location.lon"), F.lit(0.0)).cast("double").alias("lon"),
             F.coalesce(F.col("location.lat"), F.lit(0.0)).cast("double").alias("lat"),
@@ -74,20 +80,20 @@ def reject_reason() -> Column:
         (~F.col("weatherType").between(0, 20), "weatherType outside 0-20"),
     ]
     for cond, text in reversed(checks):
-        reason = F.when(cond, F.lit(text)).otherwise(reason)
+        reason = F.when(F.coalesce(cond, F.lit(False)), F.lit(text)).otherwise(reason)
     return reason
 
 
-def normalize_flagged(df: DataFrame) -> DataFrame:
+def normalize_flagged(df: DataFrame, missing: str = "zero") -> DataFrame:
     """Defaulted rows with ``year`` and a ``reject_reason`` column (null = keep)."""
     return (
-        df.select(*_defaulted(df))
+        df.select(*_defaulted(df, missing))
         .withColumn("year", F.year("date"))
         .withColumn("reject_reason", reject_reason())
     )
 
 
-def normalize_historical(df: DataFrame) -> DataFrame:
+def normalize_historical(df: DataFrame, missing: str = "zero") -> DataFrame:
     """Historical rows with defaults applied and unstorable rows removed.
 
     Nulls become '' for text, 1970-01-01 for the date, 0 for measures and
@@ -95,9 +101,9 @@ def normalize_historical(df: DataFrame) -> DataFrame:
     unsigned measure is negative, sunshine lies outside 0-255 or the
     weather code outside 0-20.  Temperatures are not range-checked.  Missing
     readings count as 0 in every later mean, as in the warehouse this
-    replaces.
+    replaces; ``missing="null"`` keeps them null so means skip them.
     """
-    return normalize_flagged(df).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return normalize_flagged(df, missing).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def rejected_historical(df: DataFrame) -> DataFrame:

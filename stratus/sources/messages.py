@@ -22,6 +22,38 @@ WIRE_NUMBERS = ["lat", "lon", "elevation"]
 REPLAY_COLUMNS = ["station_id", "date", *MEASURES, "lon", "lat", "elevation", "name"]
 
 
+def location_columns(df: DataFrame, column: str = "location") -> tuple[Column, Column]:
+    """(lon, lat) from a location column of any of the shapes sources use.
+
+    A struct keyed ``lon``/``lat`` or ``1``/``2``, a map with those keys, or
+    a list of at least two numbers (lon first).  A shorter list or any
+    other shape gives nulls, which coercion turns into (0.0, 0.0).  The
+    accessor is chosen from the schema, so it costs nothing per row.
+    """
+    from pyspark.sql import types as T
+
+    if column not in df.columns:
+        return F.lit(None).cast("double"), F.lit(None).cast("double")
+    dtype = df.schema[column].dataType
+    c = F.col(column)
+    if isinstance(dtype, T.StructType):
+        names = [f.name for f in dtype.fields]
+        for lon_key, lat_key in (("lon", "lat"), ("1", "2")):
+            if lon_key in names and lat_key in names:
+                return c.getField(lon_key).cast("double"), c.getField(lat_key).cast("double")
+        if len(names) >= 2:
+            return c.getField(names[0]).cast("double"), c.getField(names[1]).cast("double")
+    if isinstance(dtype, T.MapType):
+        lon = F.coalesce(F.try_element_at(c, F.lit("lon")), F.try_element_at(c, F.lit("1")))
+        lat = F.coalesce(F.try_element_at(c, F.lit("lat")), F.try_element_at(c, F.lit("2")))
+        return lon.cast("double"), lat.cast("double")
+    if isinstance(dtype, T.ArrayType):
+        two = F.size(c) >= 2
+        return (F.when(two, F.try_element_at(c, F.lit(1))).cast("double"),
+                F.when(two, F.try_element_at(c, F.lit(2))).cast("double"))
+    return F.lit(None).cast("double"), F.lit(None).cast("double")
+
+
 def replay_extract(
     hist_source: DataFrame,
     years: Sequence[int] | None = None,
@@ -46,27 +78,35 @@ def replay_extract(
         df = df.orderBy("date", "station_id")
     if max_rows and max_rows > 0:
         df = df.limit(max_rows)
+    lon, lat = location_columns(df)
     return df.select(
         "station_id",
         F.date_format("date", "yyyy-MM-dd").alias("date"),
         *MEASURES,
-        F.col("location.lon").alias("lon"),
-        F.col("location.lat").alias("lat"),
+        lon.alias("lon"),
+        lat.alias("lat"),
         "elevation",
         "name",
     )
 
 
-def to_wire_records(replay: DataFrame) -> DataFrame:
+def to_wire_records(replay: DataFrame, missing: str = "zero") -> DataFrame:
     """Coerce replay rows into the 16 message fields; nothing is rejected.
 
     Nulls take '', 0 or 0.0 and the name loses surrounding white space of
-    every kind.
+    every kind.  With ``missing="null"`` absent measures stay null instead
+    of counting as 0 readings.
     """
+    if missing not in ("zero", "null"):
+        raise ValueError("missing must be 'zero' or 'null'")
+
+    def measure(m: str) -> Column:
+        return F.col(m).cast("int") if missing == "null" else F.coalesce(F.col(m), F.lit(0)).cast("int")
+
     return replay.select(
         F.coalesce(F.col("station_id"), F.lit("")).alias("station_id"),
         F.col("date"),
-        *[F.coalesce(F.col(m), F.lit(0)).cast("int").alias(m) for m in MEASURES],
+        *[measure(m).alias(m) for m in MEASURES],
         F.coalesce(F.col("lat"), F.lit(0.0)).cast("double").alias("lat"),
         F.coalesce(F.col("lon"), F.lit(0.0)).cast("double").alias("lon"),
         F.coalesce(F.col("elevation").cast("double"), F.lit(0.0)).alias("elevation"),

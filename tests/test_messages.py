@@ -87,3 +87,34 @@ def test_publish_counts_and_dry_run(spark, scratch):
     real = Msg.publish_replay_messages(spark, src, sink, [2011]).first()
     assert (real.sent, real.errors) == (5, 1)
     assert spark.read.parquet(sink).count() == 5
+
+
+def test_location_shapes(spark):
+    from pyspark.sql import types as T
+
+    def coerce(dtype, value):
+        schema = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("date", T.DateType())]
+                              + [T.StructField(m, T.IntegerType()) for m in
+                                 ["tempAvg", "tempMax", "tempMin", "precipitation", "snowfall", "snowDepth",
+                                  "percentDailySun", "averageWindSpeed", "maxWindSpeed", "weatherType"]]
+                              + [T.StructField("location", dtype), T.StructField("elevation", T.FloatType()),
+                                 T.StructField("name", T.StringType())])
+        df = spark.createDataFrame([("X", D(2011, 1, 1), *[0] * 10, value, 1.0, "N")], schema)
+        r = Msg.to_wire_records(Msg.replay_extract(df)).first()
+        return (r.lon, r.lat)
+
+    keyed = T.StructType([T.StructField("1", T.DoubleType()), T.StructField("2", T.DoubleType())])
+    assert coerce(keyed, {"1": 3.0, "2": 4.0}) == (3.0, 4.0)
+    assert coerce(T.MapType(T.StringType(), T.DoubleType()), {"lon": 5.0, "lat": 6.0}) == (5.0, 6.0)
+    assert coerce(T.ArrayType(T.DoubleType()), [7.0, 8.0, 9.0]) == (7.0, 8.0)
+    assert coerce(T.ArrayType(T.DoubleType()), [7.0]) == (0.0, 0.0)
+    assert coerce(T.ArrayType(T.DoubleType()), None) == (0.0, 0.0)
+
+
+def test_missing_readings_may_stay_null(spark):
+    from stratus.sources.historical import normalize_historical
+
+    df = hist_df(spark, [hist_row(tempAvg=None)])
+    assert normalize_historical(df).first().tempAvg == 0
+    assert normalize_historical(df, missing="null").first().tempAvg is None
+    assert Msg.to_wire_records(Msg.replay_extract(df), missing="null").first().tempAvg is None
