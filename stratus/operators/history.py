@@ -106,3 +106,31 @@ SELECT * EXCLUDE (rn) FROM (
   FROM streamed_observations) d
 WHERE rn = 1
 """
+
+
+# Reference SQL (DuckDB) template for station_history; ``{baseline_at}`` is
+# the instant the initial list describes.  Ties at one instant are ordered
+# by the attributes, nulls first, as the Spark job orders them.
+_ATTRS_SQL = ", ".join(STATION_ATTRIBUTES)
+_ORDER_SQL = ", ".join(f"{a} ASC NULLS FIRST" for a in STATION_ATTRIBUTES)
+_SAME_SQL = " AND ".join(
+    f"{a} IS NOT DISTINCT FROM lag({a}) OVER (PARTITION BY station_id ORDER BY event_at, {_ORDER_SQL})"
+    for a in STATION_ATTRIBUTES
+)
+STATION_HISTORY_SQL_TEMPLATE = f"""
+WITH events AS (
+  SELECT DISTINCT station_id, {_ATTRS_SQL}, event_at FROM (
+    SELECT station_id, {_ATTRS_SQL}, TIMESTAMPTZ '{{baseline_at}}+00' AS event_at FROM stations
+    UNION ALL
+    SELECT station_id, {_ATTRS_SQL}, delivered_at AS event_at FROM station_updates) e
+  WHERE station_id IS NOT NULL AND station_id <> ''),
+marked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY event_at, {_ORDER_SQL}) AS rn,
+         coalesce({_SAME_SQL}, false) AS same
+  FROM events),
+starts AS (SELECT * FROM marked WHERE rn = 1 OR NOT same)
+SELECT station_id, {_ATTRS_SQL}, event_at AS valid_from,
+       lead(event_at) OVER (PARTITION BY station_id ORDER BY event_at, {_ORDER_SQL}) AS valid_to,
+       lead(event_at) OVER (PARTITION BY station_id ORDER BY event_at, {_ORDER_SQL}) IS NULL AS is_current
+FROM starts
+"""

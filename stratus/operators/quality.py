@@ -251,3 +251,15 @@ def verify_backfill(hist: DataFrame, stations: DataFrame) -> DataFrame:
         (F.col("total_rows") > 0).alias("passed"),
         (F.col("station_rows") == 0).alias("warning"),
     )
+
+
+def verify_backfill_sql(historical_sql: str) -> str:
+    """Reference SQL for verify_backfill after a default-range backfill."""
+    return f"""
+SELECT total_rows, earliest_date, latest_date, year_count, station_rows,
+       total_rows > 0 AS passed, station_rows = 0 AS warning
+FROM (SELECT count(*) AS total_rows, min(date) AS earliest_date, max(date) AS latest_date,
+             count(DISTINCT year) AS year_count,
+             (SELECT count(*) FROM stations) AS station_rows
+      FROM ({historical_sql}) h WHERE year BETWEEN 1763 AND 2010) v
+"""

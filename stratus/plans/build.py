@@ -175,3 +175,11 @@ def run_checks(
     )
     out.coalesce(1).write.mode("overwrite").parquet(wh.table("ops", "check_results"))
     return spark.read.parquet(wh.table("ops", "check_results"))
+
+
+def build_models_sql(model_sql: dict[str, str]) -> str:
+    """Reference SQL for the build report: rows per model, from each
+    model's own reference SQL."""
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS model, count(*) AS rows FROM ({model_sql[name]}) m" for name, _, _ in MODEL_ORDER
+    )

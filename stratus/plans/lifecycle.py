@@ -369,3 +369,19 @@ def changed_years_since(stream: DataFrame, since) -> DataFrame:
         .select(F.year("date").alias("year"))
         .distinct()
     )
+
+
+# Reference SQL (DuckDB) templates over the raw landed table; ``{as_of}`` is
+# the reporting instant.
+EXPIRE_ROWS_SQL_TEMPLATE = """
+SELECT * FROM streamed_observations
+WHERE _ingested_at + INTERVAL 90 DAY > TIMESTAMPTZ '{as_of}+00'
+"""
+
+APPLY_RETENTION_SQL_TEMPLATE = EXPIRE_ROWS_SQL_TEMPLATE
+
+
+def drop_years_sql(years) -> str:
+    """Reference SQL for the landed rows left after dropping ``years``."""
+    listed = ", ".join(str(int(y)) for y in years)
+    return f"SELECT * FROM streamed_observations WHERE year(date) NOT IN ({listed})"

@@ -15,7 +15,11 @@ from stratus.operators import marts as M
 from stratus.operators import monitoring as Mon
 from stratus.operators import quality as Q
 from stratus.operators import staging as S
+from stratus.plans import build as B
 from stratus.plans import jobs
+from stratus.plans import lifecycle as L
+from stratus.sources import historical as Hx
+from stratus.sources import stations as St
 from stratus.schemas import HISTORICAL_COLUMNS
 from stratus.sources import messages as Msg
 
@@ -83,12 +87,26 @@ CASES = {
     "orphan_station_rows": (jobs.orphan_station_rows,
                             Q.orphan_station_rows_sql(S.STG_OBSERVATIONS_SQL_TEMPLATE, S.STG_STATIONS_SQL_TEMPLATE)),
     "dedupe_observations": (jobs.dedupe_observations, H.DEDUPE_OBSERVATIONS_SQL),
+    "scan_years": (jobs.scan_years_job, Hx.SCAN_YEARS_SQL),
+    "backfill_historical": (jobs.backfill_historical_job, Hx.backfill_rows_sql(S.HISTORICAL_TABLE_SQL)),
+    "load_stations": (jobs.load_stations_job, St.LOAD_STATIONS_SQL_TEMPLATE),
+    "verify_backfill": (jobs.verify_backfill_job, Q.verify_backfill_sql(S.HISTORICAL_TABLE_SQL)),
+    "expire_rows": (jobs.expire_rows, L.EXPIRE_ROWS_SQL_TEMPLATE),
+    "drop_years": (jobs.drop_years, L.drop_years_sql(jobs.DROP_YEARS_EXAMPLE)),
+    "apply_retention": (jobs.apply_retention, L.APPLY_RETENTION_SQL_TEMPLATE),
+    "station_history": (jobs.station_history, H.STATION_HISTORY_SQL_TEMPLATE),
 }
+CASES["build_models"] = (
+    jobs.build_models,
+    B.build_models_sql({name: CASES[name][1] for name, _, _ in B.MODEL_ORDER}),
+)
 
 
 def fill(sql):
     names = ", ".join("('{}', '{}')".format(c, n.replace("'", "''")) for c, n in sorted(EUROPEAN_FIPS_NAMES.items()))
-    for k, v in {"as_of": jobs.DEFAULT_AS_OF, "as_of_date": jobs.DEFAULT_AS_OF[:10], "country_names": names}.items():
+    params = {"as_of": jobs.DEFAULT_AS_OF, "as_of_date": jobs.DEFAULT_AS_OF[:10], "country_names": names,
+              "baseline_at": jobs.STATION_BASELINE_AT}
+    for k, v in params.items():
         sql = sql.replace("{" + k + "}", v)
     return sql
 
