@@ -42,10 +42,11 @@ def versions_from_events(events: DataFrame) -> DataFrame:
 
     Per station in time order, an event whose attributes equal the current
     version (null equals null) changes nothing; any other event opens a new
-    version and closes the previous one.  Identical events at one instant
-    are merged first.  The window is per station, a handful of rows each.
+    version and closes the previous one.  Identical events sort next to each
+    other, so the same comparison also merges repeats.  The window is per
+    station, a handful of rows each, and needs one shuffle.
     """
-    distinct = events.dropDuplicates(["station_id", "event_at", *STATION_ATTRIBUTES])
+    distinct = events
     w = Window.partitionBy("station_id").orderBy("event_at", *STATION_ATTRIBUTES)
     same = F.lit(True)
     for a in STATION_ATTRIBUTES:
