@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import as_utc_datetime
+from stratus.plans.warehouse import ensure_checkpoint_dir
 from stratus.schemas import STREAMED_COLUMNS
 from stratus.sources.footers import parquet_footers, per_file
 from stratus.sources.stored import (
@@ -78,6 +79,7 @@ def rewrite_partitions(
     """
     if not specs:
         return 0
+    ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(path)
     part_cols = [c for c in stored.columns if c in specs[0]]
     kept = stored.where(_spec_filter(specs)).where(keep).checkpoint()
@@ -180,6 +182,7 @@ def compact_table(
             ", ".join(f"{c} string" for c in part_cols) + ", _files int",
         )
         chosen = [{c: v for c, v in zip(part_cols, values)} for values in budget]
+        ensure_checkpoint_dir(spark)
         rows = stored.where(_spec_filter(chosen)).checkpoint()
         keyed = rows.join(
             F.broadcast(budgets), [rows[c].cast("string") == budgets[c] for c in part_cols], "inner"

@@ -3,7 +3,8 @@
 A warehouse is one folder holding the four layers ``raw``, ``staging``,
 ``marts`` and ``ops``.  Its location comes from the session: the setting
 ``stratus.warehouse.dir`` when present, otherwise a folder under the shared
-checkpoint directory the cluster names in ``spark.checkpoint.dir``.
+checkpoint directory the cluster names in ``spark.checkpoint.dir``, and
+failing both under Spark's own table warehouse (``spark.sql.warehouse.dir``).
 """
 
 from __future__ import annotations
@@ -24,11 +25,16 @@ def shared_root(spark: SparkSession) -> str:
     ckpt = spark.sparkContext.getCheckpointDir()
     if not ckpt:
         ckpt = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not ckpt:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or stratus.warehouse.dir"
-        )
-    return ckpt.rstrip("/") + "/stratus-warehouse"
+    if ckpt:
+        return ckpt.rstrip("/") + "/stratus-warehouse"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/stratus"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give ``checkpoint()`` a folder under the shared root when the session names none."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(spark) + "/_checkpoints")
 
 
 @dataclass(frozen=True)
@@ -40,6 +46,7 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Warehouse":
         """A new, empty warehouse folder under the session's shared root."""
+        ensure_checkpoint_dir(spark)
         return cls(f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}")
 
     def table(self, layer: str, name: str) -> str:

@@ -22,48 +22,6 @@ FOOTER_SCHEMA = (
 )
 
 
-def _open(path: str):
-    import pyarrow.fs as pafs
-
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem(), local
-    return pafs.FileSystem.from_uri(path)
-
-
-def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        out = []
-        for path in batch["file_path"]:
-            fs, local = _open(path)
-            size = fs.get_file_info(local).size
-            with fs.open_input_file(local) as fh:
-                meta = pq.ParquetFile(fh).metadata
-            per_col: dict[str, list] = {}
-            for g in range(meta.num_row_groups):
-                rg = meta.row_group(g)
-                for c in range(rg.num_columns):
-                    col = rg.column(c)
-                    acc = per_col.setdefault(col.path_in_schema, [set(), 0, 0])
-                    acc[0].add(col.compression)
-                    acc[1] += col.total_compressed_size
-                    acc[2] += col.total_uncompressed_size
-            if not per_col:
-                out.append((path, size, meta.num_rows, None, None, 0, 0))
-            for name, (codecs, comp, unc) in per_col.items():
-                codec = codecs.pop() if len(codecs) == 1 else "MIXED"
-                out.append((path, size, meta.num_rows, name, codec, comp, unc))
-        yield pd.DataFrame(
-            out,
-            columns=["file_path", "file_size", "num_rows", "column_name", "codec",
-                     "compressed_bytes", "uncompressed_bytes"],
-        )
-
-
 def parquet_footers(spark: SparkSession, path: str) -> DataFrame:
     """One row per (data file, leaf column) of the table at ``path``.
 
@@ -74,7 +32,57 @@ def parquet_footers(spark: SparkSession, path: str) -> DataFrame:
     files = stored.inputFiles() if stored is not None else []
     listing = spark.createDataFrame([(f,) for f in files], "file_path string")
     tasks = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
-    return listing.repartition(tasks).mapInPandas(_read_footers, FOOTER_SCHEMA)
+    return listing.repartition(tasks).mapInPandas(_footer_reader(), FOOTER_SCHEMA)
+
+
+def _footer_reader():
+    """The per-task footer reader.
+
+    Built as a closure that imports what it needs, so it is shipped to the
+    executors whole and does not require this package to be installed there.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        def open_path(path: str):
+            if path.startswith("file:"):
+                local = path[len("file:"):]
+                while local.startswith("//"):
+                    local = local[1:]
+                return pafs.LocalFileSystem(), local
+            return pafs.FileSystem.from_uri(path)
+
+        for batch in batches:
+            out = []
+            for path in batch["file_path"]:
+                fs, local = open_path(path)
+                size = fs.get_file_info(local).size
+                with fs.open_input_file(local) as fh:
+                    meta = pq.ParquetFile(fh).metadata
+                per_col: dict[str, list] = {}
+                for g in range(meta.num_row_groups):
+                    rg = meta.row_group(g)
+                    for c in range(rg.num_columns):
+                        col = rg.column(c)
+                        acc = per_col.setdefault(col.path_in_schema, [set(), 0, 0])
+                        acc[0].add(col.compression)
+                        acc[1] += col.total_compressed_size
+                        acc[2] += col.total_uncompressed_size
+                if not per_col:
+                    out.append((path, size, meta.num_rows, None, None, 0, 0))
+                for name, (codecs, comp, unc) in per_col.items():
+                    codec = codecs.pop() if len(codecs) == 1 else "MIXED"
+                    out.append((path, size, meta.num_rows, name, codec, comp, unc))
+            yield pandas.DataFrame(
+                out,
+                columns=["file_path", "file_size", "num_rows", "column_name", "codec",
+                         "compressed_bytes", "uncompressed_bytes"],
+            )
+
+    return read
 
 
 def per_file(footers: DataFrame) -> DataFrame:
