@@ -263,3 +263,58 @@ FROM (SELECT count(*) AS total_rows, min(date) AS earliest_date, max(date) AS la
              (SELECT count(*) FROM stations) AS station_rows
       FROM ({historical_sql}) h WHERE year BETWEEN 1763 AND 2010) v
 """
+
+
+def duplicate_landings(stream: DataFrame) -> DataFrame:
+    """Per topic partition: offsets landed more than once and the extra rows.
+
+    Two map-side-combined aggregates: one row per (partition, offset), then
+    one per partition.
+    """
+    per_offset = stream.groupBy("_kafka_partition", "_kafka_offset").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_offset.where(F.col("n") > 1)
+        .groupBy("_kafka_partition")
+        .agg(
+            F.count(F.lit(1)).alias("duplicated_offsets"),
+            F.sum(F.col("n") - 1).alias("extra_rows"),
+        )
+    )
+
+
+def conflicting_readings(hist: DataFrame) -> DataFrame:
+    """Station-days reported more than once with different maximum temperatures.
+
+    Grouping is by station and day, so a station with a long history spreads
+    over many groups.
+    """
+    return (
+        hist.groupBy("station_id", "date")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.countDistinct("tempMax").alias("distinct_temp_max"),
+            F.min("tempMax").alias("min_temp_max"),
+            F.max("tempMax").alias("max_temp_max"),
+        )
+        .where(F.col("distinct_temp_max") > 1)
+    )
+
+
+# Reference SQL (DuckDB) for the two reports above.
+DUPLICATE_LANDINGS_SQL = """
+SELECT _kafka_partition, count(*) AS duplicated_offsets, sum(n - 1)::BIGINT AS extra_rows
+FROM (SELECT _kafka_partition, _kafka_offset, count(*) AS n
+      FROM streamed_observations GROUP BY 1, 2) o
+WHERE n > 1
+GROUP BY _kafka_partition
+"""
+
+
+def conflicting_readings_sql(historical_sql: str) -> str:
+    return f"""
+SELECT station_id, date, count(*) AS rows, count(DISTINCT tempMax) AS distinct_temp_max,
+       min(tempMax) AS min_temp_max, max(tempMax) AS max_temp_max
+FROM ({historical_sql}) h
+GROUP BY station_id, date
+HAVING count(DISTINCT tempMax) > 1
+"""

@@ -385,6 +385,16 @@ def orphan_station_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.orphan_station_rows(staged(spark, source_dir), stg_stations(spark, source_dir))
 
 
+def duplicate_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages landed more than once, per topic partition."""
+    return Q.duplicate_landings(streamed_table(spark, source_dir))
+
+
+def conflicting_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Historical station-days reported with different maximum temperatures."""
+    return Q.conflicting_readings(historical_table(spark, source_dir))
+
+
 # ---------------------------------------------------------------------------
 # Versions and history.
 

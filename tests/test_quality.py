@@ -46,3 +46,16 @@ def test_verify_backfill(spark):
     r = Q.verify_backfill(hist, stations).first()
     assert (r.total_rows, r.year_count, r.station_rows, r.passed, r.warning) == (2, 2, 0, True, True)
     assert Q.verify_backfill(hist.limit(0), stations).first().passed is False
+
+
+def test_duplicate_landings_and_conflicts(spark):
+    from helpers import stream_df, stream_row
+
+    stream = stream_df(spark, [stream_row(offset=1), stream_row(offset=1), stream_row(offset=1),
+                               stream_row(offset=2), stream_row(offset=3, partition=1)])
+    assert [tuple(r) for r in Q.duplicate_landings(stream).collect()] == [(0, 1, 2)]
+    hist = hist_df(spark, [hist_row(tempMax=10), hist_row(tempMax=10), hist_row(tempMax=12),
+                           hist_row(date=D(1950, 1, 2), tempMax=5), hist_row(date=D(1950, 1, 2), tempMax=5)])
+    got = [(r.date, r.rows, r.distinct_temp_max, r.min_temp_max, r.max_temp_max)
+           for r in Q.conflicting_readings(hist).collect()]
+    assert got == [(D(1950, 1, 1), 3, 2, 10, 12)]

@@ -88,6 +88,8 @@ CASES = {
                             Q.orphan_station_rows_sql(S.STG_OBSERVATIONS_SQL_TEMPLATE, S.STG_STATIONS_SQL_TEMPLATE)),
     "dedupe_observations": (jobs.dedupe_observations, H.DEDUPE_OBSERVATIONS_SQL),
     "scan_years": (jobs.scan_years_job, Hx.SCAN_YEARS_SQL),
+    "duplicate_landings": (jobs.duplicate_landings, Q.DUPLICATE_LANDINGS_SQL),
+    "conflicting_readings": (jobs.conflicting_readings, Q.conflicting_readings_sql(S.HISTORICAL_TABLE_SQL)),
     "backfill_historical": (jobs.backfill_historical_job, Hx.backfill_rows_sql(S.HISTORICAL_TABLE_SQL)),
     "load_stations": (jobs.load_stations_job, St.LOAD_STATIONS_SQL_TEMPLATE),
     "verify_backfill": (jobs.verify_backfill_job, Q.verify_backfill_sql(S.HISTORICAL_TABLE_SQL)),
