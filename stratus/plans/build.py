@@ -65,7 +65,9 @@ def materialize(
     else:
         counted = df.coalesce(1).observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
-    stored = spark.read.parquet(path).select(*df.columns)
+    # Read back with the written schema: an empty partitioned table has no
+    # data files to infer it from.
+    stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     stored.createOrReplaceTempView(name)
     return stored, int(obs.get["rows"])
 

@@ -11,6 +11,7 @@ that end up empty are removed with a static-partition overwrite.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from stratus.functions.columns import as_utc_datetime
 from stratus.plans.warehouse import ensure_checkpoint_dir
-from stratus.schemas import STREAMED_COLUMNS
+from pyspark.sql import types as T
+
+from stratus.schemas import STREAMED, STREAMED_COLUMNS
 from stratus.sources.footers import parquet_footers, per_file
 from stratus.sources.stored import (
     drop_partitions,
@@ -54,8 +57,9 @@ def store_landed(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed table's 19 columns."""
-    return spark.read.parquet(path).select(*STREAMED_COLUMNS)
+    """The landed table's 19 columns (also when every partition has expired)."""
+    schema = T.StructType(STREAMED.fields + [T.StructField("ingest_date", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*STREAMED_COLUMNS)
 
 
 def _spec_filter(specs: Sequence[Mapping[str, str]]) -> Column:
@@ -279,11 +283,13 @@ def snapshot_tables(
             copy.withColumn("snapshot", F.lit(name)), f"{snapshot_root}/{table_name}", ["snapshot"]
         )
         m = obs.get
-        entries.append((name, table_name, path, partition_by, int(m["rows"]), m["checksum"] or 0, taken_at))
+        entries.append(
+            (name, table_name, path, partition_by, df.schema.json(), int(m["rows"]), m["checksum"] or 0, taken_at)
+        )
     manifest = spark.createDataFrame(
         entries,
-        "snapshot string, table_name string, path string, partition_by string, rows bigint, "
-        "checksum decimal(38,0), taken_at timestamp",
+        "snapshot string, table_name string, path string, partition_by string, schema_json string, "
+        "rows bigint, checksum decimal(38,0), taken_at timestamp",
     )
     write_partitioned(manifest.coalesce(1), f"{snapshot_root}/{MANIFEST}", ["snapshot"])
     _prune_snapshots(spark, snapshot_root, keep)
@@ -314,13 +320,18 @@ def restore_and_verify(
         manifest = manifest.where(F.col("table_name") == table)
     results = []
     for entry in manifest.collect():
-        copy = spark.read.parquet(f"{snapshot_root}/{entry['table_name']}").where(
-            F.col("snapshot") == name
-        ).drop("snapshot")
+        schema = T.StructType.fromJson(json.loads(entry["schema_json"]))
+        store_schema = T.StructType(schema.fields + [T.StructField("snapshot", T.StringType())])
+        copy = (
+            spark.read.schema(store_schema)
+            .parquet(f"{snapshot_root}/{entry['table_name']}")
+            .where(F.col("snapshot") == name)
+            .drop("snapshot")
+        )
         parts = [c for c in (entry["partition_by"] or "").split(",") if c]
         writer = copy.write.mode("overwrite").option("compression", "zstd")
         (writer.partitionBy(*parts) if parts else writer).parquet(entry["path"])
-        restored = spark.read.parquet(entry["path"])
+        restored = spark.read.schema(schema).parquet(entry["path"])
         got = restored.agg(F.count(F.lit(1)).alias("rows"), table_checksum(restored).alias("checksum")).first()
         results.append(
             (
