@@ -586,7 +586,8 @@ def restore_and_verify(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Size and rows of every stored table of a freshly built warehouse."""
+    """Size and rows of every stored table of a freshly built warehouse,
+    plus the staging views (which store nothing)."""
     wh = stored_warehouse(spark, source_dir, "inventory")
     frames = []
     for name, path in stored_tables(spark, wh).items():
@@ -600,7 +601,11 @@ def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return Store.table_inventory(out)
+    views = spark.createDataFrame(
+        [("staging", name, "view", 0, 0, "0.00 B", None) for name, layer, _ in Build.MODEL_ORDER if layer == "staging"],
+        "namespace string, name string, kind string, files bigint, bytes bigint, size string, rows bigint",
+    )
+    return Store.table_inventory(out).unionByName(views)
 
 
 # ---------------------------------------------------------------------------
