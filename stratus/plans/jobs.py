@@ -27,7 +27,7 @@ from stratus.plans import build as Build
 from stratus.plans import lifecycle as Life
 from stratus.plans.warehouse import Warehouse
 from stratus.schemas import STREAMED
-from stratus.sources.footers import parquet_footers
+from stratus.sources.footers import parquet_footers, table_footers
 from stratus.sources.historical import backfill_historical
 from stratus.sources.stations import load_stations
 from stratus.sources.stored import table_exists, write_partitioned
@@ -504,11 +504,7 @@ def table_compression(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _footers_of(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    frames = [parquet_footers(spark, p).withColumn("table_name", F.lit(n)) for n, p in tables.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return table_footers(spark, tables)
 
 
 def compact_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -589,18 +585,12 @@ def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size and rows of every stored table of a freshly built warehouse,
     plus the staging views (which store nothing)."""
     wh = stored_warehouse(spark, source_dir, "inventory")
-    frames = []
-    for name, path in stored_tables(spark, wh).items():
-        ns, table = name.split(".", 1)
-        frames.append(
-            parquet_footers(spark, path)
-            .withColumn("namespace", F.lit(ns))
-            .withColumn("table_name", F.lit(table))
-            .withColumn("kind", F.lit("table"))
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = (
+        table_footers(spark, stored_tables(spark, wh))
+        .withColumn("namespace", F.split("table_name", r"\.").getItem(0))
+        .withColumn("table_name", F.split("table_name", r"\.").getItem(1))
+        .withColumn("kind", F.lit("table"))
+    )
     views = spark.createDataFrame(
         [("staging", name, "view", 0, 0, "0.00 B", None) for name, layer, _ in Build.MODEL_ORDER if layer == "staging"],
         "namespace string, name string, kind string, files bigint, bytes bigint, size string, rows bigint",

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from stratus.sources.stored import read_stored
 
 FOOTER_SCHEMA = (
-    "file_path string, file_size bigint, num_rows bigint, column_name string, codec string, "
-    "compressed_bytes bigint, uncompressed_bytes bigint"
+    "table_name string, file_path string, file_size bigint, num_rows bigint, column_name string, "
+    "codec string, compressed_bytes bigint, uncompressed_bytes bigint"
 )
 
 
@@ -28,10 +28,20 @@ def parquet_footers(spark: SparkSession, path: str) -> DataFrame:
     Struct fields are named ``parent.child``.  A table that does not exist
     yields no rows.
     """
-    stored = read_stored(spark, path)
-    files = stored.inputFiles() if stored is not None else []
-    listing = spark.createDataFrame([(f,) for f in files], "file_path string")
-    tasks = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
+    return table_footers(spark, {"": path}).drop("table_name")
+
+
+def table_footers(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Footer rows of several tables at once, tagged with ``table_name``.
+
+    All files go into one listing read by one job, one task per core.
+    """
+    listing_rows = []
+    for name, path in tables.items():
+        stored = read_stored(spark, path)
+        listing_rows += [(name, f) for f in (stored.inputFiles() if stored is not None else [])]
+    listing = spark.createDataFrame(listing_rows, "table_name string, file_path string")
+    tasks = max(1, min(len(listing_rows), spark.sparkContext.defaultParallelism))
     return listing.repartition(tasks).mapInPandas(_footer_reader(), FOOTER_SCHEMA)
 
 
@@ -57,7 +67,7 @@ def _footer_reader():
 
         for batch in batches:
             out = []
-            for path in batch["file_path"]:
+            for table, path in zip(batch["table_name"], batch["file_path"]):
                 fs, local = open_path(path)
                 size = fs.get_file_info(local).size
                 with fs.open_input_file(local) as fh:
@@ -72,13 +82,13 @@ def _footer_reader():
                         acc[1] += col.total_compressed_size
                         acc[2] += col.total_uncompressed_size
                 if not per_col:
-                    out.append((path, size, meta.num_rows, None, None, 0, 0))
+                    out.append((table, path, size, meta.num_rows, None, None, 0, 0))
                 for name, (codecs, comp, unc) in per_col.items():
                     codec = codecs.pop() if len(codecs) == 1 else "MIXED"
-                    out.append((path, size, meta.num_rows, name, codec, comp, unc))
+                    out.append((table, path, size, meta.num_rows, name, codec, comp, unc))
             yield pandas.DataFrame(
                 out,
-                columns=["file_path", "file_size", "num_rows", "column_name", "codec",
+                columns=["table_name", "file_path", "file_size", "num_rows", "column_name", "codec",
                          "compressed_bytes", "uncompressed_bytes"],
             )
 
