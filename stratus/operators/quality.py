@@ -132,17 +132,6 @@ class Check:
             return F.coalesce(F.sum(counted[self.kind]), F.lit(0)).cast("long").alias("failures")
         return F.count(F.lit(1)).alias("failures")
 
-    def failure_count(self, failing: DataFrame) -> DataFrame:
-        """Failures as one number: rows, or the reported count for counting checks."""
-        counted = {"no_future_dates": "future_date_count", "temperature_range": "out_of_range_count",
-                   "orphan_stations": "orphan_count"}
-        if self.kind in counted:
-            return failing.agg(F.coalesce(F.sum(counted[self.kind]), F.lit(0)).cast("long").alias("failures"))
-        if self.kind == "accepted_values":
-            return failing.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long").alias("failures"))
-        # Null rows, or distinct repeated values for a uniqueness check.
-        return failing.agg(F.count(F.lit(1)).alias("failures"))
-
 
 def declared_checks() -> list[Check]:
     """The checks declared over the built models."""

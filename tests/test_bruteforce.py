@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import AS_OF, D, hist_df, hist_row, stream_df, stream_row
-from stratus.operators import quality as Q
 from stratus.operators import storage as Store
 from stratus.plans import adhoc
 from stratus.plans import build as B

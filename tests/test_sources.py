@@ -104,3 +104,16 @@ def test_load_stations_once_unless_forced(spark, data_root, scratch):
     later = dt.datetime(2027, 2, 1, tzinfo=dt.timezone.utc)
     assert load_stations(spark, src, target, later).first().loaded_at == AS_OF.replace(tzinfo=None)
     assert load_stations(spark, src, target, later, force=True).first().loaded_at == later.replace(tzinfo=None)
+
+
+def test_write_year_partitioned_sorts_and_replaces_only_its_years(spark, scratch):
+    from stratus.sources.historical import write_year_partitioned
+
+    path = f"{scratch}/years"
+    rows = [hist_row(station_id=s, date=D(y, 1, d)) for y in (2000, 2001) for s in ("B", "A") for d in (2, 1)]
+    write_year_partitioned(normalize_historical(hist_df(spark, rows)), path)
+    in_2000 = spark.read.parquet(path).where("year = 2000").select("station_id", "date").collect()
+    assert [(r.station_id, r.date.day) for r in in_2000] == [("A", 1), ("A", 2), ("B", 1), ("B", 2)]
+    write_year_partitioned(normalize_historical(hist_df(spark, [hist_row(date=D(2001, 5, 5))])), path)
+    counts = {r.year: r["count"] for r in spark.read.parquet(path).groupBy("year").count().collect()}
+    assert counts == {2000: 4, 2001: 1}
