@@ -477,10 +477,17 @@ def load_stations_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def verify_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backfill and load the stations, then report whether the load is usable."""
+    """Backfill and load the stations, then report whether the load is usable.
+
+    The rows, files and bytes of each year partition are stored beside the
+    verdict in ``ops/backfill_partitions``.
+    """
     wh = Warehouse.fresh(spark, "verify")
     hist = _backfilled(spark, source_dir, wh)
     stations = load_stations(spark, read_raw(spark, source_dir, "stations"), wh.stations, as_of(spark))
+    Store.partition_stats(parquet_footers(spark, hist)).coalesce(1).write.mode("overwrite").parquet(
+        wh.table("ops", "backfill_partitions")
+    )
     return Q.verify_backfill(spark.read.parquet(hist), stations)
 
 
