@@ -39,6 +39,19 @@ def partition_offsets(stream: DataFrame) -> DataFrame:
     )
 
 
+def lag_from_offsets(offsets: DataFrame, threshold: int = 1_000_000) -> DataFrame:
+    """Total lag from per-partition ``(partition, high, committed)`` offsets.
+
+    ``high`` is the next offset the topic will write and ``committed`` the
+    next the consumer will read; a negative ``committed`` means the
+    partition has no commit and adds nothing.
+    """
+    lag = F.when(F.col("committed") >= 0, F.greatest(F.lit(0), F.col("high") - F.col("committed")))
+    return offsets.agg(F.coalesce(F.sum(lag), F.lit(0)).cast("long").alias("total_lag")).withColumn(
+        "alert", F.col("total_lag") > threshold
+    )
+
+
 def consumer_lag(topic: DataFrame, stream: DataFrame, threshold: int = 1_000_000) -> DataFrame:
     """Offsets the landing consumer is behind the topic's end, with an alert.
 
@@ -50,12 +63,10 @@ def consumer_lag(topic: DataFrame, stream: DataFrame, threshold: int = 1_000_000
     committed = stream.groupBy(F.col("_kafka_partition").alias("p")).agg(
         (F.max("_kafka_offset") + 1).alias("committed")
     )
-    lag = F.coalesce(F.sum(F.greatest(F.lit(0), F.col("high") - F.col("committed"))), F.lit(0)).cast("long")
-    return (
-        high.join(committed, "p", "inner")
-        .agg(lag.alias("total_lag"))
-        .withColumn("alert", F.col("total_lag") > threshold)
+    offsets = high.join(committed, "p", "left").select(
+        F.col("p").alias("partition"), "high", F.coalesce(F.col("committed"), F.lit(-1)).alias("committed")
     )
+    return lag_from_offsets(offsets, threshold)
 
 
 def consumer_status(stream: DataFrame) -> DataFrame:
@@ -102,6 +113,16 @@ def landed_per_unit(stream: DataFrame, as_of, seconds: int, unit: str, label: st
     )
 
 
+def landing_stalled(stream: DataFrame, as_of, seconds: int = 300) -> DataFrame:
+    """One row: ``stalled`` is true when nothing landed in the last ``seconds``."""
+    rate = ingestion_rate(stream, as_of, seconds)
+    return rate.select(
+        F.col("rows_last_60s").alias("rows_in_window"),
+        "last_insert_at",
+        (F.col("rows_last_60s") == 0).alias("stalled"),
+    )
+
+
 def ingestion_speed_recent(stream: DataFrame, as_of, minutes: int = 10) -> DataFrame:
     """Rows landed per clock minute over the last ``minutes`` minutes."""
     return landed_per_unit(stream, as_of, minutes * 60, "minute", "minute_start")

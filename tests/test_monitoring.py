@@ -117,3 +117,10 @@ def test_run_success_rate(spark):
     assert (r.runs, r.succeeded, r.success_rate, r.meets_target) == (4, 2, 0.5, False)
     none = Mon.run_success_rate(runs.where("status = 'STARTED'"), AS_OF).first()
     assert (none.runs, none.success_rate, none.meets_target) == (0, None, False)
+
+
+def test_lag_from_offsets_and_stall(spark):
+    offsets = spark.createDataFrame([(0, 10, 4), (1, 10, -1), (2, 3, 5)], "partition int, high long, committed long")
+    assert tuple(Mon.lag_from_offsets(offsets).first()) == (6, False)
+    assert Mon.landing_stalled(landed_at(spark, [10]), AS_OF).first().stalled is False
+    assert Mon.landing_stalled(landed_at(spark, [301]), AS_OF).first().stalled is True
