@@ -81,7 +81,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
     Dimension tables such as the station list are small but not bounded by
-    contract, so their size is checked with one count before hinting.  Above
+    guarantee, so their size is checked with one count before hinting.  Above
     the bound the frame is returned unhinted and the optimizer falls back to
     a shuffle join.
     """

@@ -313,7 +313,7 @@ def wettest_countries(precipitation: DataFrame, k: int = 20) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports above, over the raw tables.
+# DuckDB check SQL for the reports above, over the raw tables.
 
 GLOBAL_TEMPERATURE_TREND_SQL_TEMPLATE = f"""
 SELECT year, global_avg_temp_c, global_avg_max_temp_c, global_avg_min_temp_c, station_count

@@ -99,7 +99,7 @@ def merge_station_delivery(history: DataFrame, delivery: DataFrame, delivered_at
     return kept.select(*HISTORY_COLUMNS).unionByName(merged.select(*HISTORY_COLUMNS))
 
 
-# Reference SQL (DuckDB) for dedupe_observations over the landed table.
+# DuckDB check SQL for dedupe_observations over the landed table.
 DEDUPE_OBSERVATIONS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY station_id, date
@@ -109,7 +109,7 @@ WHERE rn = 1
 """
 
 
-# Reference SQL (DuckDB) template for station_history; ``{baseline_at}`` is
+# DuckDB check SQL template for station_history; ``{baseline_at}`` is
 # the instant the initial list describes.  Ties at one instant are ordered
 # by the attributes, nulls first, as the Spark job orders them.
 _ATTRS_SQL = ", ".join(STATION_ATTRIBUTES)

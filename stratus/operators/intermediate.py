@@ -85,7 +85,7 @@ def enrich_with_stations(enriched: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL template for observations_enriched.
+# DuckDB check SQL template for observations_enriched.
 OBSERVATIONS_ENRICHED_SQL_TEMPLATE = f"""
 SELECT station_id, date, year(date)::INTEGER AS year, month(date)::INTEGER AS month,
        tempAvg / 10 AS temp_avg_c, tempMax / 10 AS temp_max_c, tempMin / 10 AS temp_min_c,
@@ -98,7 +98,7 @@ FROM ({STG_OBSERVATIONS_SQL_TEMPLATE}) s
 WHERE tempMax = 0 OR tempMax BETWEEN -900 AND 600
 """
 
-# Reference SQL template for station_yearly.
+# DuckDB check SQL template for station_yearly.
 STATION_YEARLY_SQL_TEMPLATE = f"""
 SELECT station_id, year, country_code, station_name, latitude, longitude, elevation,
        sum(round(temp_avg_c * 10))::BIGINT / (count(*) * 10) AS avg_temp_c,
@@ -114,7 +114,7 @@ FROM ({OBSERVATIONS_ENRICHED_SQL_TEMPLATE}) e
 GROUP BY station_id, year, country_code, station_name, latitude, longitude, elevation
 """
 
-# Reference SQL template for enrich_with_stations.
+# DuckDB check SQL template for enrich_with_stations.
 ENRICH_WITH_STATIONS_SQL_TEMPLATE = f"""
 SELECT e.*, s.country AS station_country, s.state AS region
 FROM ({OBSERVATIONS_ENRICHED_SQL_TEMPLATE}) e

@@ -143,7 +143,7 @@ def ingestion_metrics(hist: DataFrame, stream: DataFrame, as_of) -> DataFrame:
     )
 
 
-# Reference SQL template for global_temperature_yearly.
+# DuckDB check SQL template for global_temperature_yearly.
 GLOBAL_TEMPERATURE_YEARLY_SQL_TEMPLATE = f"""
 SELECT year, count(DISTINCT station_id) AS station_count,
        round_even(CAST(CAST((avg(avg_temp_c)) AS VARCHAR) AS DECIMAL(38, 15)), 2)::DOUBLE AS global_avg_temp_c,
@@ -158,7 +158,7 @@ WHERE year >= 1900
 GROUP BY year
 """
 
-# Reference SQL template for extreme_weather_events.
+# DuckDB check SQL template for extreme_weather_events.
 EXTREME_WEATHER_EVENTS_SQL_TEMPLATE = f"""
 SELECT station_id, date, year, country_code, station_name, latitude, longitude,
        temp_max_c, temp_min_c, precipitation_mm, snowfall_mm, weatherType,
@@ -173,7 +173,7 @@ WHERE temp_max_c >= 45 OR temp_min_c <= -30 OR precipitation_mm >= 100
    OR snowfall_mm >= 300 OR weatherType = 10
 """
 
-# Reference SQL template for top_hottest_stations.
+# DuckDB check SQL template for top_hottest_stations.
 TOP_HOTTEST_STATIONS_SQL_TEMPLATE = f"""
 SELECT station_id, station_name, country_code, latitude, longitude, elevation,
        max(max_temp_c) AS all_time_max_temp_c, min(min_temp_c) AS all_time_min_temp_c,
@@ -186,7 +186,7 @@ ORDER BY all_time_max_temp_c DESC, station_id, station_name, country_code, latit
 LIMIT 500
 """
 
-# Reference SQL template for precipitation_by_country.
+# DuckDB check SQL template for precipitation_by_country.
 PRECIPITATION_BY_COUNTRY_SQL_TEMPLATE = f"""
 SELECT country_code, year, count(DISTINCT station_id) AS station_count,
        round_even(CAST(CAST((sum(round(total_precipitation_mm * 10))::BIGINT / (count(*) * 10)) AS VARCHAR) AS DECIMAL(38, 15)), 1)::DOUBLE
@@ -199,7 +199,7 @@ WHERE country_code <> '' AND observation_days >= 30
 GROUP BY country_code, year
 """
 
-# Reference SQL template for ingestion_metrics.
+# DuckDB check SQL template for ingestion_metrics.
 INGESTION_METRICS_SQL_TEMPLATE = f"""
 SELECT TIMESTAMPTZ '{{as_of}}+00' AS metric_time, 'historical' AS source_type,
        count(*) AS total_rows, min(date) AS earliest_date, max(date) AS latest_date,

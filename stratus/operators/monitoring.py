@@ -240,7 +240,7 @@ def run_success_rate(runs: DataFrame, as_of, days: int = 7, target: float = 0.99
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) templates; ``{as_of}`` is the reporting instant in UTC.
+# DuckDB check SQL templates; ``{as_of}`` is the reporting instant in UTC.
 
 _AS_OF = "TIMESTAMPTZ '{as_of}+00'"
 
@@ -319,7 +319,7 @@ FROM (SELECT count(*) AS runs, count(*) FILTER (WHERE status = 'SUCCESS') AS suc
 
 
 def data_freshness_sql(metrics_sql: str) -> str:
-    """Reference SQL for data_freshness over the SQL of the ingestion metrics."""
+    """DuckDB check SQL for data_freshness over the SQL of the ingestion metrics."""
     return f"""
 SELECT source_type, total_rows, updated_at, staleness_sec,
        coalesce(staleness_sec > 3600, true) AS violates_slo
@@ -330,7 +330,7 @@ FROM (SELECT source_type, total_rows, updated_at,
 
 
 def freshness_alert_sql(freshness_sql: str) -> str:
-    """Reference SQL for freshness_alert over the SQL of data_freshness."""
+    """DuckDB check SQL for freshness_alert over the SQL of data_freshness."""
     return f"""
 SELECT max(staleness_sec) AS max_staleness_sec, min(staleness_sec) AS min_staleness_sec,
        coalesce(max(staleness_sec) > 7200, false) OR count(*) FILTER (WHERE staleness_sec IS NULL) > 0
@@ -342,7 +342,7 @@ FROM ({freshness_sql}) f
 
 
 def ingestion_health_sql(historical_sql: str) -> str:
-    """Reference SQL for ingestion_health over the SQL of the historical table."""
+    """DuckDB check SQL for ingestion_health over the SQL of the historical table."""
     return f"""
 SELECT (SELECT count(*) FROM ({historical_sql}) h) AS historical_rows,
        (SELECT count(*) FROM streamed_observations) AS streaming_rows,

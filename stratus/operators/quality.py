@@ -161,7 +161,7 @@ def declared_checks() -> list[Check]:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) builders over the SQL of the checked tables.
+# DuckDB check SQL builders over the SQL of the checked tables.
 
 def check_not_null_sql(table_sql: str, columns: Sequence[str]) -> str:
     parts = " UNION ALL ".join(
@@ -243,7 +243,7 @@ def verify_backfill(hist: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def verify_backfill_sql(historical_sql: str) -> str:
-    """Reference SQL for verify_backfill after a default-range backfill."""
+    """DuckDB check SQL for verify_backfill after a default-range backfill."""
     return f"""
 SELECT total_rows, earliest_date, latest_date, year_count, station_rows,
        total_rows > 0 AS passed, station_rows = 0 AS warning
@@ -289,7 +289,7 @@ def conflicting_readings(hist: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the two reports above.
+# DuckDB check SQL for the two reports above.
 DUPLICATE_LANDINGS_SQL = """
 SELECT _kafka_partition, count(*) AS duplicated_offsets, sum(n - 1)::BIGINT AS extra_rows
 FROM (SELECT _kafka_partition, _kafka_offset, count(*) AS n

@@ -82,7 +82,7 @@ def stg_stations(stations: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the normalized historical table H over the raw
+# DuckDB check SQL for the normalized historical table H over the raw
 # ``daily_observations`` view.
 HISTORICAL_TABLE_SQL = """
 SELECT coalesce(station_id, '') AS station_id,
@@ -111,7 +111,7 @@ _FLAT_SQL = (
     "percentDailySun, averageWindSpeed, maxWindSpeed, weatherType"
 )
 
-# Reference SQL for observations_all.
+# DuckDB check SQL for observations_all.
 OBSERVATIONS_ALL_SQL = f"""
 WITH h AS ({HISTORICAL_TABLE_SQL})
 SELECT {_FLAT_SQL}, location, elevation, name FROM h
@@ -120,7 +120,7 @@ SELECT {_FLAT_SQL}, struct_pack(lon := lon, lat := lat) AS location, elevation,
 FROM streamed_observations
 """
 
-# Reference SQL template for stg_observations; ``{as_of_date}`` is the
+# DuckDB check SQL template for stg_observations; ``{as_of_date}`` is the
 # calendar day of the reporting instant.
 STG_OBSERVATIONS_SQL_TEMPLATE = f"""
 SELECT {_FLAT_SQL}, location.lon AS longitude, location.lat AS latitude, elevation, name,
@@ -133,7 +133,7 @@ FROM streamed_observations
 WHERE date BETWEEN DATE '1900-01-01' AND DATE '{{as_of_date}}'
 """
 
-# Reference SQL template for stg_stations over the raw ``stations`` view;
+# DuckDB check SQL template for stg_stations over the raw ``stations`` view;
 # ``{as_of}`` is the load time.
 STG_STATIONS_SQL_TEMPLATE = """
 SELECT station_id, trim(name, ' ') AS station_name, country, state, latitude, longitude,

@@ -180,8 +180,8 @@ def run_checks(
 
 
 def build_models_sql(model_sql: dict[str, str]) -> str:
-    """Reference SQL for the build report: rows per model, from each
-    model's own reference SQL."""
+    """DuckDB check SQL for the build report: rows per model, from each
+    model's own DuckDB check SQL."""
     return " UNION ALL ".join(
         f"SELECT '{name}' AS model, count(*) AS rows FROM ({model_sql[name]}) m" for name, _, _ in MODEL_ORDER
     )

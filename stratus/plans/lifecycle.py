@@ -385,7 +385,7 @@ def changed_years_since(stream: DataFrame, since) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) templates over the raw landed table; ``{as_of}`` is
+# DuckDB check SQL templates over the raw landed table; ``{as_of}`` is
 # the reporting instant.
 EXPIRE_ROWS_SQL_TEMPLATE = """
 SELECT * FROM streamed_observations
@@ -396,6 +396,6 @@ APPLY_RETENTION_SQL_TEMPLATE = EXPIRE_ROWS_SQL_TEMPLATE
 
 
 def drop_years_sql(years) -> str:
-    """Reference SQL for the landed rows left after dropping ``years``."""
+    """DuckDB check SQL for the landed rows left after dropping ``years``."""
     listed = ", ".join(str(int(y)) for y in years)
     return f"SELECT * FROM streamed_observations WHERE year(date) NOT IN ({listed})"

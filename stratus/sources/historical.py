@@ -205,7 +205,7 @@ def backfill_historical(
     )
 
 
-# Reference SQL (DuckDB) over the raw ``daily_observations`` view, for the
+# DuckDB check SQL over the raw ``daily_observations`` view, for the
 # default backfill range 1763-2010 (which includes the 1970 default date).
 SCAN_YEARS_SQL = """
 SELECT * FROM daily_observations
@@ -214,5 +214,5 @@ WHERE date BETWEEN DATE '1763-01-01' AND DATE '2010-12-31' OR date IS NULL
 
 
 def backfill_rows_sql(historical_sql: str) -> str:
-    """Reference SQL for the backfill's returned row count (default range)."""
+    """DuckDB check SQL for the backfill's returned row count (default range)."""
     return f"SELECT count(*) AS rows FROM ({historical_sql}) h WHERE year BETWEEN 1763 AND 2010"

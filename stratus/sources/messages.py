@@ -276,7 +276,7 @@ def route_dead_letters(messages: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw ``daily_observations`` view.
+# DuckDB check SQL over the raw ``daily_observations`` view.
 
 _MEASURES_SQL = ", ".join(MEASURES)
 

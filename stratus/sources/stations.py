@@ -41,7 +41,7 @@ def load_stations(
     return spark.read.parquet(target).select(*STATION_TABLE_COLUMNS)
 
 
-# Reference SQL (DuckDB) template for the stored station table; ``{as_of}``
+# DuckDB check SQL template for the stored station table; ``{as_of}``
 # is the load time.
 LOAD_STATIONS_SQL_TEMPLATE = """
 SELECT station_id AS id, name, country, state, latitude, longitude, elevation, wmo_id,

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against independent computations."""
+"""Queries without DuckDB check SQL, checked against independent computations."""
 
 import datetime as dt
 import json

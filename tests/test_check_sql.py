@@ -1,4 +1,4 @@
-"""Each report equals its DuckDB reference SQL over the sf0.01 tables."""
+"""Each report equals its DuckDB check SQL over the sf0.01 tables."""
 
 import datetime as dt
 import decimal
@@ -143,7 +143,7 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, data_root, name):
+def test_matches_check_sql(spark, duck, data_root, name):
     job, sql = CASES[name]
     got = job(spark, f"{data_root}/sf0.01").collect()
     want = duck.execute(fill(sql)).fetchall()
