@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.pieces import encode_and_decode
+from stratus.llm.quality import quality_verdicts
 from stratus.llm.set_join import similar_text_groups
 from stratus.llm.tables import read_table
 
@@ -15,3 +17,21 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("doc_id"), F.col("n_shingles").cast("long"), F.col("component").alias("component_id")
     )
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece count of every document and digests of its ids and of the text decoded from them."""
+    coded = encode_and_decode(read_table(spark, folder, "documents"), "doc_id", "text")
+    return coded.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line figures of every document and whether the quality rules keep it."""
+    return quality_verdicts(read_table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
