@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.language import identify_languages
 from stratus.llm.pieces import encode_and_decode
 from stratus.llm.quality import quality_verdicts
 from stratus.llm.set_join import similar_text_groups
 from stratus.llm.tables import read_table
+from stratus.llm.toxicity import score_toxicity
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +37,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_verdicts(read_table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    found = identify_languages(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, with the offsets of toxic words."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scored.withColumnRenamed("id", "doc_id")
