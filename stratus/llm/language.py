@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.samples import held_out, sample_per_class
+from stratus.llm.samples import chunks, held_out, sample_per_class
 from stratus.llm.tables import store
 
 UNKNOWN = "und"
@@ -70,33 +70,48 @@ def learn_languages(docs: DataFrame, per_language: int = 1000, most_terms: int =
     return {"languages": languages, "scores": scores}
 
 
-class _WordRows(dict):
-    """Row of each word in a table of per-language scores, filled as words come up."""
+class _WordScores:
+    """Per-language scores of words, worked out once for each word that comes up."""
 
     def __init__(self, model: dict):
-        super().__init__()
-        self.words, *self.grams = (model["scores"][k] for k in range(LONGEST_GRAM + 1))
-        self.nothing = np.zeros(len(model["languages"]), np.float32)
-        self.table = np.zeros((REMEMBERED_WORDS, len(self.nothing)), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, self.table])
-        self.table[row] = self._score(word.lower())
-        self[word] = row
-        return row
-
-    def _score(self, word: str) -> np.ndarray:
-        if word in self.words:
-            scores = self.words[word]
-            return scores - scores.mean()
+        self.rows, tables, at = [], [np.zeros((1, len(model["languages"])), np.float32)], 1
+        for kind in range(LONGEST_GRAM + 1):
+            terms = model["scores"][kind]
+            self.rows.append({term: at + i for i, term in enumerate(terms)})
+            tables += [np.stack(list(terms.values()))] if terms else []
+            at += len(terms)
+        self.terms = np.concatenate(tables)
+        self.terms -= self.terms.mean(1, keepdims=True)
+        self.clear()
+
+    def clear(self) -> None:
+        self.known: dict[str, int] = {}
+        self.table = self.terms[:0]
+
+    def _term_rows(self, word: str) -> list[int]:
+        """The word's own row, or those of its longest known n-grams."""
+        words, *grams = self.rows
+        if word in words:
+            return [words[word]]
         for size in range(LONGEST_GRAM, 0, -1):
-            known = [self.grams[size - 1][g] for g in _grams(word, size) if g in self.grams[size - 1]]
-            if known:
-                scores = np.mean(known, axis=0)
-                return scores - scores.mean()
-        return self.nothing
+            rows = grams[size - 1]
+            if found := [rows[g] for g in _grams(word, size) if g in rows]:
+                return found
+        return [0]
+
+    def totals(self, texts: list[list[str]]) -> np.ndarray:
+        """Summed scores of each text's words."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.clear()
+        new = list(set().union(*texts).difference(self.known))
+        if new:
+            rows = [self._term_rows(w.lower()) for w in new]
+            sizes = np.array([len(r) for r in rows])
+            flat = np.fromiter((i for r in rows for i in r), np.int64, sizes.sum())
+            means = np.add.reduceat(self.terms[flat], np.cumsum(sizes) - sizes) / sizes[:, None]
+            self.known.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+            self.table = np.concatenate([self.table, means.astype(np.float32)])
+        return np.stack([self.table[np.fromiter(map(self.known.__getitem__, t), np.int64, len(t))].sum(0, dtype=float) for t in texts])
 
 
 def predict_languages(docs: DataFrame, id_col: str, text_col: str, model: dict) -> DataFrame:
@@ -111,22 +126,16 @@ def predict_languages(docs: DataFrame, id_col: str, text_col: str, model: dict)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = shared.value["languages"]
-        rows = _WordRows(shared.value)
+        scores = _WordScores(shared.value) if languages else None
         for batch in batches:
             names, sure = [], []
-            for text in batch.column(1):
-                words = _WORDS(text.as_py() or "")
-                if not words or not languages:
-                    names.append(UNKNOWN)
-                    sure.append(0.0)
-                    continue
-                at = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
-                total = rows.table[at].sum(0, dtype=float)
-                best = int(total.argmax())
-                names.append(languages[best])
-                sure.append(float(1 / np.exp((total - total[best]) / np.sqrt(len(words))).sum()))
-                if len(rows) > REMEMBERED_WORDS:
-                    rows = _WordRows(shared.value)
+            for part in chunks([t or "" for t in batch.column(1).to_pylist()]):
+                words = [_WORDS(t) for t in part]
+                totals = scores.totals(words) if scores else np.zeros((len(part), 1))
+                odds = np.exp((totals - totals.max(1, keepdims=True)) / np.sqrt([[max(1, len(w))] for w in words]))
+                for w, best, share in zip(words, totals.argmax(1).tolist(), (1 / odds.sum(1)).tolist()):
+                    names.append(languages[best] if w and languages else UNKNOWN)
+                    sure.append(share if w and languages else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(sure, pa.float64())], names=["id", "lang_pred", "score"])
 
     return source.mapInArrow(predict, f"id {source.schema['id'].dataType.simpleString()}, lang_pred string, score double")

@@ -8,19 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.tables import store
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 # A repeated window's position takes the low bits, its hash the high ones.
 POSITION_BITS = 28
 
 
-def _length_without(text: Column, chars: str) -> Column:
-    return F.length(F.translate(text, chars, ""))
-
-
 def normalised_line(line: Column) -> Column:
     """A line in lower case, digits as 0, white space trimmed and single."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x20\x09-\x0D]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
 
 
 def text_figures(docs: DataFrame) -> DataFrame:
@@ -33,21 +31,21 @@ def text_figures(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     bare = F.btrim(text, F.lit(WHITE_SPACE))
-    lines = F.filter(F.split(text, "\n", -1), lambda x: _length_without(x, WHITE_SPACE) > 0)
+    lines = F.filter(F.split(text, "\n", -1), lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != "")
     out = docs.withColumn("_words", F.when(bare != "", F.split(bare, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>")))
     out = out.withColumns(
         {
             "n_words": F.size("_words").cast("long"),
-            "word_chars": _length_without(text, WHITE_SPACE).cast("long"),
-            "n_symbols": (F.length(text) - _length_without(text, SYMBOLS)).cast("long"),
+            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
             "_lines": lines,
         }
     )
     high = F.lit(-(1 << POSITION_BITS)).cast("long")
     window = lambda i: F.struct(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))
     keys = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("_words") - 3, F.lit(0))),
-        lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).bitwiseAND(high).bitwiseOR(i.cast("long")),
+        F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
+        lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).bitwiseAND(high).bitwiseOR(i.cast("long")),
     )
     out = out.withColumns({"n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"), "_keys": F.sort_array(keys)})
 
@@ -56,35 +54,37 @@ def text_figures(docs: DataFrame) -> DataFrame:
 
     same_hash = lambda x, y: x.bitwiseAND(high) == y.bitwiseAND(high)
     at = lambda x: x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
-    alike = F.filter("_keys", like_neighbour("_keys", same_hash))
+    # Most texts repeat no window, which one comparison per window shows.
+    any_alike = F.exists(F.filter("_keys", lambda x, i: same_hash(x, F.get("_keys", i + 1))), lambda x: x.isNotNull())
+    alike = F.when(any_alike, F.filter("_keys", like_neighbour("_keys", same_hash))).otherwise(F.slice("_keys", 1, 0))
     out = out.withColumn("_windows", F.sort_array(F.transform(alike, lambda x: F.struct(window(at(x)).alias("w"), at(x).alias("at")))))
     repeated = F.filter("_windows", like_neighbour("_windows", lambda x, y: x["w"] == y["w"]))
     covered = F.flatten(F.transform(repeated, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))
-    out = out.withColumn("n_repeat_words", F.when(F.col("n_words") < 3, 0).otherwise(F.size(F.array_distinct(covered))).cast("long"))
+    out = out.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long"))
     return out.drop("_words", "_lines", "_keys", "_windows")
 
 
-def frequent_lines(docs: DataFrame, host_col: str, most_documents: int) -> DataFrame:
-    """Normalised lines found in more than ``most_documents`` different texts of one host.
+def line_hashes(docs: DataFrame) -> DataFrame:
+    """A row per non-empty normalised line of ``docs`` (``id``, ``text``, ``host``).
 
-    Returns ``host`` and the line's hash ``line``.  Exact copies of a text count
-    once, so a much-copied document does not turn its own lines into boilerplate.
+    ``line`` is the line's hash, ``line_words`` its words and ``copy`` the hash of
+    the whole text; null hosts form one host.
     """
-    return (
-        _line_hashes(docs, host_col, F.xxhash64("text").alias("copy"))
-        .groupBy("host", "line")
-        .agg(F.countDistinct("copy").alias("n"))
-        .where(F.col("n") > most_documents)
-        .select("host", "line")
-    )
+    host = F.coalesce(F.col("host").cast("string"), F.lit("")).alias("host")
+    lines = docs.select("id", host, F.xxhash64("text").alias("copy"), F.explode(F.split("text", "\n", -1)).alias("raw"))
+    lines = lines.select("id", "host", "copy", normalised_line(F.col("raw")).alias("bare")).where("bare <> ''")
+    words = F.length("bare") - F.length(F.replace("bare", F.lit(" "), F.lit(""))) + 1
+    return lines.select("id", "host", "copy", F.xxhash64("bare").alias("line"), words.alias("line_words"))
+
 
+def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
+    """``host`` and ``line`` of lines found in more than ``most_documents`` different texts of one host.
 
-def _line_hashes(docs: DataFrame, host_col: str, *others: Column) -> DataFrame:
-    host = F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")
-    lines = docs.select(host, *others, F.explode(F.split("text", "\n", -1)).alias("raw"))
-    lines = lines.withColumn("bare", normalised_line(F.col("raw"))).where("bare <> ''")
-    words = (F.length("bare") - F.length(F.translate("bare", " ", "")) + 1).alias("line_words")
-    return lines.select("host", *(c for c in lines.columns if c not in ("host", "raw", "bare")), F.xxhash64("bare").alias("line"), words)
+    Exact copies of a text count once, so a much-copied document does not turn
+    its own lines into boilerplate.
+    """
+    texts = lines.groupBy("host", "line").agg(F.countDistinct("copy").alias("n"))
+    return texts.where(F.col("n") > most_documents).select("host", "line")
 
 
 def quality_verdicts(
@@ -110,10 +110,9 @@ def quality_verdicts(
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(host_col).alias("host"))
     figures = text_figures(docs).drop("text", "host")
-    common = frequent_lines(docs, "host", most_documents)
+    lines = store(line_hashes(docs), "lines")
     removed = (
-        _line_hashes(docs, "host", F.col("id"))
-        .join(common, ["host", "line"])
+        lines.join(frequent_lines(lines, most_documents), ["host", "line"])
         .groupBy("id")
         .agg(F.sum("line_words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
     )

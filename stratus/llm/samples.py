@@ -1,11 +1,15 @@
-"""Which documents may teach a classifier, and bounded samples of them."""
+"""Which documents may teach a classifier, bounded samples of them, and texts in portions."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
+# Characters handled together; a longer text is still taken whole.
+CHUNK_CHARS = 1_000_000
 
 
 def held_out(id_col: str | Column) -> Column:
@@ -26,3 +30,16 @@ def sample_per_class(rows: DataFrame, id_col: str, class_col: str, per_class: in
             draw = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 30))
             chosen = chosen | ((F.col(class_col) == F.lit(value)) & (draw < int(share * (1 << 30))))
     return rows.where(chosen)
+
+
+def chunks(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``CHUNK_CHARS`` characters."""
+    part, chars = [], 0
+    for text in texts:
+        part.append(text)
+        chars += len(text)
+        if chars > CHUNK_CHARS:
+            yield part
+            part, chars = [], 0
+    if part:
+        yield part

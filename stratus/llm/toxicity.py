@@ -18,13 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.samples import held_out, sample_per_class
+from stratus.llm.samples import chunks, held_out, sample_per_class
 from stratus.llm.shingles import shingle_sets
 
 # Words whose scores a task remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
-# Characters tagged together; a longer text is still taken whole.
-CHUNK_CHARS = 1_000_000
 # Evidence, in nats, for taking a feature as a toxic one (chance: about e**-12).
 LEAST_SURPRISE = 12
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?\n]+")
@@ -137,18 +135,6 @@ class ToxicTagger:
         return float(_sigmoid(np.dot(self.score, self.summary(marginals))))
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    part, chars = [], 0
-    for text in texts:
-        part.append(text)
-        chars += len(text)
-        if chars > CHUNK_CHARS:
-            yield part
-            part, chars = [], 0
-    if part:
-        yield part
-
-
 def _surprise(toxic: int, clean: int, texts: np.ndarray) -> float:
     """Log-likelihood gained by giving a feature its own share of toxic texts."""
     total = toxic + clean
@@ -198,7 +184,7 @@ def train_tagger(texts: list[str], toxic: np.ndarray, most_sentences: int = 20_0
     tagger = ToxicTagger(strong, float(weights[0]), moves, np.zeros(3))
 
     # Newton steps for the logistic rule from marginals to a document score.
-    x = np.array([tagger.summary(m) for part in _chunks(texts) for m in tagger.tag(part)])
+    x = np.array([tagger.summary(m) for part in chunks(texts) for m in tagger.tag(part)])
     score = np.zeros(3)
     for _ in range(25):
         p = _sigmoid(x @ score)
@@ -240,7 +226,7 @@ def score_toxicity(
         model = shared.value
         for batch in batches:
             scores, spans = [], []
-            for part in _chunks([t or "" for t in batch.column(1).to_pylist()]):
+            for part in chunks([t or "" for t in batch.column(1).to_pylist()]):
                 for text, marginals in zip(part, model.tag(part) if model else [np.empty(0)] * len(part)):
                     scores.append(model.document_score(marginals) if model else 0.0)
                     hits = set(np.flatnonzero(marginals >= 0.5).tolist())
