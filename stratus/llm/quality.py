@@ -43,25 +43,27 @@ def text_figures(docs: DataFrame) -> DataFrame:
     )
     high = F.lit(-(1 << POSITION_BITS)).cast("long")
     window = lambda i: F.struct(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))
-    keys = F.transform(
+    hashes = F.transform(
         F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
-        lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).bitwiseAND(high).bitwiseOR(i.cast("long")),
+        lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)),
     )
-    out = out.withColumns({"n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"), "_keys": F.sort_array(keys)})
+    out = out.withColumns({"n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"), "_hashes": hashes})
+    keys = F.sort_array(F.transform("_hashes", lambda h, i: h.bitwiseAND(high).bitwiseOR(i.cast("long"))))
+    # Most texts repeat no window and are done here.
+    some = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
+    out = out.withColumn("_keys", F.when(some, keys).otherwise(F.slice("_hashes", 1, 0)))
 
     def like_neighbour(items: str, same):
         return lambda x, i: F.coalesce((i > 0) & same(x, F.get(items, i - 1)), F.lit(False)) | F.coalesce(same(x, F.get(items, i + 1)), F.lit(False))
 
     same_hash = lambda x, y: x.bitwiseAND(high) == y.bitwiseAND(high)
     at = lambda x: x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
-    # Most texts repeat no window, which one comparison per window shows.
-    any_alike = F.exists(F.filter("_keys", lambda x, i: same_hash(x, F.get("_keys", i + 1))), lambda x: x.isNotNull())
-    alike = F.when(any_alike, F.filter("_keys", like_neighbour("_keys", same_hash))).otherwise(F.slice("_keys", 1, 0))
+    alike = F.filter("_keys", like_neighbour("_keys", same_hash))
     out = out.withColumn("_windows", F.sort_array(F.transform(alike, lambda x: F.struct(window(at(x)).alias("w"), at(x).alias("at")))))
     repeated = F.filter("_windows", like_neighbour("_windows", lambda x, y: x["w"] == y["w"]))
     covered = F.flatten(F.transform(repeated, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))
     out = out.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long"))
-    return out.drop("_words", "_lines", "_keys", "_windows")
+    return out.drop("_words", "_lines", "_hashes", "_keys", "_windows")
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
@@ -71,8 +73,8 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     the whole text; null hosts form one host.
     """
     host = F.coalesce(F.col("host").cast("string"), F.lit("")).alias("host")
-    lines = docs.select("id", host, F.xxhash64("text").alias("copy"), F.explode(F.split("text", "\n", -1)).alias("raw"))
-    lines = lines.select("id", "host", "copy", normalised_line(F.col("raw")).alias("bare")).where("bare <> ''")
+    texts = docs.select("id", host, F.xxhash64("text").alias("copy"), F.transform(F.split("text", "\n", -1), normalised_line).alias("lines"))
+    lines = texts.select("id", "host", "copy", F.explode("lines").alias("bare")).where("bare <> ''")
     words = F.length("bare") - F.length(F.replace("bare", F.lit(" "), F.lit(""))) + 1
     return lines.select("id", "host", "copy", F.xxhash64("bare").alias("line"), words.alias("line_words"))
 
