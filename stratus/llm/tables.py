@@ -13,11 +13,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names in ``spark.checkpoint.dir``."""
+    """The folder that the session names in ``spark.checkpoint.dir``, or one beside its tables if it names none."""
     folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     folder = folder or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = folder or spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
