@@ -2,7 +2,6 @@
 
 from stratus.functions.columns import (
     as_utc_datetime,
-    bounded_broadcast,
     readable_size,
     round_half_even,
     strip_whitespace,
@@ -21,7 +20,6 @@ __all__ = [
     "SOURCE_TYPES",
     "WEATHER_TYPE_LABELS",
     "as_utc_datetime",
-    "bounded_broadcast",
     "readable_size",
     "round_half_even",
     "strip_whitespace",

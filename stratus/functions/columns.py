@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stratus.functions.constants import WEATHER_TYPE_LABELS
@@ -40,7 +40,7 @@ _EDGE_WHITESPACE = rf"^{_WS}+|{_WS}+$"
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing white space of every kind (Unicode aware)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[\s\p{Z}\x{0085}\x{FEFF}]+|[\s\p{Z}\x{0085}\x{FEFF}]+$", "")
+    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
 
 
 def weather_label(code: Column | str) -> Column:
@@ -75,29 +75,3 @@ def as_utc_datetime(value) -> _dt.datetime:
     if value.tzinfo is None:
         value = value.replace(tzinfo=_dt.timezone.utc)
     return value.astimezone(_dt.timezone.utc)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    Dimension tables such as the station list are small but not bounded by
-    guarantee, so their size is checked with one count before hinting.  Above
-    the bound the frame is returned unhinted and the optimizer falls back to
-    a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
-
-    For per-row CPU work (JSON parsing) on sources with few splits, such as
-    a topic with few partitions; a source that already has enough
-    partitions is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

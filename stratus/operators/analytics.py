@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import bounded_broadcast, round_half_even, weather_label
+from stratus.functions.columns import round_half_even, weather_label
 from stratus.functions.constants import (
     EUROPEAN_FIPS_CODES,
     EUROPEAN_SERIES_COUNTRIES,
@@ -281,7 +281,7 @@ def precipitation_by_country_name(
         & F.col("country_code").isin(list(codes))
     ).select("year", "country_code", "precipitation_mm")
     return (
-        rows.join(bounded_broadcast(lookup), "country_code", "left")
+        rows.join(lookup, "country_code", "left")
         .groupBy("year", F.coalesce(F.col("country"), F.lit("")).alias("country"))
         .agg(F.avg("precipitation_mm").alias("avg_precipitation"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import bounded_broadcast, tenths, trim_spaces
+from stratus.functions.columns import tenths, trim_spaces
 from stratus.operators.staging import STG_OBSERVATIONS_SQL_TEMPLATE
 
 STATION_YEAR_KEYS = [
@@ -80,7 +80,7 @@ def enrich_with_stations(enriched: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("country").alias("station_country"),
         F.col("state").alias("region"),
     )
-    return enriched.join(bounded_broadcast(dim), "station_id", "left").select(
+    return enriched.join(dim, "station_id", "left").select(
         *enriched.columns, "station_country", "region"
     )
 

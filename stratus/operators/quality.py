@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import as_utc_datetime, bounded_broadcast
+from stratus.functions.columns import as_utc_datetime
 from stratus.functions.constants import EVENT_TYPES, SOURCE_TYPES
 
 
@@ -76,7 +76,7 @@ def orphan_station_rows(obs: DataFrame, stations: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    ids = bounded_broadcast(stations.select("station_id").distinct())
+    ids = stations.select("station_id").distinct()
     return per_id.join(ids, "station_id", "left_anti")
 
 
@@ -84,7 +84,7 @@ def check_orphan_stations(obs: DataFrame, stations: DataFrame, tolerance: int =
     """One row with ``orphan_count`` when the station list is non-empty and
     more than ``tolerance`` observed ids are missing from it."""
     ids = stations.select("station_id").distinct()
-    orphans = obs.select("station_id").distinct().join(bounded_broadcast(ids), "station_id", "left_anti")
+    orphans = obs.select("station_id").distinct().join(ids, "station_id", "left_anti")
     tagged = orphans.select(F.lit(1).alias("_orphan"), F.lit(0).alias("_listed")).unionByName(
         stations.select(F.lit(0).alias("_orphan"), F.lit(1).alias("_listed"))
     )

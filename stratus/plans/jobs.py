@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import as_utc_datetime, spread_for_cpu
+from stratus.functions.columns import as_utc_datetime
 from stratus.functions.constants import EUROPEAN_FIPS_NAMES, EVENT_TYPES
 from stratus.operators import analytics as A
 from stratus.operators import history as Hist
@@ -35,7 +35,7 @@ from stratus.streaming import dedupe as Dedupe
 from stratus.streaming import landing as Landing
 from stratus.streaming import rates as Rates
 from stratus.sources import messages as Msg
-from stratus.sources.historical import date_window, normalize_historical, scan_years
+from stratus.sources.historical import date_window, normalize_historical, rejected_historical, scan_years
 from stratus.sources.raw import raw_path, read_raw
 from stratus.sources.stations import station_table
 
@@ -96,8 +96,11 @@ def stations_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
 # Source and staging jobs.
 
 def normalize_historical_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Normalize every delivered historical row (the table H)."""
-    return historical_table(spark, source_dir)
+    """Normalize every delivered historical row; rejected rows are stored apart with their reason."""
+    use_utc(spark)
+    raw = read_raw(spark, source_dir, "daily_observations")
+    rejected_historical(raw).write.parquet(Warehouse.fresh(spark, "normalize").historical_rejects)
+    return normalize_historical(raw)
 
 
 def scan_years_job(spark: SparkSession, source_dir: str, start_year: int = 1763, end_year: int = 2010) -> DataFrame:
@@ -123,7 +126,11 @@ def observations_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def station_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return yearly(spark, source_dir)
+    """Build the station-year table, store it for its consumers and return the stored rows."""
+    path = Warehouse.fresh(spark, "station-yearly").table("marts", "station_yearly")
+    built = yearly(spark, source_dir)
+    built.write.parquet(path)
+    return spark.read.schema(built.schema).parquet(path)
 
 
 def enrich_with_stations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,12 +189,18 @@ def extreme_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.extreme_event_counts(extreme_weather_events(spark, source_dir))
 
 
+def _warm_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized readings above 0 °C; the raw column is compared so that the scan can skip the others."""
+    use_utc(spark)
+    return normalize_historical(read_raw(spark, source_dir, "daily_observations").where("tempMax > 0"))
+
+
 def highest_temperatures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.highest_temperatures(historical_table(spark, source_dir))
+    return A.highest_temperatures(_warm_readings(spark, source_dir))
 
 
 def hottest_areas(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.hottest_areas(historical_table(spark, source_dir))
+    return A.hottest_areas(_warm_readings(spark, source_dir))
 
 
 def country_precipitation_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,7 +265,7 @@ def replay_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 def to_wire_records(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return Msg.to_wire_records(
-        spread_for_cpu(Msg.replay_extract(read_raw(spark, source_dir, "daily_observations"), ordered=False))
+        Msg.replay_extract(read_raw(spark, source_dir, "daily_observations"), ordered=False)
     )
 
 
@@ -269,20 +282,20 @@ def publish_replay_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     wh = Warehouse.fresh(spark, "publish")
     return Msg.publish_replay_messages(
-        spark, spread_for_cpu(read_raw(spark, source_dir, "daily_observations")), wh.topic
+        spark, read_raw(spark, source_dir, "daily_observations"), wh.topic
     )
 
 
 def decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return Msg.decode_messages(spread_for_cpu(read_raw(spark, source_dir, "observation_messages")))
+    return Msg.decode_messages(read_raw(spark, source_dir, "observation_messages"))
 
 
 def route_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the topic's malformed messages as a dead-letter table and read it back."""
     use_utc(spark)
     wh = Warehouse.fresh(spark, "dead-letters")
-    letters = Msg.route_dead_letters(spread_for_cpu(read_raw(spark, source_dir, "observation_messages")))
+    letters = Msg.route_dead_letters(read_raw(spark, source_dir, "observation_messages"))
     letters.withColumn("_ingested_at", F.date_trunc("second", F.current_timestamp())).write.mode(
         "overwrite"
     ).parquet(wh.dead_letters)
@@ -450,11 +463,9 @@ def _dead_lettered(spark: SparkSession, source_dir: str, wh: Warehouse) -> str:
     """Store the topic's malformed messages, stamped with their send time."""
     use_utc(spark)
     msgs = read_raw(spark, source_dir, "observation_messages")
-    letters = Msg.decode_with_errors(msgs.withColumnRenamed("timestamp", "_sent")).where("malformed")
-    sent = msgs.select(F.col("partition"), F.col("offset"), F.date_trunc("second", "timestamp").alias("_ingested_at"))
-    out = letters.join(sent, ["partition", "offset"]).select(
+    out = Msg.decode_with_errors(msgs, "timestamp").where("malformed").select(
         "raw_message", "error", F.col("offset").alias("_kafka_offset"),
-        F.col("partition").alias("_kafka_partition"), "_ingested_at",
+        F.col("partition").alias("_kafka_partition"), F.date_trunc("second", "timestamp").alias("_ingested_at"),
     ).withColumn("ingest_date", F.to_date("_ingested_at"))
     write_partitioned(out, wh.dead_letters, Life.DEAD_LETTER_PARTITIONS, mode="overwrite", dynamic=False)
     return wh.dead_letters
@@ -655,17 +666,20 @@ def land_message_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the topic into a copy of the landed table until drained."""
     wh = Warehouse.fresh(spark, "landing")
     target = _landed(spark, source_dir, wh)
-    stream = Landing.read_message_stream(
-        spark, source_dir, options={"pathGlobFilter": "observation_messages.parquet"}
-    )
+    stream = Landing.read_message_stream(spark, _stream_path(source_dir, "observation_messages"))
     Landing.land_message_stream(spark, stream, target, wh.dead_letters, wh.checkpoint("landing")).awaitTermination()
     return Life.read_landed(spark, target)
 
 
+def _stream_path(source_dir: str, name: str) -> str:
+    """A pattern that a stream can read whether the table is one file or a folder of them."""
+    return f"{source_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def _landed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return spark.readStream.schema(STREAMED).option("pathGlobFilter", "streamed_observations.parquet").parquet(
-        source_dir
+    return spark.readStream.schema(STREAMED).option("maxBytesPerTrigger", str(Landing.BATCH_BYTES)).parquet(
+        _stream_path(source_dir, "streamed_observations")
     )
 
 

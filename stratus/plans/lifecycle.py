@@ -116,6 +116,10 @@ def expire_rows(
     boundary = [p for p in parts if p[day_col] == cutoff_day]
     if expired:
         drop_partitions(spark, path, expired)
+    if boundary:
+        day = read_stored(spark, path).where(F.col(day_col) == F.lit(cutoff_day).cast("date"))
+        if day.where(F.col(ts_col) <= F.lit(cutoff)).isEmpty():
+            boundary = []
     rewritten = rewrite_partitions(spark, path, boundary, F.col(ts_col) > F.lit(cutoff))
     return {"dropped": len(expired), "rewritten": rewritten}
 
@@ -165,7 +169,7 @@ def compact_table(
     if crowded:
         part_cols = [c for c in stored.columns if c in dict(next(iter(crowded)))]
         if sort_by is None:
-            sort_by = [c for c in ("station_id", "date", "_kafka_partition", "_kafka_offset") if c in stored.columns]
+            sort_by = [c for c in ("_kafka_partition", "_kafka_offset", "station_id", "date") if c in stored.columns]
         # Bytes per crowded partition, from the footers (metadata only).
         files = per_file(parquet_footers(spark, path)).select(
             *[F.regexp_extract("file_path", rf"/{c}=([^/]+)/", 1).alias(c) for c in part_cols], "file_size"
@@ -174,13 +178,16 @@ def compact_table(
             tuple(r[c] for c in part_cols): int(r["b"] or 0)
             for r in files.groupBy(*part_cols).agg(F.sum("file_size").alias("b")).collect()
         }
-        # File budget per partition: enough files of about target_file_bytes,
-        # but always fewer than the partition holds now.
+        # File budget per partition: enough files of about target_file_bytes;
+        # a partition that has no more than that stays as it is.
         budget = {}
         for key, n in crowded.items():
             values = tuple(dict(key)[c] for c in part_cols)
-            want = -(-sizes.get(values, 0) // target_file_bytes)
-            budget[values] = max(1, min(n - 1, want))
+            want = max(1, -(-sizes.get(values, 0) // target_file_bytes))
+            if n > want:
+                budget[values] = want
+        if not budget:
+            return partition_report(spark, path)
         budgets = spark.createDataFrame(
             [(*values, b) for values, b in budget.items()],
             ", ".join(f"{c} string" for c in part_cols) + ", _files int",
@@ -329,7 +336,8 @@ def restore_and_verify(
             .drop("snapshot")
         )
         parts = [c for c in (entry["partition_by"] or "").split(",") if c]
-        writer = copy.write.mode("overwrite").option("compression", "zstd")
+        # The whole table is replaced, whatever the session's overwrite mode.
+        writer = copy.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
         (writer.partitionBy(*parts) if parts else writer).parquet(entry["path"])
         restored = spark.read.schema(schema).parquet(entry["path"])
         got = restored.agg(F.count(F.lit(1)).alias("rows"), table_checksum(restored).alias("checksum")).first()

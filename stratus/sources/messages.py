@@ -176,41 +176,56 @@ def publish_replay_messages(
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def decode_with_errors(messages: DataFrame) -> DataFrame:
+# Closes the text being parsed, so that whatever follows its first value shows.
+_END_MARK = "end-of-message-8f1c2a"
+
+
+def decode_with_errors(messages: DataFrame, *carried: str) -> DataFrame:
     """Decoded messages with ``malformed`` and a short ``error`` reason.
 
-    A message is malformed when its value is null, empty or not exactly one
-    JSON object; when a known field has the wrong JSON type (integers must
+    A message is malformed when its value is null, empty, not UTF-8 or not
+    exactly one JSON object; when a known field has the wrong JSON type (integers must
     be JSON integers within int range, coordinates and elevation numbers,
     text fields strings); or when the date is not a real ``yyyy-MM-dd``
     date.  Absent fields and JSON nulls take 0, 0.0 or ''; unknown fields
-    are ignored.  Malformed rows have null fields.
+    are ignored.  Malformed rows have null fields; bytes that are no UTF-8
+    appear as U+FFFD in their text.  Columns named in ``carried`` are kept.
 
     The JSON is parsed once into a variant; each field's value and JSON
     type are then extracted once in their own projection, and the checks
     and typed columns are built from those.
     """
-    raw = F.coalesce(F.decode(F.col("value"), "UTF-8"), F.lit(""))
+    text = F.coalesce(F.col("value").cast("string"), F.lit(""))
+    raw = F.make_valid_utf8(text)
+    # The value is parsed as the first of two array elements: text after it
+    # would change the array.  The random condition always holds; it keeps the
+    # optimizer from copying the parse into every later use.
+    array = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END_MARK}"]')))
+    array = F.when(F.rand(0) >= 0, array)
     parsed = messages.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),
         raw.alias("raw_message"),
-        F.try_parse_json(raw).alias("_v"),
+        F.is_valid_utf8(text).alias("_utf8"),
+        array.alias("_array"),
+        *carried,
     )
-    v = F.col("_v")
+    v = F.variant_get("_array", "$[0]", "variant")
+    alone = F.try_variant_get("_array", "$[1]", "string") == _END_MARK
     fields = [*WIRE_TEXT, *MEASURES, *WIRE_NUMBERS]
     extracted = parsed.select(
         "partition",
         "offset",
         "raw_message",
-        (F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-         & F.col("raw_message").rlike(r"\}\s*$")).alias("_object"),
+        *carried,
+        (F.col("_utf8") & F.coalesce(F.schema_of_variant(v).startswith("OBJECT<") & alone, F.lit(False))).alias("_object"),
         *[F.variant_get(v, f"$.{f}", "variant").alias(f"_j_{f}") for f in fields],
     )
     typed_fields = extracted.select(
         "partition",
         "offset",
         "raw_message",
+        *carried,
         "_object",
         *[F.coalesce(F.schema_of_variant(F.col(f"_j_{f}")), F.lit("VOID")).alias(f"_t_{f}") for f in fields],
         *[F.try_variant_get(F.col(f"_j_{f}"), "$", "string").alias(f"_s_{f}") for f in WIRE_TEXT],
@@ -255,6 +270,7 @@ def decode_with_errors(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "raw_message",
+        *carried,
         (~ok).alias("malformed"),
         "error",
     )

@@ -3,31 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.plans.lifecycle import store_landed
+from stratus.plans.lifecycle import read_landed, store_landed
+from stratus.schemas import STREAMED_COLUMNS
+from stratus.sources.stored import table_exists
 
+KEY = ["station_id", "date"]
 
-def first_arrivals(landed: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop repeats of a (station_id, date) seen within ``delay`` of ingest time.
 
-    State is kept per key only until the watermark on ``_ingested_at``
-    passes, so it grows with the keys of one ``delay`` window, not with the
-    whole history.  Observation dates are never used for the watermark:
-    replayed readings are years old.
+def first_arrivals(landed: DataFrame) -> DataFrame:
+    """The earliest landed row of each station and date; ties go to the lowest topic position."""
+    order = ["_ingested_at", "_kafka_partition", "_kafka_offset"]
+    rest = [c for c in STREAMED_COLUMNS if c not in KEY and c not in order]
+    first = landed.groupBy(*KEY).agg(F.min(F.struct(*order, *rest)).alias("first"))
+    return first.select(*KEY, "first.*").select(*STREAMED_COLUMNS)
+
+
+def keep_first(batch: DataFrame, out_path: str, delay: str = "1 day") -> None:
+    """Append the batch's first arrivals whose key was not kept within ``delay`` before them.
+
+    Only the kept rows' keys of that time span are read.  A retried batch finds
+    its own keys and adds nothing.
     """
-    return landed.withWatermark("_ingested_at", delay).dropDuplicatesWithinWatermark(["station_id", "date"])
+    spark = batch.sparkSession
+    new = first_arrivals(batch)
+    if table_exists(spark, out_path):
+        kept = read_landed(spark, out_path).select(*(F.col(c).alias(f"_{c}") for c in KEY), F.col("_ingested_at").alias("_kept_at"))
+        start = batch.agg(F.min("_ingested_at")).first()[0]
+        kept = kept.where(F.col("_kept_at") >= F.lit(start) - F.expr(f"interval {delay}"))
+        same = F.col("station_id").eqNullSafe(F.col("_station_id")) & F.col("date").eqNullSafe(F.col("_date"))
+        within = F.col("_kept_at") >= F.col("_ingested_at") - F.expr(f"interval {delay}")
+        new = new.join(kept, same & within, "left_anti")
+    store_landed(new, out_path, mode="append")
 
 
 def start_dedupe(
     landed: DataFrame, out_path: str, checkpoint: str, delay: str = "1 day", available_now: bool = True
 ) -> StreamingQuery:
     """Write first arrivals to ``out_path`` in the landed table layout."""
-    writer = (
-        first_arrivals(landed, delay)
-        .writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: store_landed(df, out_path, mode="append"))
-        .option("checkpointLocation", checkpoint)
+    writer = landed.writeStream.foreachBatch(lambda df, batch_id: keep_first(df, out_path, delay)).option(
+        "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.functions.columns import spread_for_cpu
 from stratus.plans.lifecycle import DEAD_LETTER_PARTITIONS, store_landed
 from stratus.schemas import MESSAGES_SOURCE, STREAMED_COLUMNS
 from stratus.sources.messages import decode_with_errors
 from stratus.sources.stored import read_stored, write_partitioned
 
 
+# Input that one micro-batch of a file source takes.
+BATCH_BYTES = 1 << 30
+
+
 def read_message_stream(
     spark: SparkSession,
     source: str,
@@ -34,12 +37,15 @@ def read_message_stream(
 
     ``fmt="kafka"`` reads a broker (``source`` is then unused and the
     ``kafka.bootstrap.servers`` and ``subscribe`` options are required);
-    offline, a folder of Parquet files with the same columns stands in.
+    offline, Parquet files with the same columns stand in, and a micro-batch
+    takes about ``BATCH_BYTES`` of them unless ``options`` set another limit.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("maxOffsetsPerTrigger", str(max_per_trigger))
         return spark.readStream.format("kafka").options(**opts).load()
+    if "maxFilesPerTrigger" not in opts:
+        opts.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
     return spark.readStream.schema(MESSAGES_SOURCE).options(**opts).format(fmt).load(source)
 
 
@@ -52,7 +58,7 @@ def _positions_in_range(stored: DataFrame, ranges: list, pcol: str, ocol: str) -
 
 def land_batch(spark: SparkSession, batch: DataFrame, target: str, dead_letters: str) -> None:
     """Land one batch of raw messages into the target and the dead letters."""
-    decoded = decode_with_errors(spread_for_cpu(batch).dropDuplicates(["partition", "offset"])).persist()
+    decoded = decode_with_errors(batch.dropDuplicates(["partition", "offset"])).persist()
     try:
         ranges = decoded.groupBy("partition").agg(
             F.min("offset").alias("lo"), F.max("offset").alias("hi")

@@ -7,47 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def landing_rate_by_second(landed: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Running row counts per one-second window of ``_ingested_at``.
+def start_landing_rate(landed: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep per-second counts of the rows in ``landed`` up to date in ``out_path``.
 
-    The watermark bounds the state: a second is dropped from state once
-    ingest times ``delay`` later have been seen.
-    """
-    return (
-        landed.withWatermark("_ingested_at", delay)
-        .groupBy(F.window("_ingested_at", "1 second"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.col("window.start").alias("second_start"), "rows")
-    )
-
-
-def start_landing_rate(
-    landed: DataFrame, out_path: str, checkpoint: str, delay: str = "1 hour", available_now: bool = True
-) -> StreamingQuery:
-    """Keep the per-second counts up to date in ``out_path``.
-
-    Runs in update mode; every batch appends the seconds it changed with
-    their current totals and its batch id, so the latest row per second is
-    the count (see ``read_landing_rate``).
+    Every micro-batch stores its own counts in a partition named after it, which
+    a retry replaces.  A row counts however late it arrives, and no state is held
+    between batches.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_path)
-
-    writer = (
-        landing_rate_by_second(landed, delay)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+        seconds = batch.groupBy(F.date_trunc("second", "_ingested_at").alias("second_start"))
+        counts = seconds.agg(F.count(F.lit(1)).alias("rows"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{out_path}/batch_id={batch_id}")
+
+    writer = landed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_landing_rate(spark: SparkSession, out_path: str) -> DataFrame:
-    """The current count per second from the update log."""
-    return (
-        spark.read.parquet(out_path)
-        .groupBy("second_start")
-        .agg(F.max_by("rows", "batch_id").alias("rows"))
-    )
+    """The current count per second over all batches."""
+    stored = spark.read.schema("second_start timestamp, rows long, batch_id long").parquet(out_path)
+    return stored.groupBy("second_start").agg(F.sum("rows").alias("rows"))

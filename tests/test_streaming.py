@@ -87,3 +87,27 @@ def test_dedupe_stream_keeps_first_arrival(spark, scratch):
     got = sorted((r.station_id, r._kafka_offset) for r in L.read_landed(spark, out).collect())
     assert got == [("A", 0), ("B", 1)]
     assert L.read_landed(spark, out).where(F.col("tempMax") == 5).count() == 0
+
+
+def test_dedupe_keeps_the_earliest_of_one_batch(spark, scratch):
+    src = f"{scratch}/landed"
+    rows = [stream_row(station_id="A", offset=o, ingested=T0 + dt.timedelta(minutes=m)) for o, m in ((7, 9), (3, 1), (5, 4))]
+    stream_df(spark, rows).coalesce(1).write.parquet(f"{src}/b1")
+    Dd.start_dedupe(spark.readStream.schema(STREAMED).parquet(f"{src}/*"), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert [r._kafka_offset for r in L.read_landed(spark, f"{scratch}/out").collect()] == [3]
+
+
+def test_streams_read_a_folder_of_parts_in_several_batches(spark, scratch):
+    from stratus.plans import jobs
+
+    src, target, dead = (f"{scratch}/{x}" for x in ("delivery", "landed", "dead"))
+    rows = [message(0, o) for o in range(20)] + [message(1, 0, value="{}{}"), message(1, 1, value='{"name":"x"} x}')]
+    # Made-up corruption: the bytes are no UTF-8.
+    rows.append((None, b'{"name":"\xff"}', "t", 1, 2, T0, 0))
+    spark.createDataFrame(rows, MESSAGES_SOURCE).repartition(4).write.parquet(f"{src}/observation_messages.parquet")
+    stream = Ld.read_message_stream(spark, jobs._stream_path(src, "observation_messages"), options={"maxFilesPerTrigger": "1"})
+    query = Ld.land_message_stream(spark, stream, target, dead, f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert query.lastProgress.batchId >= 2
+    assert sorted(r._kafka_offset for r in L.read_landed(spark, target).collect()) == list(range(20))
+    assert {r._kafka_offset for r in spark.read.parquet(dead).collect()} == {0, 1, 2}
