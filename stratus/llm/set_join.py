@@ -2,12 +2,12 @@
 
 Sets whose Jaccard similarity is at least t differ in at most
 ``smaller size * (1 - t) / t`` shingles.  The shingle universe is therefore
-cut, by hash, into more segments than that: two similar sets must agree on a
-whole segment.  The cut depends on the size band of the larger set, so a set
+cut, by hash, into at least two segments more than that: two similar sets must
+agree on two whole segments.  The cut depends on the size band of the larger set, so a set
 near the top of its band is indexed under the next band's cut as well.
 
 A set indexes a subset of its segments: the first non-empty ones until it has
-one more than the differences allowed.  Only a set with too few non-empty
+two more than the differences allowed.  Only a set with too few non-empty
 segments also indexes empty ones; both sets of a similar pair that agrees on
 empty segments alone are of that kind, so none is missed and the empty
 segments shared by everyone never form a group.
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
 from stratus.llm.shingles import mix, shingle_sets
-from stratus.llm.tables import store
+from stratus.llm.tables import discard, store
 
 # Ratio of a size band's upper to its lower end.
 BAND_RATIO = 1.35
@@ -79,7 +79,7 @@ def allocate(low: int, high: int, percent: int, corpus: int) -> BandPlan:
         return deletion * two + max(0, cover - 2 * deletion) * one
 
     best = min((0, cover // 2), key=cost)
-    return BandPlan(low, high, best, max(exact - 2 * best, cover - 2 * best))
+    return BandPlan(low, high, best, max(exact - 2 * best, cover - 2 * best + 2))
 
 
 @lru_cache(maxsize=None)
@@ -108,7 +108,8 @@ def _band_signatures(tokens: np.ndarray, band: int, plan: BandPlan, allowed: int
     whole = mix(sums + salts, 4)
     filled = segment[starts]
     filled = filled[filled >= plan.deletion]
-    need = allowed + 1 - 2 * plan.deletion
+    # With these, differences in every other segment still leave two that agree.
+    need = allowed + 2 - 2 * plan.deletion + (plan.deletion > 0)
     chosen = [whole[: plan.deletion], whole[filled[: max(0, need)]]]
     if len(filled) < need:
         first = np.arange(plan.deletion, plan.deletion + need)
@@ -120,9 +121,9 @@ def _band_signatures(tokens: np.ndarray, band: int, plan: BandPlan, allowed: int
 
 
 def signatures(tokens: np.ndarray, percent: int, corpus: int) -> np.ndarray:
-    """All index entries of a set; two similar, different sets share at least one."""
+    """All index entries of a set; two similar, different sets share at least two."""
     n = len(tokens)
-    if not n:
+    if not differences_allowed(n, percent):
         return np.empty(0, np.uint64)
     reach = n * 100 // percent
     out = []
@@ -159,8 +160,12 @@ def _similar_size_and_sketch(percent: int) -> Column:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar."""
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose shingle sets, made again from the texts, are similar."""
+    pairs = store(pairs, "candidates")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = texts.join(members, "id", "left_semi").dropDuplicates(["id"])
+    sets = store(sets.mapInArrow(lambda batches: _token_lists(batches, size), "id long, tokens array<long>"), "tokens")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("ta")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("tokens").alias("tb")), "b"
     )
@@ -201,26 +206,22 @@ def similar_text_groups(
         described.where("n > 0").groupBy("n", "f0", "f1").agg(F.min("id").alias("first")), "distinct-sets"
     )
     distinct = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    entries = distinct.select("id", F.explode("entries").alias("entry"))
+    # Dealt out once, for counting and for choosing.
+    entries = distinct.select("id", F.explode("entries").alias("entry")).repartition("entry")
     crowded = entries.groupBy("entry").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail")
     shared = store(entries.join(crowded.select("entry", "head"), "entry"), "shared-entries")
-    members = shared.select("id").distinct()
-    sketched = store(described.select("id", "n", *SKETCH).join(members, "id", "left_semi").dropDuplicates(["id"]), "sketches")
-    tokens = store(
-        texts.join(members, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(
-            lambda batches: _token_lists(batches, shingle_words), "id long, tokens array<long>"
-        ),
-        "tokens",
-    )
+    sketched = store(described.where("id is not null").select("id", "n", *SKETCH).dropDuplicates(["id"]), "sketches")
+    keys = store(described.select("id", "n", "f0", "f1"), "keys")
+    discard(described)
 
     close = _similar_size_and_sketch(percent)
-    to_head = shared.where("id > head").select(F.col("head").alias("x"), F.col("id").alias("y")).distinct()
+    to_head = shared.where("id > head").groupBy(F.col("head").alias("x"), F.col("id").alias("y")).count().where("count > 1")
     pairs = (
         to_head.join(sketched.alias("a"), F.col("x") == F.col("a.id"))
         .join(sketched.alias("b"), (F.col("y") == F.col("b.id")) & close)
         .select(F.col("x").alias("a"), F.col("y").alias("b"))
     )
-    links = store(_verified(pairs, tokens, percent), "links-to-heads")
+    links = store(_verified(pairs, texts, shingle_words, percent), "links-to-heads")
     parts = connected_components(links)
 
     part = F.coalesce("component", "id")
@@ -237,10 +238,12 @@ def similar_text_groups(
             & ((F.col("b.part") == F.col("b.head_part")) | (F.col("a.id") < F.col("b.id")))
             & close,
         )
-        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
-        .distinct()
+        .groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        .count()
+        .where("count > 1")
+        .select("a", "b")
     )
-    more = _verified(across, tokens, percent)
+    more = _verified(across, texts, shingle_words, percent)
     same = parts.select(F.col("id").alias("a"), F.col("component").alias("b"))
     parts = connected_components(same.union(more))
 
@@ -248,7 +251,7 @@ def similar_text_groups(
         "n", "f0", "f1", F.coalesce("component", "first").alias("component")
     )
     named = store(named, "components")
-    return described.select("id", "n", "f0", "f1").join(named, ["n", "f0", "f1"], "left").select(
+    return keys.join(named, ["n", "f0", "f1"], "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component")
     )
 

@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_stored: set[str] = set()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -28,4 +31,15 @@ def store(df: DataFrame, label: str) -> DataFrame:
     """
     path = f"{shared_folder(df.sparkSession)}/llm/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _stored.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the files of a table that :func:`store` wrote in this process and nothing reads any more."""
+    spark = stored.sparkSession
+    folders = {file.rpartition("/")[0] for file in stored.inputFiles()}
+    for path in [p for p in _stored if any(f.endswith(p.rpartition("/")[2]) for f in folders)]:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        _stored.discard(path)

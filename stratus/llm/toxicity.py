@@ -160,6 +160,7 @@ def train_tagger(texts: list[str], toxic: np.ndarray, most_sentences: int = 20_0
     n = np.bincount(toxic_kept, minlength=2)
     cues = {f for f, c in found[1].items() if c / n[1] >= 30 * found[0][f] / n[0] and _surprise(c, found[0][f], n) >= LEAST_SURPRISE}
 
+    del found
     # Sentences with a toxic word, and as many again from all texts.
     rng = np.random.default_rng(1)
     marked, plain = [], []
@@ -177,7 +178,8 @@ def train_tagger(texts: list[str], toxic: np.ndarray, most_sentences: int = 20_0
     marked = marked[: most_sentences // 2]
     sentences = marked + plain[: most_sentences - len(marked)]
     index: dict[str, int] = {"": 0}
-    features = [[0, *(index.setdefault(f, len(index)) for f in _features(w))] for s, _ in sentences for w in s]
+    of_word = {w: [0, *(index.setdefault(f, len(index)) for f in _features(w))] for s, _ in sentences for w in s}
+    features = [of_word[w] for s, _ in sentences for w in s]
     labels = np.array([x for _, states in sentences for x in states])
     weights, moves = _fit_chain(features, labels, np.array([len(s) for s, _ in sentences]), len(index), epochs)
     strong = {f: float(weights[i]) for f, i in index.items() if f and abs(weights[i]) > 0.01}

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from stratus.llm.set_join import similar_text_groups
+from stratus.llm.set_join import differences_allowed, signatures, similar_text_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -68,3 +69,18 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(2, "a b c"), (2, "a b c"), (1, "A b  c"), (None, "a b c"), (3, None)], "doc_id long, text string")
     found = [tuple(r) for r in similar_text_groups(docs, "doc_id", "text").collect()]
     assert sorted(found, key=str) == sorted([(2, 1, 1), (2, 1, 1), (1, 1, 1), (None, 1, 1), (3, 0, 3)], key=str)
+
+
+@pytest.mark.parametrize("corpus", [1000, 10**10])
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_two_entries(corpus, percent):
+    """Also in a corpus so large that deletion neighbourhoods are used."""
+    rng = np.random.default_rng(5)
+    for _ in range(2000):
+        n = int(rng.choice([5, 9, 12, 20, 30, 80, 200]))
+        lost, added = rng.multinomial(rng.integers(0, differences_allowed(n, percent) + 1), [0.5, 0.5])
+        x = rng.integers(0, 2**63, n, dtype=np.uint64)
+        y = np.unique(np.concatenate([x[lost:], rng.integers(0, 2**63, added, dtype=np.uint64)]))
+        x, common = np.unique(x), len(np.intersect1d(x, y))
+        if common < max(len(x), len(y)) and 100 * common >= percent * (len(x) + len(y) - common):
+            assert len(np.intersect1d(signatures(x, percent, corpus), signatures(y, percent, corpus))) >= 2
