@@ -171,7 +171,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     )
     common = F.size(F.array_intersect("ta", "tb"))
     union = F.size("ta") + F.size("tb") - F.col("common")
-    return both.select("a", "b", common.alias("common"), "ta", "tb").where(F.col("common") * 100 >= union * percent).select("a", "b")
+    both = both.select("a", "b", common.alias("common"), "ta", "tb").where(F.col("common") * 100 >= union * percent)
+    found = store(both.select("a", "b"), "similar")
+    discard(sets)
+    discard(pairs)
+    return found
 
 
 def similar_text_groups(
@@ -221,14 +225,14 @@ def similar_text_groups(
         .join(sketched.alias("b"), (F.col("y") == F.col("b.id")) & close)
         .select(F.col("x").alias("a"), F.col("y").alias("b"))
     )
-    links = store(_verified(pairs, texts, shingle_words, percent), "links-to-heads")
-    parts = connected_components(links)
+    parts = connected_components(_verified(pairs, texts, shingle_words, percent))
 
     part = F.coalesce("component", "id")
     placed = shared.join(parts, "id", "left").select("id", "entry", "head", part.alias("part"))
     heads = parts.select(F.col("id").alias("head"), F.col("component").alias("head_component"))
     placed = placed.join(heads, "head", "left").withColumn("head_part", F.coalesce("head_component", "head"))
     placed = store(placed.select("id", "entry", "part", "head_part").join(sketched, "id"), "placed-entries")
+    discard(shared)
     across = (
         placed.where("part <> head_part").alias("a")
         .join(
@@ -244,6 +248,7 @@ def similar_text_groups(
         .select("a", "b")
     )
     more = _verified(across, texts, shingle_words, percent)
+    discard(placed)
     same = parts.select(F.col("id").alias("a"), F.col("component").alias("b"))
     parts = connected_components(same.union(more))
 
