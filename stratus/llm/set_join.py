@@ -209,11 +209,12 @@ def similar_text_groups(
     firsts = store(
         described.where("n > 0").groupBy("n", "f0", "f1").agg(F.min("id").alias("first")), "distinct-sets"
     )
-    distinct = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    distinct = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
     # Dealt out once, for counting and for choosing.
     entries = distinct.select("id", F.explode("entries").alias("entry")).repartition("entry")
     crowded = entries.groupBy("entry").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail")
-    shared = store(entries.join(crowded.select("entry", "head"), "entry"), "shared-entries")
+    # Few entries are shared, so repeated ids are reduced only here.
+    shared = store(entries.join(crowded.select("entry", "head"), "entry").distinct(), "shared-entries")
     sketched = store(described.where("id is not null").select("id", "n", *SKETCH).dropDuplicates(["id"]), "sketches")
     keys = store(described.select("id", "n", "f0", "f1"), "keys")
     discard(described)
