@@ -152,7 +152,9 @@ def train_tagger(texts: list[str], toxic: np.ndarray, most_sentences: int = 20_0
     _, chosen = np.unique(np.stack([family, toxic.astype(np.uint64)]), axis=1, return_index=True)
     if not 0 < toxic[chosen].sum() < len(chosen):
         return None
-    tokens = [_TOKENS.findall(texts[i]) for i in chosen]
+    # One string object per different token keeps the sample small in memory.
+    same: dict[str, str] = {}
+    tokens = [[same.setdefault(w, w) for w in _TOKENS.findall(texts[i])] for i in chosen]
     toxic_kept = toxic[chosen]
     found: tuple[Counter, Counter] = (Counter(), Counter())
     for words, label in zip(tokens, toxic_kept):
