@@ -163,7 +163,8 @@ def _similar_size_and_sketch(percent: int) -> Column:
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets, made again from the texts, are similar."""
     pairs = store(pairs, "candidates")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Written first, so that Spark knows their size before it decides whether to shuffle all texts.
+    members = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "members")
     sets = texts.join(members, "id", "left_semi").dropDuplicates(["id"])
     sets = store(sets.mapInArrow(lambda batches: _token_lists(batches, size), "id long, tokens array<long>"), "tokens")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("ta")), "a").join(
@@ -174,6 +175,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     both = both.select("a", "b", common.alias("common"), "ta", "tb").where(F.col("common") * 100 >= union * percent)
     found = store(both.select("a", "b"), "similar")
     discard(sets)
+    discard(members)
     discard(pairs)
     return found
 
