@@ -17,19 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
-from stratus.llm.tables import store
+from stratus.llm.tables import discard, store
 
 # Principal directions that make up a grid cell.
 DIRECTIONS = 6
-# Vectors of a block, and of the parts that are multiplied out at once.
-BLOCK = 1024
-LEAF = 128
-# Pairs of blocks that one Arrow batch carries; a pair takes about 1 MB for 64 dimensions.
-PAIRS_PER_BATCH = 16
+# Vectors of a block, and of the parts that are multiplied out at once.  Each
+# block travels to every block near it, so large ones keep the shuffle small.
+BLOCK = 16_384
+LEAF = 1024
 
 
-def _unit(rows: pa.Array) -> np.ndarray:
-    x = np.stack(rows.to_numpy(zero_copy_only=False)).astype(float)
+def _rows(vectors: pa.Array) -> np.ndarray:
+    return np.stack(vectors.to_numpy(zero_copy_only=False))
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x.astype(float)
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -41,7 +44,7 @@ def principal_directions(vectors: DataFrame, dimensions: int) -> np.ndarray:
         total = np.zeros((dimensions, dimensions))
         for batch in batches:
             if batch.num_rows:
-                x = _unit(batch.column(0))
+                x = _unit(_rows(batch.column(0)))
                 total += x.T @ x
         yield pa.RecordBatch.from_pydict({"place": np.arange(total.size), "value": total.ravel()})
 
@@ -69,8 +72,11 @@ def compare_blocks(x: np.ndarray, y: np.ndarray, nx: np.ndarray, ny: np.ndarray,
 
     ``nx`` and ``ny`` say how many vectors each row stands for, ``px`` and ``py``
     are the projections.  Returns the links of each row of ``x``, of ``y``, and a
-    forest over both (``x`` first) that connects what is linked.
+    forest over both (``x`` first) that connects what is linked.  Products in
+    single precision rule out most rows; double precision decides on the others.
     """
+    rough_x, rough_y = x.astype(np.float32), y.astype(np.float32)
+    least = cosine - (x.shape[1] + 4) * float(np.finfo(np.float32).eps)
     reach = 2 - 2 * cosine + 1e-9
     links_x, links_y = np.zeros(len(x), np.int64), np.zeros(len(y), np.int64)
     parent = np.arange(len(x) + len(y))
@@ -90,10 +96,13 @@ def compare_blocks(x: np.ndarray, y: np.ndarray, nx: np.ndarray, ny: np.ndarray,
                 middle = (c + d) // 2
                 todo += [(a, b, c, middle), (a, b, middle, d)]
             continue
-        i, j = np.nonzero(x[a:b] @ y[c:d].T >= cosine)
-        i, j = i + a, j + c
+        rows = a + np.flatnonzero((rough_x[a:b] @ rough_y[c:d].T).max(axis=1) >= least)
+        i, j = np.nonzero(x[rows] @ y[c:d].T >= cosine)
+        i, j = rows[i], j + c
         if same:
             i, j = i[i > j], j[i > j]
+        if not len(i):
+            continue
         links_x += np.bincount(i, ny[j], len(x)).astype(np.int64)
         links_y += np.bincount(j, nx[i], len(y)).astype(np.int64)
         _connect(parent, i, j if same else j + len(x))
@@ -106,23 +115,32 @@ def _blocks(batches: Iterator[pa.RecordBatch], directions: np.ndarray) -> Iterat
     """One row per block of up to ``BLOCK`` sorted rows, never across tasks."""
     from pyspark import TaskContext
 
+    def block(rows: pa.Table) -> pa.RecordBatch:
+        nonlocal number
+        x = _rows(rows.column("vector").combine_chunks())
+        projected = _unit(x) @ directions
+        number += 1
+        return pa.RecordBatch.from_pydict(
+            {
+                "block": [(task << 32) + number],
+                "ids": [rows.column("id").to_pylist()],
+                "copies": [rows.column("copies").to_pylist()],
+                "matrix": [x.tobytes()],
+                "low": [projected.min(0).tolist()],
+                "high": [projected.max(0).tolist()],
+            }
+        )
+
     task, number = TaskContext.get().partitionId(), 0
+    held = None
     for batch in batches:
-        for at in range(0, batch.num_rows, BLOCK):
-            part = batch.slice(at, BLOCK)
-            x = _unit(part.column("vector"))
-            projected = x @ directions
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "block": [(task << 32) + number],
-                    "ids": [part.column("id").to_pylist()],
-                    "copies": [part.column("copies").to_pylist()],
-                    "matrix": [x.tobytes()],
-                    "low": [projected.min(0).tolist()],
-                    "high": [projected.max(0).tolist()],
-                }
-            )
-            number += 1
+        more = pa.Table.from_batches([batch])
+        held = more if held is None else pa.concat_tables([held, more])
+        while held.num_rows >= BLOCK:
+            yield block(held.slice(0, BLOCK))
+            held = held.slice(BLOCK)
+    if held is not None and held.num_rows:
+        yield block(held)
 
 
 def _grid_links(vectors: DataFrame, dimensions: int, cosine: float) -> DataFrame:
@@ -134,13 +152,14 @@ def _grid_links(vectors: DataFrame, dimensions: int, cosine: float) -> DataFrame
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cell = np.floor(_unit(batch.column("vector")) @ directions / width).astype(np.int32)
+                cell = np.floor(_unit(_rows(batch.column("vector"))) @ directions / width).astype(np.int32)
                 cell = pa.FixedSizeListArray.from_arrays(pa.array(cell.ravel()), cell.shape[1]).cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, cell], names=["id", "copies", "vector", "cell"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    placed = store(vectors.select("id", "copies", "vector").mapInArrow(cells, f"id long, copies long, vector {kind}, cell array<int>"), "cells")
-    tasks = placed.count() // (8 * BLOCK) + 1
+    precision = np.float32 if kind == "array<float>" else np.float64
+    placed = vectors.select("id", "copies", "vector").mapInArrow(cells, f"id long, copies long, vector {kind}, cell array<int>")
+    tasks = vectors.count() // (4 * BLOCK) + 1
     ordered = placed.repartitionByRange(tasks, "cell", "id").sortWithinPartitions("cell", "id")
     blocks = store(
         ordered.mapInArrow(
@@ -169,7 +188,7 @@ def _grid_links(vectors: DataFrame, dimensions: int, cosine: float) -> DataFrame
         for batch in batches:
             for k in range(batch.num_rows):
                 a, b, x, y = (batch.column(c)[k].as_py() for c in ("a", "b", "x", "y"))
-                mx, my = (np.frombuffer(v["matrix"]).reshape(-1, dimensions) for v in (x, y))
+                mx, my = (_unit(np.frombuffer(v["matrix"], precision).reshape(-1, dimensions)) for v in (x, y))
                 nx, ny = (np.array(v["copies"]) for v in (x, y))
                 links_x, links_y, parent = compare_blocks(mx, my, nx, ny, mx @ directions, my @ directions, cosine, a == b)
                 links, ids = np.concatenate([links_x, links_y]), np.array(x["ids"] + y["ids"])
@@ -179,11 +198,13 @@ def _grid_links(vectors: DataFrame, dimensions: int, cosine: float) -> DataFrame
     batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(batch_rows)
     try:
-        # A row holds two whole blocks, so a batch takes few of them.
-        spark.conf.set(batch_rows, str(PAIRS_PER_BATCH))
-        return store(pairs.select("a", "b", "x", "y").mapInArrow(compare, "id long, n long, near long"), "vector-links")
+        # A row holds two whole blocks.
+        spark.conf.set(batch_rows, "1")
+        found = store(pairs.select("a", "b", "x", "y").mapInArrow(compare, "id long, n long, near long"), "vector-links")
     finally:
         spark.conf.set(batch_rows, before)
+    discard(blocks)
+    return found
 
 
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95) -> DataFrame:
@@ -197,6 +218,8 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     their own; null ids keep a null component; other columns are ignored.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    if source.schema["vector"].dataType.simpleString() != "array<float>":
+        source = source.withColumn("vector", F.col("vector").cast("array<double>"))
     good = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("vector", lambda x: x != 0)
     good = F.coalesce(good, F.lit(False))
     source = source.select("id", F.when(good, F.col("vector")).alias("vector"))

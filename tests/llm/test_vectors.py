@@ -24,9 +24,22 @@ def brute_force(rows, cosine):
     return out
 
 
-@pytest.mark.parametrize("block,leaf", [(1024, 128), (50, 8)])
-def test_equals_all_cosines(spark, monkeypatch, block, leaf):
-    monkeypatch.setattr(vectors, "BLOCK", block)
+@pytest.mark.parametrize("leaf", [8, 64, 1024])
+def test_halving_blocks_loses_no_link(monkeypatch, leaf):
+    monkeypatch.setattr(vectors, "LEAF", leaf)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(10, 8))[rng.integers(10, size=300)] + rng.normal(size=(300, 8)) * 0.2
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x = x[np.argsort(x[:, 0])]
+    near = x @ x.T >= 0.95
+    one, p = np.ones(300, int), x[:, :3]
+    links, _, _ = vectors.compare_blocks(x, x, one, one, p, p, 0.95, True)
+    assert links.tolist() == (near.sum(1) - 1).tolist()
+    links_x, links_y, _ = vectors.compare_blocks(x[:170], x[170:], one[:170], one[170:], p[:170], p[170:], 0.95, False)
+    assert links_x.tolist() == near[:170, 170:].sum(1).tolist() and links_y.tolist() == near[:170, 170:].sum(0).tolist()
+
+
+def test_equals_all_cosines(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 16))
     rows = [(centres[rng.integers(12)] + rng.normal(size=16) * rng.choice([0.05, 0.2, 0.3, 1.0])).astype(np.float32).tolist() for _ in range(600)]
