@@ -55,7 +55,7 @@ def run_sql(spark: SparkSession, sql: str, max_rows: int = 10_000, timeout_s: fl
         schema = df.schema
     except Exception as exc:
         rows, schema = [], "error string"
-        error = str(exc).splitlines()[0][:500] if not cancelled.is_set() else "cancelled: time limit reached"
+        error = str(exc) if not cancelled.is_set() else "cancelled: time limit reached"
     finally:
         timer.cancel()
         sc.setLocalProperty("spark.jobGroup.id", None)

@@ -25,17 +25,17 @@ from stratus.operators import storage as Store
 from stratus.plans import adhoc as Adhoc
 from stratus.plans import build as Build
 from stratus.plans import lifecycle as Life
-from stratus.plans.warehouse import Warehouse
-from stratus.schemas import STREAMED
+from stratus.plans.warehouse import LAYERS, Warehouse
+from stratus.schemas import RAW_SCHEMAS, STREAMED
 from stratus.sources.footers import parquet_footers, table_footers
 from stratus.sources.historical import backfill_historical
 from stratus.sources.stations import load_stations
-from stratus.sources.stored import table_exists, write_partitioned
+from stratus.sources.stored import table_exists, write_partitioned, written_tables
 from stratus.streaming import dedupe as Dedupe
 from stratus.streaming import landing as Landing
 from stratus.streaming import rates as Rates
 from stratus.sources import messages as Msg
-from stratus.sources.historical import date_window, normalize_historical, rejected_historical, scan_years
+from stratus.sources.historical import date_window, dated_in_years, normalize_historical, rejected_historical, scan_years
 from stratus.sources.raw import raw_path, read_raw
 from stratus.sources.stations import station_table
 
@@ -270,11 +270,15 @@ def to_wire_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Msg.validate_records(to_wire_records(spark, source_dir))
+    """Flag every wire record as valid or not; the number of each is stored in ``ops/validation_counts``."""
+    checked = Msg.validate_records(to_wire_records(spark, source_dir))
+    counts = checked.groupBy("valid").agg(F.count(F.lit(1)).alias("records"))
+    counts.write.parquet(Warehouse.fresh(spark, "validate").table("ops", "validation_counts"))
+    return checked
 
 
 def encode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Msg.encode_messages(validate_records(spark, source_dir).where("valid"))
+    return Msg.encode_messages(Msg.validate_records(to_wire_records(spark, source_dir)).where("valid"))
 
 
 def publish_replay_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -555,11 +559,15 @@ def drop_years(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Expire landed rows (90 days) and dead letters (30 days), then compact."""
+    """Expire landed rows (90 days) and dead letters (30 days), then compact.
+
+    The rows, files and bytes left per partition are stored in ``ops/retention_report``.
+    """
     wh = Warehouse.fresh(spark, "retention")
     path = _landed(spark, source_dir, wh)
     dead = _dead_lettered(spark, source_dir, wh)
-    Life.apply_retention(spark, path, dead, as_of(spark))
+    report = Life.apply_retention(spark, path, dead, as_of(spark))
+    report.write.parquet(wh.table("ops", "retention_report"))
     return Life.read_landed(spark, path)
 
 
@@ -568,6 +576,7 @@ def stored_warehouse(spark: SparkSession, source_dir: str, label: str = "warehou
     wh = Warehouse.fresh(spark, label)
     _backfilled(spark, source_dir, wh)
     _landed(spark, source_dir, wh)
+    _dead_lettered(spark, source_dir, wh)
     stations = load_stations(spark, read_raw(spark, source_dir, "stations"), wh.stations, as_of(spark))
     build_models_into(spark, source_dir, wh, stations, run_checks_after=False)
     return wh
@@ -575,15 +584,26 @@ def stored_warehouse(spark: SparkSession, source_dir: str, label: str = "warehou
 
 def stored_tables(spark: SparkSession, wh: Warehouse) -> dict[str, str]:
     """Name -> path of every table stored in ``wh`` (views are not stored)."""
-    names = {
-        "raw.historical": wh.historical,
-        "raw.streamed": wh.streamed,
-        "raw.stations": wh.stations,
+    found = {
+        f"{layer}.{name}": path
+        for layer in LAYERS
+        for name, path in written_tables(spark, f"{wh.root}/{layer}").items()
     }
-    for model, layer, _ in Build.MODEL_ORDER:
-        if layer != "staging":
-            names[f"{layer}.{model}"] = wh.table(layer, model)
-    return {n: p for n, p in names.items() if table_exists(spark, p)}
+    return {name: path for name, path in found.items() if table_exists(spark, path)}
+
+
+def register_layers(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
+    """Make the delivered raw tables and the operational tables of ``wh`` queryable by name.
+
+    The models are registered when they are built.
+    """
+    for name in RAW_SCHEMAS:
+        if table_exists(spark, raw_path(source_dir, name)):
+            read_raw(spark, source_dir, name).createOrReplaceTempView(name)
+    for name, path in stored_tables(spark, wh).items():
+        layer, _, table = name.partition(".")
+        if layer == "ops":
+            spark.read.parquet(path).createOrReplaceTempView(table.replace("/", "_"))
 
 
 def snapshot_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -654,11 +674,25 @@ RUN_SQL_EXAMPLE = (
 
 def run_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, run the example statement and report on it."""
-    build_models_into(spark, source_dir, Warehouse.fresh(spark, "sql"), None)
+    wh = Warehouse.fresh(spark, "sql")
+    build_models_into(spark, source_dir, wh)
+    register_layers(spark, source_dir, wh)
     result = Adhoc.run_sql(spark, RUN_SQL_EXAMPLE)
     return result.report(spark, RUN_SQL_EXAMPLE)
 
 
+def refresh_station_years(spark: SparkSession, source_dir: str, stored_path: str, built_at) -> DataFrame:
+    """Rebuild the years of a stored station-year table that have readings landed after ``built_at``.
+
+    Both inputs are read for those years only; other years' files stay as they are.
+    """
+    stream = streamed_table(spark, source_dir)
+    changed = [r["year"] for r in Life.changed_years_since(stream, built_at).collect()]
+    raw = dated_in_years(read_raw(spark, source_dir, "daily_observations"), changed)
+    rows = S.stg_observations(normalize_historical(raw), dated_in_years(stream, changed), as_of(spark))
+    return Life.refresh_years(spark, stored_path, I.station_yearly(I.observations_enriched(rows)), changed)
+
+
 # ---------------------------------------------------------------------------
 # Streaming jobs.
 

@@ -156,10 +156,9 @@ def compact_table(
 ) -> DataFrame:
     """Merge each partition's files; report files, rows and bytes per partition.
 
-    Only partitions with more than one file are rewritten.  Their rows are
-    range-partitioned on (partition columns, sort keys) so a large
-    partition still spreads over several tasks, and each task writes one
-    sorted file per partition it holds.  No row is dropped or deduplicated.
+    Only partitions with more files than their size calls for are rewritten.
+    A hash of the sort keys deals a large partition's rows over several tasks,
+    and each task writes one sorted file per partition it holds.  No row is dropped or deduplicated.
     """
     stored = read_stored(spark, path)
     if stored is None:
@@ -389,6 +388,7 @@ def changed_years_since(stream: DataFrame, since) -> DataFrame:
     return (
         stream.where(F.col("_ingested_at") > F.lit(as_utc_datetime(since)))
         .select(F.year("date").alias("year"))
+        .where("year is not null")
         .distinct()
     )
 

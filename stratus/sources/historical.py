@@ -9,6 +9,7 @@ min/max statistics let later reads skip row groups.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,6 +39,17 @@ def date_window(df: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
     return df.where(cond)
 
 
+def dated_in_years(df: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Source rows whose date, once defaulted, lies in one of ``years``; the scan gets the date bounds."""
+    years = set(years)
+    cond = F.lit(False)
+    for year in sorted(years):
+        cond = cond | F.col("date").between(F.lit(_dt.date(year, 1, 1)), F.lit(_dt.date(year, 12, 31)))
+    if DEFAULT_DATE.year in years:
+        cond = cond | F.col("date").isNull()
+    return df.where(cond)
+
+
 def scan_years(df: DataFrame, start_year: int, end_year: int) -> DataFrame:
     """Source rows dated within ``[start_year, end_year]``, unchanged.
 

@@ -26,6 +26,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def written_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Relative name -> path of every table stored below ``folder``.
+
+    A table is a folder that holds Parquet files or partition folders itself;
+    neither its partitions nor hidden folders are entered.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, str] = {}
+    todo = [("", root)] if fs.exists(root) else []
+    while todo:
+        name, at = todo.pop()
+        inside = [(e.getPath().getName(), e.getPath(), e.isDirectory()) for e in fs.listStatus(at)]
+        inside = [e for e in inside if e[0][0] not in "_."]
+        if any("=" in child if is_dir else child.endswith(".parquet") for child, _, is_dir in inside):
+            found[name] = at.toString()
+        else:
+            todo += [(f"{name}/{child}".lstrip("/"), path) for child, path, is_dir in inside if is_dir]
+    return dict(sorted(found.items()))
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a stored table, or ``None`` when nothing has been written yet."""
     if not path_exists(spark, path):

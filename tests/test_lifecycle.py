@@ -5,9 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import AS_OF, D, stream_df, stream_row
+from stratus.plans import jobs
 from stratus.plans import lifecycle as L
+from stratus.plans.warehouse import Warehouse
 from stratus.sources.raw import read_raw
-from stratus.sources.historical import backfill_historical
+from stratus.sources.historical import backfill_historical, dated_in_years
 from stratus.sources.stored import files_per_partition, stored_partitions
 
 NOW = AS_OF.replace(tzinfo=None)
@@ -104,3 +106,23 @@ def test_refresh_only_changed_years(spark, scratch):
     got = sorted((r.station_id, r.year, r.v) for r in out.collect())
     assert got == [("A", 2000, 1.0), ("A", 2001, 5.0), ("C", 2001, 6.0)]
     assert files_of_2000() == files_2000
+
+
+def test_stored_tables_are_found_in_every_layer(spark, scratch):
+    wh = Warehouse(scratch)
+    landed(spark, wh.streamed)
+    for path in (wh.dead_letters, wh.table("ops", "check_failures/unique"), wh.table("marts", "station_yearly")):
+        spark.range(3).write.parquet(path)
+    assert set(jobs.stored_tables(spark, wh)) == {
+        "raw.streamed", "raw.dead_letters", "ops.check_failures/unique", "marts.station_yearly",
+    }
+
+
+def test_only_the_chosen_years_are_read(spark, data_root):
+    raw = read_raw(spark, f"{data_root}/sf0.001", "daily_observations")
+    some = dated_in_years(raw, [1970, 2005])
+    expected = raw.where("year(coalesce(date, DATE'1970-01-01')) in (1970, 2005)").count()
+    assert some.count() == expected
+    assert dated_in_years(raw, []).count() == 0
+    plan = dated_in_years(raw, [2005])._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date,2005-01-01)" in plan
