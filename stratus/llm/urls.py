@@ -3,8 +3,9 @@
 The host list is a cascade of Bloom filters.  The first level holds the listed
 hosts; the second the unlisted ones that the first mistakes for listed; the
 third the listed ones that the second mistakes in turn, and so on until nothing
-is mistaken.  As the levels are built over every host that occurs, the answer is
-exact for all of them, and no page is joined with anything.
+is mistaken.  As the levels are built over every host that occurs and all its
+parent domains, the answer is exact for all of them, and no page is joined with
+anything.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,16 @@ from stratus.llm.tables import store
 
 # Host and path prefix of each rule, with its verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Host name parts that mark a server of adverts or trackers.
-ADVERT_PARTS = ["ad", "ads", "adserver", "adservice", "adtrack", "advert", "adverts", "analytics", "banner", "banners", "beacon", "click", "pixel", "telemetry", "track", "tracker", "tracking"]
+# Host name parts that mark a server of a kind that block lists usually hold.
+BLOCKED_PARTS = {
+    "adverts and trackers": "ad ads adserver adservice adtrack advert adverts analytics banner banners beacon click pixel telemetry track tracker tracking",
+    "gambling": "bet bets betting bingo casino casinos gamble gambling jackpot lottery lotto poker roulette slots sportsbook wager",
+    "medicines": "cialis meds pill pills steroids viagra",
+    "adult": "adult adults erotic erotica escort escorts hentai nude nudes porn porno sex sexcam xxx",
+    "spam and fraud": "backlinks botnet keygen linkfarm malware phishing scam scams spam spammer spyware warez",
+}
+# Longest possible host name; longer text has no parent domains.
+LONGEST_NAME = 253
 HASHES = 5
 BITS_PER_KEY = 10
 # Most listed hosts in one cascade; a longer list is dealt over several.
@@ -106,40 +116,65 @@ def in_cascade(levels: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
     return depth % 2 == 1
 
 
-def listed_hosts(hosts: DataFrame) -> DataFrame:
-    """Mark each row of ``hosts`` (``host``) that a name part shows to serve adverts or to track."""
-    return hosts.withColumn("listed", F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, ADVERT_PARTS))))
+def domains_of(host: Column) -> Column:
+    """The name in ``host``, without user and port, and all its parent domains."""
+    name = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
+    labels = F.split(name, r"\.")
+    domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    return F.when(F.length(name) <= LONGEST_NAME, domains).otherwise(F.array(name))
+
+
+def listed_hosts(hosts: DataFrame, block_list: DataFrame | None = None) -> DataFrame:
+    """Mark each row of ``hosts`` (``host``, unique) that ``block_list`` (``host``) holds.
+
+    Without a list, a name part that tells the kind of server decides.
+    """
+    if block_list is None:
+        parts = F.array(*map(F.lit, " ".join(BLOCKED_PARTS.values()).split()))
+        return hosts.withColumn("listed", F.arrays_overlap(F.split("host", "[.-]"), parts))
+    names = block_list.select(F.lower(F.btrim("host", F.lit("*. \t\r\n"))).alias("host")).where("host <> ''").distinct()
+    return hosts.join(names.withColumn("listed", F.lit(True)), "host", "left").fillna(False, ["listed"])
 
 
 def _listed(pages: DataFrame, levels: list[np.ndarray]):
-    """A column function that looks host hashes up in ``levels``."""
+    """A column function that tells whether ``levels`` hold any of a row's hashes."""
     shared = pages.sparkSession.sparkContext.broadcast(levels)
 
-    @F.pandas_udf("boolean")
-    def is_listed(keys: pd.Series) -> pd.Series:
-        return pd.Series(in_cascade(shared.value, keys.to_numpy(np.int64).view(np.uint64)))
+    @F.arrow_udf("boolean")
+    def any_listed(keys: pa.Array) -> pa.Array:
+        lengths = keys.value_lengths().to_numpy(zero_copy_only=False)
+        found = in_cascade(shared.value, keys.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+        return pa.array(np.logical_or.reduceat(found, np.cumsum(lengths) - lengths) if len(keys) else found)
 
-    return is_listed
+    return any_listed
 
 
-def judge_urls(pages: DataFrame, url_col: str = "url", rules: dict[str, str] | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, url_col: str = "url", rules: dict[str, str] | None = None, block_list: DataFrame | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
-    The longest fitting rule decides; without one, a listed host is blocked and
-    any other allowed.  A null URL or one without ``://`` has an empty host and
-    path and is allowed.  Columns of these four names are replaced; repeated rows
-    stay.  Two hosts are confused only if their 64-bit hashes agree.
+    The longest fitting rule decides; without one, a host is blocked if it or a
+    parent domain is in ``block_list`` (``host``, of any length), and any other
+    allowed.  Without a list, hosts named after adverts, tracking, gambling,
+    medicines, adult content, spam or fraud are blocked.  A null URL or one
+    without ``://`` has an empty host and path and is allowed.  Columns of these
+    four names are replaced; repeated rows stay.  Two hosts are confused only if
+    their 64-bit hashes agree.
     """
     rules = RULES if rules is None else rules
     url = F.col(url_col)
     pages = pages.withColumns({"host": host_of(url), "path": path_of(url)}).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    hosts = listed_hosts(pages.select("host").distinct()).select(F.xxhash64("host").alias("key"), "listed")
+    hosts = pages.select("host").distinct().select(F.explode(domains_of(F.col("host"))).alias("host")).distinct()
+    # A name and its parents share the last two labels, so they go to one cascade; a single label goes to all.
+    zone = lambda name: F.shiftright(F.xxhash64(F.substring_index(name, ".", -2)), 20)
+    hosts = listed_hosts(hosts, block_list).select(F.xxhash64("host").alias("key"), F.when(F.contains("host", F.lit(".")), zone(F.col("host"))).alias("zone"), "listed")
     hosts = store(hosts, "hosts")
     parts = hosts.where("listed").count() // KEYS_PER_CASCADE + 1
-    part = F.pmod(F.shiftright(F.xxhash64("host"), 20), F.lit(parts))
+    domains = domains_of(F.col("host"))
+    part = F.pmod(zone(F.get(domains, F.lit(0))), F.lit(parts))
     judged = []
     for i in range(parts):
-        own = hosts.where(F.pmod(F.shiftright("key", 20), F.lit(parts)) == i)
-        judged.append(pages.where(part == i).withColumn("verdict", _listed(pages, build_cascade(own))(F.xxhash64("host"))))
+        own = hosts.where(F.col("zone").isNull() | (F.pmod("zone", F.lit(parts)) == i))
+        listed = _listed(pages, build_cascade(own))(F.transform(domains, lambda x: F.xxhash64(x)))
+        judged.append((pages.where(part == i) if parts > 1 else pages).withColumn("verdict", listed))
     by_rule = reduce(lambda other, r: F.when(F.col("rule") == r, F.lit(rules[r])).otherwise(other), rules, F.when(F.col("verdict"), "block").otherwise("allow"))
     return reduce(DataFrame.unionByName, judged).withColumn("verdict", by_rule)
