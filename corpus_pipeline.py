@@ -20,19 +20,16 @@ from stratus.llm.toxicity import score_toxicity
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject, and boilerplate lines from the others.
 
-    Null ids are kept if their text is good by itself.
+    Every row is judged by its own text, whatever its id.
     """
-    verdicts = quality_verdicts(docs).groupBy("id").agg(F.max("kept").alias("kept"), F.first("removed_lines").alias("removed_lines"))
-    verdicts = verdicts.where("kept").select(F.col("id").alias("_id"), "removed_lines")
-    left = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_id")))
+    left = quality_verdicts(docs, with_row=True).where("kept").select("row.*", "removed_lines")
     left = left.withColumn("text", without_lines(F.col("text"), F.col("removed_lines")))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents predicted to be toxic."""
-    toxic = score_toxicity(docs, read_table(spark, folder, "labels")).where("predicted = 1").select(F.col("id").alias("_id")).distinct()
-    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """Drop documents predicted to be toxic, each row by its own text."""
+    return score_toxicity(docs, read_table(spark, folder, "labels"), with_row=True).where("predicted = 0").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

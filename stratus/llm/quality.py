@@ -67,16 +67,14 @@ def text_figures(docs: DataFrame) -> DataFrame:
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
-    """A row per non-empty normalised line of ``docs`` (``id``, ``text``, ``host``).
+    """A row per non-empty normalised line of ``docs`` (``id``, ``host``, ``copy``, ``text``).
 
-    ``line`` is the line's hash, ``line_words`` its words and ``copy`` the hash of
-    the whole text; null hosts form one host.
+    ``at`` is the line's place in its text, ``line`` its hash and ``line_words`` its words.
     """
-    host = F.coalesce(F.col("host").cast("string"), F.lit("")).alias("host")
-    texts = docs.select("id", host, F.xxhash64("text").alias("copy"), F.transform(F.split("text", "\n", -1), normalised_line).alias("lines"))
-    lines = texts.select("id", "host", "copy", F.explode("lines").alias("bare")).where("bare <> ''")
+    texts = docs.select("id", "host", "copy", F.transform(F.split("text", "\n", -1), normalised_line).alias("lines"))
+    lines = texts.select("id", "host", "copy", F.posexplode("lines").alias("at", "bare")).where("bare <> ''")
     words = F.length("bare") - F.length(F.replace("bare", F.lit(" "), F.lit(""))) + 1
-    return lines.select("id", "host", "copy", F.xxhash64("bare").alias("line"), words.alias("line_words"))
+    return lines.select("id", "host", "copy", "at", F.xxhash64("bare").alias("line"), words.alias("line_words"))
 
 
 def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
@@ -96,6 +94,7 @@ def quality_verdicts(
     host_col: str = "source",
     most_documents: int = 100,
     least_left_percent: int = 20,
+    with_row: bool = False,
 ) -> DataFrame:
     """Figures and verdict for every row of ``docs``.
 
@@ -105,20 +104,25 @@ def quality_verdicts(
     left with under ``least_left_percent`` of its words is rejected as depleted.
 
     Returns ``id``, the figures of :func:`text_figures`, ``removed_words``,
-    ``removed_lines`` (their hashes), ``base_failed`` and ``kept``.  Null and
-    empty texts fail; null hosts form one host; a repeated id shares the removed
-    lines of all its rows; a null id keeps its figures with nothing removed;
-    other columns are ignored.
+    ``removed_lines`` (their hashes), ``base_failed`` and ``kept``, and the whole
+    input row as ``row`` if ``with_row``.  Null and empty texts fail; null hosts
+    form one host; rows with a null or repeated id are each judged by their own
+    text; other columns are ignored.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(host_col).alias("host"))
-    figures = text_figures(docs).drop("text", "host")
+    text = F.col(text_col).cast("string")
+    host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+    row = [F.struct("*").alias("row")] if with_row else []
+    docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), host.alias("host"), F.xxhash64(text).alias("copy"), *row)
+    figures = text_figures(docs).drop("text")
     lines = store(line_hashes(docs), "lines")
     removed = (
         lines.join(frequent_lines(lines, most_documents), ["host", "line"])
-        .groupBy("id")
+        .distinct()
+        .groupBy(F.col("id").alias("_id"), F.col("host").alias("_host"), F.col("copy").alias("_copy"))
         .agg(F.sum("line_words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
     )
-    out = figures.join(removed, "id", "left").fillna(0, ["removed_words"])
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("host") == F.col("_host")) & (F.col("copy") == F.col("_copy"))
+    out = figures.join(removed, same, "left").drop("host", "copy", "_id", "_host", "_copy").fillna(0, ["removed_words"])
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     left = (F.col("n_words") - F.col("removed_words")) * 100 >= F.col("n_words") * least_left_percent
     return out.withColumn("base_failed", failed).withColumn("kept", ~failed & left)

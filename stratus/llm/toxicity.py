@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratus.llm.samples import chunks, held_out, sample_per_class
 from stratus.llm.shingles import shingle_sets
@@ -205,6 +206,7 @@ def score_toxicity(
     text_col: str = "text",
     per_class: int = 2000,
     longest: int = 60_000,
+    with_row: bool = False,
 ) -> DataFrame:
     """Toxicity of every whole text, learnt from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -212,12 +214,14 @@ def score_toxicity(
     the held-out fold, none over ``longest`` characters, so that it fits the
     driver; scoring takes every text whole.  Returns ``id``, ``held_out``,
     ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``spans``, the offsets
-    (start, end) of words more likely toxic than not.  Null and empty texts are
+    (start, end) of words more likely toxic than not, and the whole input row as
+    ``row`` if ``with_row``.  Null and empty texts are
     scored as texts without toxic words.  Without labels of both classes every
     score is 0.  Repeated rows and null ids are kept; contradictory labels of an
     id both count; other columns are ignored.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    row = [F.struct("*").alias("row")] if with_row else []
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *row)
     usable = labels.select(F.col("doc_id").alias("id"), "toxic").where(~held_out("id") & F.col("toxic").isin(0, 1)).distinct()
     chosen = sample_per_class(usable, "id", "toxic", per_class)
     # At most about two classes of per_class rows, hence safe to broadcast.
@@ -237,8 +241,10 @@ def score_toxicity(
                     found = enumerate(_TOKENS.finditer(text)) if hits else ()
                     spans.append([{"start": m.start(), "end": m.end()} for i, m in found if i in hits])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(spans, kind)], names=["id", "score", "spans"])
+            found = [batch.column(0), pa.array(scores, pa.float64()), pa.array(spans, kind), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(found, names=["id", "score", "spans", *batch.schema.names[2:]])
 
-    schema = f"id {source.schema['id'].dataType.simpleString()}, score double, spans array<struct<start:int,end:int>>"
+    figures = StructType.fromDDL("score double, spans array<struct<start:int,end:int>>")
+    schema = StructType([source.schema["id"], *figures, *source.schema.fields[2:]])
     scored = source.mapInArrow(tag, schema)
-    return scored.select("id", held_out("id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+    return scored.select("id", held_out("id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans", *source.columns[2:])

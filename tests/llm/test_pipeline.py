@@ -1,5 +1,7 @@
 """The whole pipeline on a small table and on odd rows."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from stratus.llm.tables import read_table, store
 
@@ -18,6 +20,21 @@ def test_each_stage_narrows_the_documents(spark, data_root):
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
 
 
+def test_rows_that_share_an_id_follow_their_own_text(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    good = [" ".join(f"{w}{i}" for i in range(80)) for w in "ab"]
+    rows = [(None, good[0]), (None, "too short"), (7, good[1]), (7, "short as well")]
+    docs = spark.createDataFrame([(*r, "en", "a", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.text for r in corpus_pipeline.good_documents(spark, docs, folder).collect()) == good
+
+    docs = read_table(spark, folder, "documents")
+    both = docs.union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    left = corpus_pipeline.civil_documents(spark, both, folder).collect()
+    unnamed = sorted(r.text or "" for r in left if r.doc_id is None)
+    assert unnamed == sorted(r.text or "" for r in left if r.doc_id is not None)
+    assert 0 < len(unnamed) < docs.count()
+
+
 def test_odd_documents(spark, data_root):
     text = " ".join(f"word{i}" for i in range(80))
     rows = [(1, text, "en", "a", 1), (1, text, "en", "a", 1), (None, text + " x y", None, None, None), (3, None, "en", "a", 0), (4, "", "en", "a", 0)]
