@@ -6,6 +6,9 @@ punctuation, white space, copyright lines or equivalent spellings.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,32 @@ _ISC_DISCLAIMER = (
     "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
     "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
 )
+# Headings that short licences are often given.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License"],
+}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_licences() -> list[tuple[str, str]]:
+    """Licence and wording of each file in ``wordings``, in the forms in which it is handed on.
+
+    These are the whole file, the file without list numbers, with its blank
+    copyright line filled in, and without what follows the terms.
+    """
+    out = []
+    for file in sorted(files("stratus.llm").joinpath("wordings").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        forms = [text, re.sub(r"(?m)^\s*\d\. ", "", text), re.sub(r"(?m)^\s*Copyright \[yyyy\].*$", "", text), terms, terms + end]
+        out += [(file.name.removesuffix(".txt"), form) for form in dict.fromkeys(forms)]
+    return out
+
+
 # Licence and one wording each: whole licences, then the notices that refer to one.
 KNOWN = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
@@ -50,6 +79,8 @@ SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
     *((f"CC-{kind.replace(' ', '-')}-4.0".replace("CC-CC", "CC"), f"Licensed under CC {kind} 4.0.") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
     *((name, f"SPDX-License-Identifier: {name}") for name in ("MIT", "ISC", "0BSD", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0-only", "GPL-3.0-only")),
 ]
+KNOWN += long_licences()
+KNOWN += [(name, f"{title}\n{text}") for name, text in KNOWN if len(text) > 500 for title in TITLES.get(name, [])]
 
 
 def canonical(line: Column) -> Column:
@@ -61,9 +92,18 @@ def canonical(line: Column) -> Column:
     return F.when(words.rlike(r"^(©|copyright (c |©|\d|by )|c \d{4} |all rights reserved$)"), "").otherwise(F.trim(out))
 
 
+def joined(lines: Column) -> Column:
+    """Canonical lines as one text; spellings of two words may span a line's end."""
+    out = F.array_join(F.filter(lines, lambda x: x != ""), " ")
+    for spelling, same in EQUIVALENT.items():
+        if " " in spelling:
+            out = F.replace(out, F.lit(f" {spelling} "), F.lit(f" {same} "))
+    return out
+
+
 def known_digests(licences: DataFrame) -> DataFrame:
     """``licence``, ``digest`` and canonical length of each wording in ``licences`` (``licence``, ``text``)."""
-    whole = F.array_join(F.filter(F.transform(F.split("text", "\n"), canonical), lambda x: x != ""), " ")
+    whole = joined(F.transform(F.split("text", "\n"), canonical))
     return licences.withColumn("whole", whole).where("whole <> ''").groupBy(F.sha2("whole", 256).alias("digest"), F.length("whole").alias("size")).agg(F.min("licence").alias("licence"))
 
 
@@ -88,7 +128,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines = F.filter(F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), canonical), lambda x: x != "")
     out = docs.select(F.col(id_col).alias("id"), lines.alias("lines"))
     found = F.filter(F.transform("lines", licence_of), lambda x: x.isNotNull())
-    out = out.select("id", F.array_join("lines", " ").alias("whole"), found.alias("found"))
+    out = out.select("id", joined(F.col("lines")).alias("whole"), found.alias("found"))
     out = out.select("id", "found", F.when(F.length("whole").isin(sizes), F.sha2("whole", 256)).alias("digest"))
-    whole = wordings.select("digest", F.col("licence").alias("whole_text"))
+    whole = docs.sparkSession.createDataFrame([(digest, licence) for (_, digest), licence in names.items()], "digest string, whole_text string")
     return out.join(F.broadcast(whole), "digest", "left").select("id", "whole_text", F.array_sort(F.array_distinct("found")).alias("notices"), F.size("found").alias("n_notices"))
