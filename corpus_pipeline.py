@@ -33,10 +33,15 @@ def civil_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near copies."""
-    groups = similar_text_groups(docs, "doc_id", "text", 5, 80)
-    firsts = groups.where("id = component or id is null").select(F.col("id").alias("_id")).distinct()
-    return docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """Keep one row, that of the smallest id, of each group of near copies.
+
+    Rows are told apart by a key of their own, as ids may be null or repeated.
+    """
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = similar_text_groups(rows, "_row", "text", 5, 80).join(rows.select(F.col("_row").alias("id"), "doc_id"), "id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")).alias("first")
+    firsts = store(groups.groupBy("component").agg(first).select(F.col("first.id").alias("_row")), "first-rows")
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

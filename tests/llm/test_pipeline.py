@@ -38,7 +38,9 @@ def test_rows_that_share_an_id_follow_their_own_text(spark, data_root):
 def test_odd_documents(spark, data_root):
     text = " ".join(f"word{i}" for i in range(80))
     rows = [(1, text, "en", "a", 1), (1, text, "en", "a", 1), (None, text + " x y", None, None, None), (3, None, "en", "a", 0), (4, "", "en", "a", 0)]
+    other = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    rows += [(None, other("p"), "en", "a", 1)] * 3 + [(7, other("q"), "en", "a", 1), (7, other("r"), "en", "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, f"{data_root}/sf0.001")
-    assert sorted((r.doc_id or 0) for r in docs.collect()) == [0, 1, 1]
+    assert sorted((r.doc_id or 0) for r in docs.collect()) == [0, 1, 7, 7]
