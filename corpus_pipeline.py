@@ -22,7 +22,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Every row is judged by its own text, whatever its id.
     """
-    left = quality_verdicts(docs, with_row=True).where("kept").select("row.*", "removed_lines")
+    # Written first: a filter pushed down into the figures would repeat their expressions many times over.
+    judged = store(quality_verdicts(docs, with_row=True).select("row", "kept", "removed_lines"), "judged")
+    left = judged.where("kept").select("row.*", "removed_lines")
     left = left.withColumn("text", without_lines(F.col("text"), F.col("removed_lines")))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
