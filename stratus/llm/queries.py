@@ -11,6 +11,7 @@ from stratus.llm.packing import pack_documents
 from stratus.llm.pages import extract_main_text
 from stratus.llm.pieces import encode_and_decode
 from stratus.llm.quality import quality_verdicts
+from stratus.llm.search import rank_documents
 from stratus.llm.set_join import similar_text_groups
 from stratus.llm.tables import read_table
 from stratus.llm.toxicity import score_toxicity
@@ -81,3 +82,9 @@ def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors linked by a cosine of at least 0.95, with their group's smallest id."""
     found = similar_vectors(read_table(spark, folder, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark text."""
+    found = rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

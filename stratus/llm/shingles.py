@@ -18,6 +18,8 @@ _rng = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 _BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
+# For terms instead of words: every ASCII character but letters and digits separates.
+TERM_CODES = np.where([b > 127 or chr(b).isalnum() for b in range(256)], _BYTE_CODES, np.uint64(0))
 _PLACE_CODES = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -43,10 +45,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _POWERS = _powers(CHUNK_BYTES)
 
 
-def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(data: np.ndarray, ends: np.ndarray, byte_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word in ``data`` and the number of words of each text; ``ends`` are the texts' end offsets."""
     up, down = _POWERS if len(data) <= CHUNK_BYTES else _powers(len(data))
-    codes = _BYTE_CODES[data]
+    codes = byte_codes[data]
     inside = codes != 0
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -60,25 +62,31 @@ def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return mix(np.add.reduceat(codes, at) * down[at]), counts
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """For each text, its distinct shingles of ``size`` words as sorted hashes.
-
-    A text of fewer words gives its whole word sequence as the one shingle; a
-    null text or one without words gives an empty set.
-    """
+def word_hashes(texts: pa.Array, byte_codes: np.ndarray = _BYTE_CODES) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """The hashed words of all texts in order, some texts at a time, with the number of words of each."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
-        part = data[offsets[at] : offsets[to]]
-        words, counts = _word_hashes(part, offsets[at + 1 : to + 1] - offsets[at])
+        words, counts = _word_hashes(data[offsets[at] : offsets[to]], offsets[at + 1 : to + 1] - offsets[at], byte_codes)
+        yield words, counts.tolist()
+        at = to
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """For each text, its distinct shingles of ``size`` words as sorted hashes.
+
+    A text of fewer words gives its whole word sequence as the one shingle; a
+    null text or one without words gives an empty set.
+    """
+    for words, counts in word_hashes(texts):
         windows = np.zeros(max(0, len(words) - size + 1), np.uint64)
         for j in range(size):
             windows += words[j : j + len(windows)] * _PLACE_CODES[j]
         first = 0
-        for n in counts.tolist():
+        for n in counts:
             if n >= size:
                 yield np.unique(windows[first : first + n - size + 1])
             elif n:
@@ -87,4 +95,3 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             else:
                 yield np.empty(0, np.uint64)
             first += n
-        at = to
