@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import round_half_even, weather_label
+from stratus.functions.columns import round_half_even, tenths, weather_label
 from stratus.functions.constants import (
     EUROPEAN_FIPS_CODES,
     EUROPEAN_SERIES_COUNTRIES,
@@ -48,16 +48,16 @@ def warmest_years(yearly_global: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def decade_comparison(yearly: DataFrame, a: int = 1950, b: int = 2000, k: int = 30) -> DataFrame:
+def decade_comparison(yearly: DataFrame, a: int = 1950, b: int = 2000, k: int | None = 30) -> DataFrame:
     """Per country, mean station-year temperature in decades ``a`` and ``b``.
 
     Only countries with rows in both decades are kept; the ``k`` with the
-    largest warming come first.  Output names stay ``avg_temp_1950s`` and
+    largest warming come first (``k=None`` keeps all).  Output names stay ``avg_temp_1950s`` and
     ``avg_temp_2000s`` whatever the decades.
     """
     in_a = F.col("year").between(a, a + 9)
     in_b = F.col("year").between(b, b + 9)
-    return (
+    compared = (
         yearly.where((F.col("country_code") != "") & (in_a | in_b))
         .groupBy("country_code")
         .agg(
@@ -69,9 +69,8 @@ def decade_comparison(yearly: DataFrame, a: int = 1950, b: int = 2000, k: int =
             "warming_delta_c",
             round_half_even(F.col("avg_temp_2000s") - F.col("avg_temp_1950s"), 2),
         )
-        .orderBy(F.desc("warming_delta_c"), F.asc("country_code"))
-        .limit(k)
     )
+    return compared if k is None else compared.orderBy(F.desc("warming_delta_c"), F.asc("country_code")).limit(k)
 
 
 def hottest_stations(hottest: DataFrame, k: int = 20) -> DataFrame:
@@ -272,18 +271,19 @@ def precipitation_by_country_name(
     """Mean daily rain per year and country name after 1970-01-01.
 
     ``names`` maps ``code`` to ``country``; codes missing from it report
-    under '' and codes sharing a name merge.  The lookup is joined after a
-    size check, as a broadcast when small.
+    under '' and codes sharing a name merge.  Rain is summed per year and code
+    first, so only those few rows meet the names.
     """
     lookup = names.select(F.col("code").alias("country_code"), "country")
     rows = enriched.where(
         (F.col("date") > F.lit("1970-01-01").cast("date"))
         & F.col("country_code").isin(list(codes))
-    ).select("year", "country_code", "precipitation_mm")
+    )
+    sums = rows.groupBy("year", "country_code").agg(F.sum(tenths("precipitation_mm")).alias("rain"), F.count(F.lit(1)).alias("days"))
     return (
-        rows.join(lookup, "country_code", "left")
+        sums.join(lookup, "country_code", "left")
         .groupBy("year", F.coalesce(F.col("country"), F.lit("")).alias("country"))
-        .agg(F.avg("precipitation_mm").alias("avg_precipitation"))
+        .agg((F.sum("rain") / (F.sum("days") * 10)).alias("avg_precipitation"))
     )
 
 

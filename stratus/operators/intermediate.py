@@ -72,8 +72,7 @@ def enrich_with_stations(enriched: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the station list's country and state (as ``region``).
 
     A left join on ``station_id``: an unlisted station keeps its rows with
-    nulls, a station listed twice doubles its rows.  The station list is
-    broadcast only after its size is checked.
+    nulls, a station listed twice doubles its rows.
     """
     dim = stations.select(
         "station_id",

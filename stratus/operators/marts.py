@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import as_utc_datetime, round_half_even, tenths
@@ -124,22 +124,21 @@ def ingestion_metrics(hist: DataFrame, stream: DataFrame, as_of) -> DataFrame:
     ``updated_at`` is ``as_of`` for the historical table and the latest
     ingest time for the stream; an empty source gives nulls.
     """
-    ts = F.lit(as_utc_datetime(as_of))
-
-    def summary(df: DataFrame, source: str, updated) -> DataFrame:
-        rows = F.count(F.lit(1))
-        return df.agg(
-            ts.alias("metric_time"),
-            F.lit(source).alias("source_type"),
-            rows.alias("total_rows"),
-            F.min("date").alias("earliest_date"),
-            F.max("date").alias("latest_date"),
-            F.countDistinct(F.year("date")).alias("year_count"),
-            F.when(rows > 0, updated).alias("updated_at"),
-        )
-
-    return summary(hist, "historical", ts).unionByName(
-        summary(stream, "streaming", F.max("_ingested_at"))
+    historical = source_metrics(hist, "historical", F.lit(as_utc_datetime(as_of)), as_of)
+    return historical.unionByName(source_metrics(stream, "streaming", F.max("_ingested_at"), as_of))
+
+
+def source_metrics(df: DataFrame, source: str, updated: Column, as_of) -> DataFrame:
+    """The metrics row of one raw source, last updated at ``updated``."""
+    rows = F.count(F.lit(1))
+    return df.agg(
+        F.lit(as_utc_datetime(as_of)).alias("metric_time"),
+        F.lit(source).alias("source_type"),
+        rows.alias("total_rows"),
+        F.min("date").alias("earliest_date"),
+        F.max("date").alias("latest_date"),
+        F.countDistinct(F.year("date")).alias("year_count"),
+        F.when(rows > 0, updated).alias("updated_at"),
     )
 
 

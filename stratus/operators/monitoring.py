@@ -8,6 +8,7 @@ the window reaches the Parquet scan as a pushed filter.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -239,6 +240,40 @@ def run_success_rate(runs: DataFrame, as_of, days: int = 7, target: float = 0.99
     ).withColumn("meets_target", F.coalesce(F.col("success_rate") >= target, F.lit(False)))
 
 
+# What the services promise: seconds of staleness, share of successful runs, share of
+# messages landed in time, seconds of 95th-percentile latency.
+SLO_TARGETS = {"freshness": 3600.0, "availability": 0.99, "completeness": 0.99, "query_latency": 5.0}
+
+
+def slo_report(
+    freshness: DataFrame, runs: DataFrame, completeness: DataFrame, latency: DataFrame, lag: DataFrame, stream: DataFrame, as_of
+) -> DataFrame:
+    """The service objectives: what was measured, its target, whether it is met and whether to raise an alert.
+
+    Takes the one-row reports on freshness, runs, completeness, latency and lag, and
+    the landed table, whose last five minutes show whether anything still arrives.
+    What could not be measured is not met; latency raises no alert.
+    """
+
+    def part(objective: str, rows: DataFrame, measured: str = "null", met: str = "null", alert: str = "null") -> DataFrame:
+        return rows.selectExpr(
+            f"'{objective}' as objective", f"double({measured}) as measured", f"boolean({met}) as met", f"boolean({alert}) as alert"
+        )
+
+    parts = [
+        part("freshness", freshness, "min_staleness_sec", "not slo_breached", "alert"),
+        part("availability", runs, "success_rate", f"success_rate >= {SLO_TARGETS['availability']}"),
+        part("availability", landing_stalled(stream, as_of, 300), alert="stalled"),
+        part("completeness", completeness, "share", f"share >= {SLO_TARGETS['completeness']}"),
+        part("completeness", lag, alert="alert"),
+        part("query_latency", latency, "p95_sec", f"p95_sec <= {SLO_TARGETS['query_latency']}"),
+    ]
+    report = reduce(DataFrame.unionByName, parts).groupBy("objective").agg(*[F.max(c).alias(c) for c in ("measured", "met", "alert")])
+    targets = F.create_map(*[F.lit(x) for target in SLO_TARGETS.items() for x in target])
+    met = F.col("measured").isNotNull() & F.coalesce("met", F.lit(False))
+    return report.select("objective", "measured", targets[F.col("objective")].alias("target"), met.alias("met"), "alert")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB check SQL templates; ``{as_of}`` is the reporting instant in UTC.
 

@@ -9,7 +9,9 @@ compact station-year table instead of recomputing it from raw rows.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +21,44 @@ from stratus.operators import marts as M
 from stratus.operators import staging as S
 from stratus.operators.quality import Check, declared_checks
 from stratus.plans.warehouse import Warehouse
-from stratus.sources.historical import sorted_for_storage
+from stratus.schemas import RAW_SCHEMAS
+from stratus.sources.historical import normalize_historical, sorted_for_storage
+from stratus.sources.stations import station_table
 from stratus.sources.stored import PARQUET_OPTIONS, write_partitioned
 
-# Models in dependency order, with their layer and partitioning.
-MODEL_ORDER = [
-    ("stg_observations", "staging", None),
-    ("stg_stations", "staging", None),
-    ("observations_enriched", "marts", "year"),
-    ("station_yearly", "marts", "year"),
-    ("global_temperature_yearly", "marts", None),
-    ("extreme_weather_events", "marts", "year"),
-    ("top_hottest_stations", "marts", None),
-    ("precipitation_by_country", "marts", None),
-    ("ingestion_metrics", "marts", None),
+
+@dataclass(frozen=True)
+class Model:
+    """Where a model is published: a view, or a table that may be partitioned."""
+
+    name: str
+    layer: str
+    partition_by: str | None = None
+    view: bool = False
+
+
+# In dependency order.
+MODELS = [
+    Model("stg_observations", "staging", view=True),
+    Model("stg_stations", "staging", view=True),
+    Model("observations_enriched", "staging", "year"),
+    Model("station_yearly", "staging", "year"),
+    Model("global_temperature_yearly", "marts"),
+    Model("extreme_weather_events", "marts", "year"),
+    Model("top_hottest_stations", "marts"),
+    Model("precipitation_by_country", "marts"),
+    Model("ingestion_metrics", "marts"),
 ]
 
 
+# Small marts that are made anew from the station-year table.
+SUMMARIES = {
+    "global_temperature_yearly": lambda built, as_of: M.global_temperature_yearly(built["station_yearly"], as_of),
+    "top_hottest_stations": lambda built, as_of: M.top_hottest_stations(built["station_yearly"]),
+    "precipitation_by_country": lambda built, as_of: M.precipitation_by_country(built["station_yearly"]),
+}
+
+
 @dataclass
 class BuildResult:
     models: DataFrame
@@ -43,27 +66,58 @@ class BuildResult:
     failed: bool
 
 
-def materialize(
-    spark: SparkSession, wh: Warehouse, name: str, layer: str, df: DataFrame, partition_by: str | None
-) -> tuple[DataFrame, int]:
-    """Publish a model: a temporary view in the staging layer, otherwise a
-    fully replaced Parquet table in its layer's folder, registered as a
-    view over the stored files.  Returns the published frame and its rows.
+def model_path(wh: Warehouse, name: str) -> str:
+    """Where the model ``name`` is stored in a built warehouse."""
+    return next(wh.table(m.layer, name) for m in MODELS if m.name == name and not m.view)
+
+
+def read_model(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """A stored model, which may be empty; no other table is read."""
+    empty = {table: spark.createDataFrame([], RAW_SCHEMAS[table]) for table in ("daily_observations", "streamed_observations", "stations")}
+    models: dict[str, DataFrame] = {}
+    as_of = _dt.datetime(2000, 1, 1)
+    hist, stations = normalize_historical(empty["daily_observations"]), station_table(empty["stations"], as_of)
+    for model, make in definitions(models, hist, empty["streamed_observations"], stations, as_of).items():
+        models[model] = make()
+    return spark.read.schema(models[name].schema).parquet(model_path(wh, name)).select(*models[name].columns)
+
+
+def definitions(
+    built: dict[str, DataFrame], hist: DataFrame, stream: DataFrame, stations: DataFrame, as_of
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to make each model, in dependency order, from the raw tables and the models ``built`` before it."""
+    make = {
+        "stg_observations": lambda: S.stg_observations(hist, stream, as_of),
+        "stg_stations": lambda: S.stg_stations(stations),
+        "observations_enriched": lambda: I.observations_enriched(built["stg_observations"]),
+        "station_yearly": lambda: I.station_yearly(built["observations_enriched"]),
+        "extreme_weather_events": lambda: M.extreme_weather_events(built["observations_enriched"]),
+        "ingestion_metrics": lambda: M.ingestion_metrics(hist, stream, as_of),
+    } | {name: partial(summary, built, as_of) for name, summary in SUMMARIES.items()}
+    return {m.name: make[m.name] for m in MODELS}
+
+
+def materialize(spark: SparkSession, wh: Warehouse, model: Model, df: DataFrame) -> tuple[DataFrame, int]:
+    """Publish a model: as a temporary view, or as a fully replaced Parquet
+    table in its layer's folder, registered as a view over the stored files.
+    Returns the published frame and its rows.
     """
-    if layer == "staging":
+    name, partition_by = model.name, model.partition_by
+    if model.view:
         df.createOrReplaceTempView(name)
         return spark.table(name), spark.table(name).count()
-    path = wh.table(layer, name)
+    path = model_path(wh, name)
     obs = Observation(f"build-{name}")
     # Rows are counted above any exchange so only the write job feeds the count.
     if partition_by == "year" and "station_id" in df.columns and "date" in df.columns:
         counted = sorted_for_storage(df).observe(obs, F.count(F.lit(1)).alias("rows"))
         write_partitioned(counted, path, ["year"], mode="overwrite", dynamic=False)
     elif partition_by:
-        counted = df.repartition(partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
+        # Large years are spread over several tasks, small ones share one.
+        counted = df.hint("rebalance", partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
         write_partitioned(counted, path, [partition_by], mode="overwrite", dynamic=False)
     else:
-        counted = df.coalesce(1).observe(obs, F.count(F.lit(1)).alias("rows"))
+        counted = df.hint("rebalance").observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
     # Read back with the written schema: an empty partitioned table has no
     # data files to infer it from.
@@ -91,32 +145,10 @@ def build_models(
     started = _dt.datetime.now(_dt.timezone.utc)
     built: dict[str, DataFrame] = {}
     counts: list[tuple[str, int]] = []
-
-    def make(name: str) -> DataFrame:
-        if name == "stg_observations":
-            return S.stg_observations(hist, stream, as_of)
-        if name == "stg_stations":
-            return S.stg_stations(stations)
-        if name == "observations_enriched":
-            return I.observations_enriched(built["stg_observations"])
-        if name == "station_yearly":
-            return I.station_yearly(built["observations_enriched"])
-        if name == "global_temperature_yearly":
-            return M.global_temperature_yearly(built["station_yearly"], as_of)
-        if name == "extreme_weather_events":
-            return M.extreme_weather_events(built["observations_enriched"])
-        if name == "top_hottest_stations":
-            return M.top_hottest_stations(built["station_yearly"])
-        if name == "precipitation_by_country":
-            return M.precipitation_by_country(built["station_yearly"])
-        if name == "ingestion_metrics":
-            return M.ingestion_metrics(hist, stream, as_of)
-        raise KeyError(name)
-
-    for name, layer, partition_by in MODEL_ORDER:
-        df, n = materialize(spark, wh, name, layer, make(name), partition_by)
-        built[name] = df
-        counts.append((name, n))
+    make = definitions(built, hist, stream, stations, as_of)
+    for model in MODELS:
+        built[model.name], n = materialize(spark, wh, model, make[model.name]())
+        counts.append((model.name, n))
     models = spark.createDataFrame(counts, "model string, rows bigint")
     checks = spark.createDataFrame([], "check_name string, failures bigint, passed boolean")
     failed = False
@@ -137,9 +169,11 @@ def run_checks(
     as_of,
     tolerance: int = 1_000_000,
     checks: list[Check] | None = None,
+    prefix: str = "",
 ) -> DataFrame:
     """Run the checks, store each check's failing rows under ``ops``, and
-    return one row per check with its failure count and verdict.
+    return one row per check with its failure count and verdict.  Another
+    ``prefix`` of the stored tables' names leaves the failures of earlier runs as they are.
 
     Not-null checks of one model share a pass: the rows with any checked
     column null are stored once, and each column's count is gathered while
@@ -160,7 +194,7 @@ def run_checks(
         failing = df.where(any_null).observe(
             obs, *[F.count_if(F.col(c.column).isNull()).alias(c.column) for c in group]
         )
-        failing.write.mode("overwrite").parquet(wh.table("ops", f"check_failures/not_null_{model}"))
+        failing.write.mode("overwrite").parquet(wh.table("ops", f"{prefix}check_failures/not_null_{model}"))
         got = obs.get
         results.extend((c.name, int(got.get(c.column, 0) or 0)) for c in group)
     for c in checks:
@@ -169,19 +203,19 @@ def run_checks(
         obs = Observation(f"check-{c.name}")
         failing = c.failures(models, as_of, tolerance)
         failing = failing.observe(obs, c.failure_metric())
-        path = wh.table("ops", "check_failures/" + c.name.replace(":", "_").replace(".", "_"))
+        path = wh.table("ops", f"{prefix}check_failures/" + c.name.replace(":", "_").replace(".", "_"))
         failing.write.mode("overwrite").parquet(path)
         results.append((c.name, int(obs.get.get("failures") or 0)))
     out = spark.createDataFrame(results, "check_name string, failures bigint").withColumn(
         "passed", F.col("failures") == 0
     )
-    out.coalesce(1).write.mode("overwrite").parquet(wh.table("ops", "check_results"))
-    return spark.read.parquet(wh.table("ops", "check_results"))
+    out.coalesce(1).write.mode("overwrite").parquet(wh.table("ops", f"{prefix}check_results"))
+    return spark.read.parquet(wh.table("ops", f"{prefix}check_results"))
 
 
 def build_models_sql(model_sql: dict[str, str]) -> str:
     """DuckDB check SQL for the build report: rows per model, from each
     model's own DuckDB check SQL."""
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS model, count(*) AS rows FROM ({model_sql[name]}) m" for name, _, _ in MODEL_ORDER
+        f"SELECT '{m.name}' AS model, count(*) AS rows FROM ({model_sql[m.name]}) m" for m in MODELS
     )

@@ -9,23 +9,30 @@ warehouse folder under the session's shared root (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from functools import wraps
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import as_utc_datetime
 from stratus.functions.constants import EUROPEAN_FIPS_NAMES, EVENT_TYPES
 from stratus.operators import analytics as A
+from stratus.operators import climate as Climate
 from stratus.operators import history as Hist
 from stratus.operators import intermediate as I
 from stratus.operators import marts as M
 from stratus.operators import monitoring as Mon
 from stratus.operators import quality as Q
+from stratus.operators import readings as Readings
 from stratus.operators import staging as S
 from stratus.operators import storage as Store
+from stratus.operators.dashboards import dashboard_points
 from stratus.plans import adhoc as Adhoc
 from stratus.plans import build as Build
+from stratus.plans import catchup as CatchUp
 from stratus.plans import lifecycle as Life
-from stratus.plans.warehouse import LAYERS, Warehouse
+from stratus.plans.warehouse import Warehouse
 from stratus.schemas import RAW_SCHEMAS, STREAMED
 from stratus.sources.footers import parquet_footers, table_footers
 from stratus.sources.historical import backfill_historical
@@ -35,7 +42,9 @@ from stratus.streaming import dedupe as Dedupe
 from stratus.streaming import landing as Landing
 from stratus.streaming import rates as Rates
 from stratus.sources import messages as Msg
-from stratus.sources.historical import date_window, dated_in_years, normalize_historical, rejected_historical, scan_years
+from stratus.sources.historical import (
+    date_window, dated_in_years, normalize_historical, rejected_historical, scan_years, write_year_partitioned,
+)
 from stratus.sources.raw import raw_path, read_raw
 from stratus.sources.stations import station_table
 
@@ -79,10 +88,30 @@ def staged(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.stg_observations(normalize_historical(raw), streamed_table(spark, source_dir), as_of(spark))
 
 
+def stored_when_built(name: str):
+    """Make a function that computes the model ``name`` read it instead where it is stored.
+
+    That is so when the session names a built warehouse in ``stratus.models.dir``;
+    every report on the model then reads the stored table and no raw file.
+    """
+
+    def wrap(compute: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @wraps(compute)
+        def model(spark: SparkSession, source_dir: str) -> DataFrame:
+            root = spark.conf.get("stratus.models.dir", None)
+            return Build.read_model(spark, Warehouse(root), name) if root else compute(spark, source_dir)
+
+        return model
+
+    return wrap
+
+
+@stored_when_built("observations_enriched")
 def enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.observations_enriched(staged(spark, source_dir))
 
 
+@stored_when_built("station_yearly")
 def yearly(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.station_yearly(enriched(spark, source_dir))
 
@@ -96,10 +125,14 @@ def stations_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
 # Source and staging jobs.
 
 def normalize_historical_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Normalize every delivered historical row; rejected rows are stored apart with their reason."""
+    """Normalize every delivered historical row; rejected rows are counted and stored apart with their reason."""
     use_utc(spark)
     raw = read_raw(spark, source_dir, "daily_observations")
-    rejected_historical(raw).write.parquet(Warehouse.fresh(spark, "normalize").historical_rejects)
+    wh = Warehouse.fresh(spark, "normalize")
+    counted = Observation("rejected")
+    rejected_historical(raw).observe(counted, F.count(F.lit(1)).alias("rejected")).write.parquet(wh.historical_rejects)
+    counts = spark.createDataFrame([(counted.get["rejected"],)], "rejected bigint")
+    counts.write.parquet(wh.table("ops", "historical_reject_count"))
     return normalize_historical(raw)
 
 
@@ -127,7 +160,7 @@ def observations_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def station_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the station-year table, store it for its consumers and return the stored rows."""
-    path = Warehouse.fresh(spark, "station-yearly").table("marts", "station_yearly")
+    path = Build.model_path(Warehouse.fresh(spark, "station-yearly"), "station_yearly")
     built = yearly(spark, source_dir)
     built.write.parquet(path)
     return spark.read.schema(built.schema).parquet(path)
@@ -140,22 +173,27 @@ def enrich_with_stations(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Marts.
 
+@stored_when_built("global_temperature_yearly")
 def global_temperature_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.global_temperature_yearly(yearly(spark, source_dir), as_of(spark))
 
 
+@stored_when_built("extreme_weather_events")
 def extreme_weather_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.extreme_weather_events(enriched(spark, source_dir))
 
 
+@stored_when_built("top_hottest_stations")
 def top_hottest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.top_hottest_stations(yearly(spark, source_dir))
 
 
+@stored_when_built("precipitation_by_country")
 def precipitation_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.precipitation_by_country(yearly(spark, source_dir))
 
 
+@stored_when_built("ingestion_metrics")
 def ingestion_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.ingestion_metrics(
         historical_table(spark, source_dir), streamed_table(spark, source_dir), as_of(spark)
@@ -253,6 +291,25 @@ def wettest_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.wettest_countries(precipitation_by_country(spark, source_dir))
 
 
+def heat_waves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Climate.heat_waves(enriched(spark, source_dir))
+
+
+def global_temperature_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return Climate.global_temperature_anomaly(read_raw(spark, source_dir, "daily_observations"), as_of(spark))
+
+
+def publish_dashboards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the models, export each dashboard's points from the stored tables and return them."""
+    wh = Warehouse.fresh(spark, "dashboards")
+    build_models_into(spark, source_dir, wh, run_checks_after=False)
+    path = wh.table("marts", "dashboards")
+    points = dashboard_points({m.name: Build.read_model(spark, wh, m.name) for m in Build.MODELS if not m.view})
+    write_partitioned(points, path, ["dashboard"])
+    return spark.read.parquet(path).select(*points.columns)
+
+
 # ---------------------------------------------------------------------------
 # Message replay and decoding.
 
@@ -368,6 +425,12 @@ def run_success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return Mon.run_success_rate(read_raw(spark, source_dir, "job_runs"), as_of(spark))
 
 
+def slo_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four service objectives, measured and judged at the reporting instant."""
+    reports = [r(spark, source_dir) for r in (freshness_alert, run_success_rate, message_completeness, query_latency_report, consumer_lag)]
+    return Mon.slo_report(*reports, streamed_table(spark, source_dir), as_of(spark))
+
+
 # ---------------------------------------------------------------------------
 # Data quality.
 
@@ -412,6 +475,29 @@ def conflicting_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.conflicting_readings(historical_table(spark, source_dir))
 
 
+def canonical_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one agreed reading per station and day, and the source rows of those with conflicts apart."""
+    use_utc(spark)
+    wh = Warehouse.fresh(spark, "canonical")
+    sources = [read_raw(spark, source_dir, name) for name in ("daily_observations", "streamed_observations")]
+    path = wh.table("staging", "canonical_observations")
+    Readings.canonical_observations(*sources).write.parquet(path)
+    canonical = spark.read.parquet(path)
+    Readings.conflicting_sources(canonical, *sources).write.parquet(wh.table("ops", "conflicting_sources"))
+    return canonical
+
+
+def quality_control_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the historical file's suspect temperatures in a table of their own and return them."""
+    use_utc(spark)
+    wh = Warehouse.fresh(spark, "quality-control")
+    raw = read_raw(spark, source_dir, "daily_observations")
+    spread, suspects = wh.table("ops", "monthly_spread"), wh.table("ops", "suspect_readings")
+    Readings.monthly_spread(raw).write.parquet(spread)
+    Readings.suspect_readings(raw, spark.read.parquet(spread)).write.parquet(suspects)
+    return spark.read.parquet(suspects)
+
+
 # ---------------------------------------------------------------------------
 # Versions and history.
 
@@ -582,28 +668,30 @@ def stored_warehouse(spark: SparkSession, source_dir: str, label: str = "warehou
     return wh
 
 
-def stored_tables(spark: SparkSession, wh: Warehouse) -> dict[str, str]:
-    """Name -> path of every table stored in ``wh`` (views are not stored)."""
+# Layers that hold the data itself, not the jobs' own records.
+DATA_LAYERS = ("raw", "staging", "marts")
+
+
+def stored_tables(spark: SparkSession, wh: Warehouse, layers: Sequence[str] = DATA_LAYERS) -> dict[str, str]:
+    """Name -> path of every table stored in the given layers of ``wh`` (views are not stored)."""
     found = {
         f"{layer}.{name}": path
-        for layer in LAYERS
+        for layer in layers
         for name, path in written_tables(spark, f"{wh.root}/{layer}").items()
     }
     return {name: path for name, path in found.items() if table_exists(spark, path)}
 
 
 def register_layers(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
-    """Make the delivered raw tables and the operational tables of ``wh`` queryable by name.
+    """Make the delivered tables and the raw and operational tables of ``wh`` queryable by name.
 
     The models are registered when they are built.
     """
     for name in RAW_SCHEMAS:
         if table_exists(spark, raw_path(source_dir, name)):
             read_raw(spark, source_dir, name).createOrReplaceTempView(name)
-    for name, path in stored_tables(spark, wh).items():
-        layer, _, table = name.partition(".")
-        if layer == "ops":
-            spark.read.parquet(path).createOrReplaceTempView(table.replace("/", "_"))
+    for name, path in stored_tables(spark, wh, ("raw", "ops")).items():
+        spark.read.parquet(path).createOrReplaceTempView(name.partition(".")[2].replace("/", "_"))
 
 
 def snapshot_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -619,21 +707,28 @@ def restore_and_verify(spark: SparkSession, source_dir: str) -> DataFrame:
     return Life.restore_and_verify(spark, wh.snapshots, "daily-1")
 
 
-def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Size and rows of every stored table of a freshly built warehouse,
-    plus the staging views (which store nothing)."""
+def table_inventory(spark: SparkSession, source_dir: str, layers: Sequence[str] = DATA_LAYERS) -> DataFrame:
+    """Size and rows of every stored table of a freshly built warehouse, and
+    its views, which store nothing and so have neither."""
     wh = stored_warehouse(spark, source_dir, "inventory")
     out = (
-        table_footers(spark, stored_tables(spark, wh))
+        table_footers(spark, stored_tables(spark, wh, layers))
         .withColumn("namespace", F.split("table_name", r"\.").getItem(0))
         .withColumn("table_name", F.split("table_name", r"\.").getItem(1))
         .withColumn("kind", F.lit("table"))
     )
-    views = spark.createDataFrame(
-        [("staging", name, "view", 0, 0, "0.00 B", None) for name, layer, _ in Build.MODEL_ORDER if layer == "staging"],
+    views = [("raw", "observations_all"), *((m.layer, m.name) for m in Build.MODELS if m.view)]
+    none = spark.createDataFrame(
+        [(layer, name, "view", None, None, None, None) for layer, name in views if layer in layers],
         "namespace string, name string, kind string, files bigint, bytes bigint, size string, rows bigint",
     )
-    return Store.table_inventory(out).unionByName(views)
+    return Store.table_inventory(out).unionByName(none)
+
+
+def table_inventory_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The inventory of the data layers, by table name, with bytes and rows only."""
+    found = table_inventory(spark, source_dir)
+    return found.select("namespace", F.col("name").alias("table_name"), "kind", "bytes", "rows")
 
 
 # ---------------------------------------------------------------------------
@@ -681,6 +776,24 @@ def run_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     return result.report(spark, RUN_SQL_EXAMPLE)
 
 
+# Each year's global temperature beside the rows that the historical table has for it.
+YEARS_WITH_ROWS = """
+SELECT g.year, g.global_avg_temp_c, g.station_count, coalesce(h.n, 0) AS historical_rows
+FROM global_temperature_yearly g LEFT JOIN (SELECT year, count(*) AS n FROM historical GROUP BY year) h ON g.year = h.year
+"""
+
+
+def run_sql_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run an ad hoc statement over a mart and a raw table; the report on the run is stored in ``ops/sql_runs``."""
+    wh = Warehouse.fresh(spark, "sql")
+    write_year_partitioned(historical_table(spark, source_dir), wh.historical)
+    build_models_into(spark, source_dir, wh, run_checks_after=False)
+    register_layers(spark, source_dir, wh)
+    result = Adhoc.run_sql(spark, YEARS_WITH_ROWS)
+    result.report(spark, YEARS_WITH_ROWS).write.mode("append").parquet(wh.table("ops", "sql_runs"))
+    return result.rows
+
+
 def refresh_station_years(spark: SparkSession, source_dir: str, stored_path: str, built_at) -> DataFrame:
     """Rebuild the years of a stored station-year table that have readings landed after ``built_at``.
 
@@ -693,6 +806,26 @@ def refresh_station_years(spark: SparkSession, source_dir: str, stored_path: str
     return Life.refresh_years(spark, stored_path, I.station_yearly(I.observations_enriched(rows)), changed)
 
 
+def catch_up_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the models, land the topic's new messages and carry them through; yearly figures with what is new."""
+    wh = Warehouse.fresh(spark, "catch-up")
+    _landed(spark, source_dir, wh)
+    build_models_into(spark, source_dir, wh, run_checks_after=False)
+    changes = catch_up(spark, source_dir, wh)
+    new = changes.groupBy("year").agg(F.count(F.lit(1)).alias("new_messages"))
+    yearly_figures = Build.read_model(spark, wh, "global_temperature_yearly")
+    return yearly_figures.join(new, "year", "left").select(
+        "year", "station_count", "global_avg_temp_c", "total_observations", F.coalesce("new_messages", F.lit(0)).alias("new_messages")
+    )
+
+
+def catch_up(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
+    """Land the delivery's messages in a built warehouse and update its models; what they took in."""
+    messages = Landing.read_message_stream(spark, _stream_path(source_dir, "observation_messages"))
+    historical = read_raw(spark, source_dir, "daily_observations")
+    return CatchUp.catch_up_models(spark, wh, messages, historical, stations_loaded(spark, source_dir), as_of(spark))
+
+
 # ---------------------------------------------------------------------------
 # Streaming jobs.
 
@@ -730,4 +863,4 @@ def dedupe_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "dedupe")
     out = wh.table("raw", "streamed_first")
     Dedupe.start_dedupe(_landed_stream(spark, source_dir), out, wh.checkpoint("dedupe")).awaitTermination()
-    return Life.read_landed(spark, out)
+    return Dedupe.read_first_arrivals(spark, out)

@@ -380,7 +380,7 @@ def refresh_years(
         gone = sorted((set(years) - written) & present)
         if gone:
             drop_partitions(spark, stored_path, [{"year": y} for y in gone])
-    return spark.read.parquet(stored_path)
+    return spark.read.schema(rebuilt.schema).parquet(stored_path).select(*rebuilt.columns)
 
 
 def changed_years_since(stream: DataFrame, since) -> DataFrame:

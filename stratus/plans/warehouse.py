@@ -65,7 +65,7 @@ class Warehouse:
 
     @property
     def streamed(self) -> str:
-        return self.table("raw", "streamed")
+        return self.table("raw", "streaming")
 
     @property
     def dead_letters(self) -> str:

@@ -198,10 +198,10 @@ def decode_with_errors(messages: DataFrame, *carried: str) -> DataFrame:
     text = F.coalesce(F.col("value").cast("string"), F.lit(""))
     raw = F.make_valid_utf8(text)
     # The value is parsed as the first of two array elements: text after it
-    # would change the array.  The random condition always holds; it keeps the
-    # optimizer from copying the parse into every later use.
+    # would change the array.  The condition always holds, but differs between tasks
+    # as far as the optimizer knows, which so can't copy the parse into every later use.
     array = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END_MARK}"]')))
-    array = F.when(F.rand(0) >= 0, array)
+    array = F.when(F.spark_partition_id() >= 0, array)
     parsed = messages.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),
@@ -219,7 +219,7 @@ def decode_with_errors(messages: DataFrame, *carried: str) -> DataFrame:
         "raw_message",
         *carried,
         (F.col("_utf8") & F.coalesce(F.schema_of_variant(v).startswith("OBJECT<") & alone, F.lit(False))).alias("_object"),
-        *[F.variant_get(v, f"$.{f}", "variant").alias(f"_j_{f}") for f in fields],
+        *[F.variant_get("_array", f"$[0].{f}", "variant").alias(f"_j_{f}") for f in fields],
     )
     typed_fields = extracted.select(
         "partition",

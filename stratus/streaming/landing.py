@@ -56,8 +56,13 @@ def _positions_in_range(stored: DataFrame, ranges: list, pcol: str, ocol: str) -
     return stored.where(cond).select(F.col(pcol).alias("partition"), F.col(ocol).alias("offset")).distinct()
 
 
-def land_batch(spark: SparkSession, batch: DataFrame, target: str, dead_letters: str) -> None:
-    """Land one batch of raw messages into the target and the dead letters."""
+def land_batch(spark: SparkSession, batch: DataFrame, target: str, dead_letters: str, changes: str | None = None) -> None:
+    """Land one batch of raw messages into the target and the dead letters.
+
+    With ``changes``, the position and year of every new reading are noted there
+    before it lands.  A batch that is tried again may note a position twice, but
+    nothing lands unnoted.
+    """
     decoded = decode_with_errors(batch.dropDuplicates(["partition", "offset"])).persist()
     try:
         ranges = decoded.groupBy("partition").agg(
@@ -85,6 +90,9 @@ def land_batch(spark: SparkSession, batch: DataFrame, target: str, dead_letters:
             F.col("partition").alias("_kafka_partition"),
             now.alias("_ingested_at"),
         )
+        if changes:
+            noted = good.select("_kafka_partition", "_kafka_offset", F.year("date").alias("year"))
+            noted.write.mode("append").parquet(changes)
         store_landed(good, target, mode="append")
         write_partitioned(
             bad.withColumn("ingest_date", F.to_date("_ingested_at")),
@@ -103,6 +111,7 @@ def land_message_stream(
     dead_letters: str,
     checkpoint: str,
     available_now: bool = True,
+    changes: str | None = None,
 ) -> StreamingQuery:
     """Start the continuous landing query from a streaming message frame.
 
@@ -111,7 +120,7 @@ def land_message_stream(
     offset) across stops and restarts.
     """
     writer = messages.writeStream.foreachBatch(
-        lambda df, batch_id: land_batch(df.sparkSession, df, target, dead_letters)
+        lambda df, batch_id: land_batch(df.sparkSession, df, target, dead_letters, changes)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -9,11 +9,13 @@ import pytest
 
 from stratus.functions.constants import EUROPEAN_FIPS_NAMES, EVENT_TYPES
 from stratus.operators import analytics as A
+from stratus.operators import climate as C
 from stratus.operators import history as H
 from stratus.operators import intermediate as I
 from stratus.operators import marts as M
 from stratus.operators import monitoring as Mon
 from stratus.operators import quality as Q
+from stratus.operators import readings as R
 from stratus.operators import staging as S
 from stratus.plans import build as B
 from stratus.plans import jobs
@@ -57,6 +59,10 @@ CASES = {
     "most_rainy_stations": (jobs.most_rainy_stations, A.MOST_RAINY_STATIONS_SQL_TEMPLATE),
     "stations_by_country": (jobs.stations_by_country, A.STATIONS_BY_COUNTRY_SQL_TEMPLATE),
     "precipitation_by_country_name": (jobs.precipitation_by_country_name, A.PRECIPITATION_BY_COUNTRY_NAME_SQL_TEMPLATE),
+    "heat_waves": (jobs.heat_waves, C.HEAT_WAVES_SQL_TEMPLATE),
+    "global_temperature_anomaly": (jobs.global_temperature_anomaly, C.GLOBAL_TEMPERATURE_ANOMALY_SQL_TEMPLATE),
+    "canonical_observations": (jobs.canonical_observations, R.CANONICAL_OBSERVATIONS_SQL),
+    "quality_control_readings": (jobs.quality_control_readings, R.SUSPECT_READINGS_SQL),
     "snow_anomaly": (jobs.snow_anomaly, A.SNOW_ANOMALY_SQL),
     "wettest_countries": (jobs.wettest_countries, A.WETTEST_COUNTRIES_SQL_TEMPLATE),
     "replay_extract": (jobs.replay_extract, Msg.REPLAY_EXTRACT_SQL),
@@ -100,7 +106,7 @@ CASES = {
 }
 CASES["build_models"] = (
     jobs.build_models,
-    B.build_models_sql({name: CASES[name][1] for name, _, _ in B.MODEL_ORDER}),
+    B.build_models_sql({m.name: CASES[m.name][1] for m in B.MODELS}),
 )
 
 

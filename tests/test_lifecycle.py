@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from helpers import AS_OF, D, stream_df, stream_row
 from stratus.plans import jobs
 from stratus.plans import lifecycle as L
-from stratus.plans.warehouse import Warehouse
+from stratus.plans.warehouse import LAYERS, Warehouse
 from stratus.sources.raw import read_raw
 from stratus.sources.historical import backfill_historical, dated_in_years
 from stratus.sources.stored import files_per_partition, stored_partitions
@@ -81,15 +81,15 @@ def test_snapshot_restore_and_retention(spark, scratch):
     path = f"{scratch}/landed"
     landed(spark, path)
     root = f"{scratch}/snapshots"
-    manifest = L.snapshot_tables(spark, {"raw.streamed": path}, root, "s0").first()
+    manifest = L.snapshot_tables(spark, {"raw.streaming": path}, root, "s0").first()
     assert manifest.rows == 9
     # Damage the table, then restore it.
     L.drop_years(spark, path, [2011, 2012])
     check = L.restore_and_verify(spark, root, "s0").first()
     assert (check.rows, check.expected_rows, check.verified) == (9, 9, True)
     for i in range(1, 9):
-        L.snapshot_tables(spark, {"raw.streamed": path}, root, f"s{i}")
-    kept = {p["snapshot"] for p in stored_partitions(spark, f"{root}/raw.streamed")}
+        L.snapshot_tables(spark, {"raw.streaming": path}, root, f"s{i}")
+    kept = {p["snapshot"] for p in stored_partitions(spark, f"{root}/raw.streaming")}
     assert kept == {f"s{i}" for i in range(2, 9)}
 
 
@@ -113,8 +113,9 @@ def test_stored_tables_are_found_in_every_layer(spark, scratch):
     landed(spark, wh.streamed)
     for path in (wh.dead_letters, wh.table("ops", "check_failures/unique"), wh.table("marts", "station_yearly")):
         spark.range(3).write.parquet(path)
-    assert set(jobs.stored_tables(spark, wh)) == {
-        "raw.streamed", "raw.dead_letters", "ops.check_failures/unique", "marts.station_yearly",
+    assert set(jobs.stored_tables(spark, wh)) == {"raw.streaming", "raw.dead_letters", "marts.station_yearly"}
+    assert set(jobs.stored_tables(spark, wh, LAYERS)) == {
+        "raw.streaming", "raw.dead_letters", "ops.check_failures/unique", "marts.station_yearly",
     }
 
 

@@ -118,3 +118,9 @@ def test_missing_readings_may_stay_null(spark):
     assert normalize_historical(df).first().tempAvg == 0
     assert normalize_historical(df, missing="null").first().tempAvg is None
     assert Msg.to_wire_records(Msg.replay_extract(df), missing="null").first().tempAvg is None
+
+
+def test_dead_letters_parse_each_message_once(spark):
+    messages = spark.createDataFrame([], MESSAGES_SOURCE)
+    plan = Msg.route_dead_letters(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1

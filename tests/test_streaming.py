@@ -3,11 +3,10 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from helpers import stream_df, stream_row
 from stratus.plans import lifecycle as L
 from stratus.schemas import MESSAGES_SOURCE, STREAMED
+from stratus.sources.stored import stored_partitions
 from stratus.streaming import dedupe as Dd
 from stratus.streaming import landing as Ld
 from stratus.streaming import rates as Rt
@@ -73,28 +72,26 @@ def test_landing_rate_matches_batch_counts(spark, scratch):
     assert got == want
 
 
-def test_dedupe_stream_keeps_first_arrival(spark, scratch):
-    src = f"{scratch}/landed"
-    rows = [stream_row(station_id="A", offset=0, ingested=T0), stream_row(station_id="B", offset=1, ingested=T0)]
-    stream_df(spark, rows).write.parquet(f"{src}/b1")
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    stream = spark.readStream.schema(STREAMED).parquet(f"{src}/*")
-    Dd.start_dedupe(stream, out, ckpt).awaitTermination()
-    later = [stream_row(station_id="A", offset=9, tempMax=5, ingested=T0 + dt.timedelta(hours=1))]
-    stream_df(spark, later).write.parquet(f"{src}/b2")
-    stream = spark.readStream.schema(STREAMED).parquet(f"{src}/*")
-    Dd.start_dedupe(stream, out, ckpt).awaitTermination()
-    got = sorted((r.station_id, r._kafka_offset) for r in L.read_landed(spark, out).collect())
-    assert got == [("A", 0), ("B", 1)]
-    assert L.read_landed(spark, out).where(F.col("tempMax") == 5).count() == 0
-
-
-def test_dedupe_keeps_the_earliest_of_one_batch(spark, scratch):
-    src = f"{scratch}/landed"
-    rows = [stream_row(station_id="A", offset=o, ingested=T0 + dt.timedelta(minutes=m)) for o, m in ((7, 9), (3, 1), (5, 4))]
-    stream_df(spark, rows).coalesce(1).write.parquet(f"{src}/b1")
-    Dd.start_dedupe(spark.readStream.schema(STREAMED).parquet(f"{src}/*"), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
-    assert [r._kafka_offset for r in L.read_landed(spark, f"{scratch}/out").collect()] == [3]
+def test_first_arrivals_do_not_depend_on_batches(spark, scratch):
+    rows = [
+        stream_row(station_id="A", offset=9, ingested=T0), stream_row(station_id="A", offset=3, ingested=T0 + dt.timedelta(days=9)),
+        stream_row(station_id="A", offset=7, partition=1, ingested=T0), stream_row(station_id="A", offset=7, partition=0, tempMax=5, ingested=T0),
+        stream_row(station_id="A", offset=7, partition=0, tempMax=4, ingested=T0), stream_row(station_id="", offset=1, ingested=T0),
+        stream_row(station_id="B", offset=2, ingested=T0 - dt.timedelta(days=40)),
+    ]
+    for n, order in enumerate([[rows], [[r] for r in rows], [[r] for r in rows[::-1]], [rows[:2], rows[2:]]]):
+        out, ckpt = f"{scratch}/out{n}", f"{scratch}/ckpt{n}"
+        for i, part in enumerate(order):
+            stream_df(spark, part).coalesce(1).write.parquet(f"{scratch}/landed{n}/b{i}")
+            if i % 3 == 2:  # Stops and starts again while rows arrive.
+                Dd.start_dedupe(spark.readStream.schema(STREAMED).parquet(f"{scratch}/landed{n}/*"), out, ckpt).awaitTermination()
+        source = spark.readStream.schema(STREAMED).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landed{n}/*")
+        Dd.start_dedupe(source, out, ckpt).awaitTermination()
+        for _ in range(2):
+            got = sorted((r.station_id, r._kafka_offset, r._kafka_partition, r.tempMax) for r in Dd.read_first_arrivals(spark, out).collect())
+            assert got == [("", 1, 0, 0), ("A", 7, 0, 4), ("B", 2, 0, 0)]
+            Dd.merge_batches(spark, out)
+        assert len(stored_partitions(spark, out)) == 1
 
 
 def test_streams_read_a_folder_of_parts_in_several_batches(spark, scratch):
