@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import store
+from stratus.llm.tables import discard, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,6 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             ),
             "labels",
         )
+        discard(labels)
         labels = moved.select("id", "component")
         if moved.where("component <> old").isEmpty():
+            discard(both)
             return labels

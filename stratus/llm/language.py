@@ -134,8 +134,10 @@ def predict_languages(docs: DataFrame, id_col: str, text_col: str, model: dict)
                 totals = scores.totals(words) if scores else np.zeros((len(part), 1))
                 odds = np.exp((totals - totals.max(1, keepdims=True)) / np.sqrt([[max(1, len(w))] for w in words]))
                 for w, best, share in zip(words, totals.argmax(1).tolist(), (1 / odds.sum(1)).tolist()):
-                    names.append(languages[best] if w and languages else UNKNOWN)
-                    sure.append(share if w and languages else 0.0)
+                    # Words may consist of numerals such as fractions alone.
+                    told = bool(languages) and any(c.isalpha() for word in w for c in word)
+                    names.append(languages[best] if told else UNKNOWN)
+                    sure.append(share if told else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(sure, pa.float64())], names=["id", "lang_pred", "score"])
 
     return source.mapInArrow(predict, f"id {source.schema['id'].dataType.simpleString()}, lang_pred string, score double")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,7 +49,9 @@ CLOSES = {
     "tr": ({"tr"}, {"table"}),
     "option": ({"option"}, {"select"}),
 }
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A quote opens a value after "=" alone; elsewhere it is a stray character of the tag.
+_ATTRIBUTES = r"(?:[^<>\"'=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+|[\"'])*+"
+_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)({_ATTRIBUTES})>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
@@ -78,6 +81,7 @@ def _is_outside(tag: str, attributes: str) -> bool:
 def parse(page: str) -> _Node:
     """The element tree of a page; missing end tags are supplied, stray ones ignored."""
     root = node = _Node("html", None, False)
+    opened: Counter[str] = Counter()
     at = 0
     while True:
         match = _TAG.search(page, at)
@@ -91,18 +95,19 @@ def parse(page: str) -> _Node:
         if not tag:
             continue
         if closing:
-            up = node
-            while up is not root and up.tag != tag and not (up.tag in BLOCKS and tag not in BLOCKS):
-                up = up.parent
-            if up is not root and up.tag == tag:
-                node = up.parent
-            continue
-        ends, limits = CLOSES.get(tag, ({"p"} if tag in BLOCKS else (), {"td", "th", "table", "button", "object"}))
-        up = node
-        while ends and up is not root and up.tag not in ends and up.tag not in limits:
+            ends, limits = {tag}, BLOCKS if tag not in BLOCKS else ()
+        else:
+            ends, limits = CLOSES.get(tag, ({"p"} if tag in BLOCKS else (), {"td", "th", "table", "button", "object"}))
+        # The search upwards is left out where nothing of the kind is open.
+        up = node if any(opened[x] for x in ends) else root
+        while up is not root and up.tag not in ends and up.tag not in limits:
             up = up.parent
-        if ends and up is not root and up.tag in ends:
-            node = up.parent
+        if up is not root and up.tag in ends:
+            while node is not up.parent:
+                opened[node.tag] -= 1
+                node = node.parent
+        if closing:
+            continue
         child = _Node(tag, node, _is_outside(tag, attributes))
         node.parts.append(child)
         if tag in RAW:
@@ -110,6 +115,7 @@ def parse(page: str) -> _Node:
             at = end.end() if end else len(page)
         elif tag not in VOID:
             node = child
+            opened[tag] += 1
 
 
 def _blocks(top: _Node) -> Iterator[tuple[_Node, str]]:
@@ -149,19 +155,17 @@ def _blocks(top: _Node) -> Iterator[tuple[_Node, str]]:
 
 def _measure(root: _Node) -> list[_Node]:
     """Fill every element's points, text length and linked length; returns those with points."""
-    stack, found = [(root, False)], []
+    stack, order, found = [(root, False)], [], []
     while stack:
         node, linked = stack.pop()
         linked = linked or node.tag == "a"
-        for part in node.parts:
-            if isinstance(part, str):
-                size, up = len(part.strip()), node
-                while size and up is not None:
-                    up.chars += size
-                    up.linked += size * linked
-                    up = up.parent
-            elif not part.outside:
-                stack.append((part, linked))
+        node.chars = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        node.linked = node.chars * linked
+        order.append(node)
+        stack += [(part, linked) for part in node.parts if not isinstance(part, str) and not part.outside]
+    for node in order[:0:-1]:  # Children come before their parents.
+        node.parent.chars += node.chars
+        node.parent.linked += node.linked
     for block, text in _blocks(root):
         if block.linked * 2 > block.chars:
             continue
@@ -190,21 +194,31 @@ def main_text(page: str | None) -> str:
     up = best
     while up is not None and up.tag not in ("article", "main"):
         up = up.parent
-    best = up or best
-    chosen = [best]
-    if best.parent is not None:
-        # Siblings in page order: comparable ones, and headings or paragraphs that are not mostly links.
-        least = max(2.0, 0.2 * _standing(best))
-        chosen = []
-        for x in best.parent.parts:
-            if isinstance(x, str) or x.outside:
-                continue
-            plain = x.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and x.linked * 4 <= x.chars
-            if x is best or plain or _standing(x) >= least:
-                chosen.append(x)
+    if up is None:
+        return "\n".join(text for _, text in _blocks(_with_siblings(best)))
+    # Beside a marked article stand comparable ones, and headings or paragraphs that are not mostly links.
+    least = max(2.0, 0.2 * _standing(up))
+    chosen = []
+    for x in up.parent.parts:
+        if isinstance(x, str) or x.outside:
+            continue
+        plain = x.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and x.linked * 4 <= x.chars
+        if x is up or plain or _standing(x) >= least:
+            chosen.append(x)
     return "\n".join(text for x in chosen for _, text in _blocks(x))
 
 
+def _with_siblings(best: _Node) -> _Node:
+    """The element around ``best``, in which siblings that are mostly links now count as outside."""
+    around = best.parent or best
+    running_text = any(isinstance(x, str) and x.strip() for x in around.parts)
+    for x in around.parts:
+        # A link inside running text belongs to its sentence.
+        if not isinstance(x, str) and x is not best and x.linked * 4 > x.chars and (x.tag in BLOCKS or not running_text):
+            x.outside = True
+    return around
+
+
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``text``, the main text of each page's whole HTML.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import store
+from stratus.llm.tables import discard, store
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
@@ -69,22 +69,33 @@ def text_figures(docs: DataFrame) -> DataFrame:
 def line_hashes(docs: DataFrame) -> DataFrame:
     """A row per non-empty normalised line of ``docs`` (``id``, ``host``, ``copy``, ``text``).
 
-    ``at`` is the line's place in its text, ``line`` its hash and ``line_words`` its words.
+    ``at`` is the line's place in its text, ``line`` its hash, ``line_words`` its words and
+    ``text_words`` those of the whole text.
     """
+    words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     texts = docs.select("id", "host", "copy", F.transform(F.split("text", "\n", -1), normalised_line).alias("lines"))
-    lines = texts.select("id", "host", "copy", F.posexplode("lines").alias("at", "bare")).where("bare <> ''")
-    words = F.length("bare") - F.length(F.replace("bare", F.lit(" "), F.lit(""))) + 1
-    return lines.select("id", "host", "copy", "at", F.xxhash64("bare").alias("line"), words.alias("line_words"))
+    total = F.aggregate("lines", F.lit(0), lambda n, line: n + F.when(line != "", words(line)).otherwise(0))
+    lines = texts.select("id", "host", "copy", total.alias("text_words"), F.posexplode("lines").alias("at", "bare")).where("bare <> ''")
+    return lines.select("id", "host", "copy", "at", F.xxhash64("bare").alias("line"), words(F.col("bare")).alias("line_words"), "text_words")
 
 
 def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
-    """``host`` and ``line`` of lines found in more than ``most_documents`` different texts of one host.
+    """``host`` and ``line`` of lines found in more than ``most_documents`` different documents of one host.
 
-    Exact copies of a text count once, so a much-copied document does not turn
-    its own lines into boilerplate.
+    Exact and edited copies of a text count once, so a much-copied document does not
+    turn its own lines into boilerplate.  Texts are taken for edited copies if all but a
+    ninth of their words lie in lines that many texts of the host share (two such
+    texts are 80 % alike) and the rarest of these lines is the same.
     """
-    texts = lines.groupBy("host", "line").agg(F.countDistinct("copy").alias("n"))
-    return texts.where(F.col("n") > most_documents).select("host", "line")
+    texts = lines.groupBy("host", "line").agg(F.countDistinct("copy").alias("n")).where(F.col("n") > most_documents)
+    shared = lines.join(texts, ["host", "line"]).dropDuplicates(["host", "copy", "at"])
+    sums = shared.groupBy("host", "copy").agg(
+        (F.max("text_words") - F.sum("line_words")).alias("own_words"), F.max("text_words").alias("text_words"), F.min(F.struct("n", "line")).alias("rarest")
+    )
+    edited = F.col("own_words") * 9 <= F.col("text_words")
+    documents = sums.select("host", "copy", F.when(edited, F.xxhash64("rarest")).otherwise(F.col("copy")).alias("document"))
+    counts = shared.join(documents, ["host", "copy"]).groupBy("host", "line").agg(F.countDistinct("document").alias("n"))
+    return counts.where(F.col("n") > most_documents).select("host", "line")
 
 
 def quality_verdicts(
@@ -100,7 +111,7 @@ def quality_verdicts(
 
     A text fails the base rules with fewer than 50 words, or when over half of
     its words lie in repeated three-word windows.  Lines that occur in more than
-    ``most_documents`` different texts of the same host count as removed; a text
+    ``most_documents`` different documents of the same host count as removed; a text
     left with under ``least_left_percent`` of its words is rejected as depleted.
 
     Returns ``id``, the figures of :func:`text_figures`, ``removed_words``,
@@ -121,6 +132,8 @@ def quality_verdicts(
         .groupBy(F.col("id").alias("_id"), F.col("host").alias("_host"), F.col("copy").alias("_copy"))
         .agg(F.sum("line_words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
     )
+    removed = store(removed, "removed-lines")
+    discard(lines)
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("host") == F.col("_host")) & (F.col("copy") == F.col("_copy"))
     out = figures.join(removed, same, "left").drop("host", "copy", "_id", "_host", "_copy").fillna(0, ["removed_words"])
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)

@@ -14,9 +14,9 @@ segments shared by everyone never form a group.
 
 A segment can instead be indexed with its one-deletion neighbourhood (itself
 and every copy lacking one shingle), which tolerates one difference and so
-counts twice.  ``allocate`` chooses how many segments are indexed that way:
-they take more index entries but attract fewer chance matches, which is
-cheaper for small sets in a very large corpus.
+counts twice.  ``allocate`` chooses how many segments are indexed that way: they take more
+entries, but leave fewer sets that must index empty segments, which they share with
+strangers.  That pays for small sets in a very large corpus.
 
 Candidates are compared by their exact shingle sets, and groups are the
 connected components of the links found.
@@ -31,7 +31,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
@@ -42,6 +42,8 @@ from stratus.llm.tables import discard, store
 BAND_RATIO = 1.35
 # Cost of comparing one candidate, in index entries.
 COMPARE_COST = 1e-3
+# Texts whose index entries are handed on together.
+INDEXED_TEXTS = 500
 # Words of 64 bits in the parity sketch that bounds the difference of two sets.
 SKETCH = [f"k{i}" for i in range(4)]
 
@@ -65,21 +67,28 @@ def allocate(low: int, high: int, percent: int, corpus: int) -> BandPlan:
     """Cheapest split of a band's segments into deletion and exact ones.
 
     A deletion segment is as wide as two exact ones.  The costs weighed are the
-    index entries of a typical set and the chance matches that a corpus of
-    ``corpus`` sets brings, where a segment of g shingles matches by chance
-    with a probability of about exp(-2g).
+    index entries of a typical set, and the comparisons with those sets of a corpus of
+    ``corpus`` that index an empty segment as well.
     """
     cover = differences_allowed(high, percent) + 1
-    exact = cover + cover // 7 + 1
-    width = (low + high) / 2 / exact
+    segments = cover + cover // 7 + 1
+
+    def plan(deletion: int) -> BandPlan:
+        return BandPlan(low, high, deletion, max(segments - 2 * deletion, cover - 2 * deletion + 2))
 
     def cost(deletion: int) -> float:
-        one = 1 + COMPARE_COST * corpus * math.exp(-2 * width)
-        two = (1 + 2 * width) * (1 + COMPARE_COST * corpus * math.exp(-4 * width))
-        return deletion * two + max(0, cover - 2 * deletion) * one
+        exact = plan(deletion).exact
+        width = (low + high) / 2 / (2 * deletion + exact)
+        need = max(0, cover + 1 - 2 * deletion + (deletion > 0))
+        empty = math.exp(-width)
+        # The chance of too few filled exact segments, by the normal approximation.
+        spare = exact * (1 - empty) - need + 0.5
+        stranger = 0.5 * math.erfc(spare / math.sqrt(2 * exact * empty * (1 - empty) + 1e-9)) if need else 0.0
+        stranger += deletion * (1 + 2 * width) * math.exp(-2 * width)
+        return deletion * (1 + 2 * width) + need + COMPARE_COST * corpus * min(1.0, stranger) ** 2
 
-    best = min((0, cover // 2), key=cost)
-    return BandPlan(low, high, best, max(exact - 2 * best, cover - 2 * best + 2))
+    # Costs change slowly with the number, so 16 steps are enough to choose from.
+    return plan(min(range(0, cover // 2 + 1, 1 + cover // 32), key=cost))
 
 
 @lru_cache(maxsize=None)
@@ -133,20 +142,25 @@ def signatures(tokens: np.ndarray, percent: int, corpus: int) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], size: int, percent: int, corpus: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Size, two digests and parity sketch of each text's set."""
     for batch in batches:
-        entries, rows = [], []
+        rows = []
         for tokens in shingle_sets(batch.column(1), size):
-            entries.append(signatures(tokens, percent, corpus).view(np.int64))
             parity = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256) & 1
             key = [mix(tokens, s).sum(dtype=np.uint64) for s in (5, 6)]
             rows.append([len(tokens), *np.array(key, np.uint64).view(np.int64), *np.packbits(parity).view(np.int64)])
         figures = np.array(rows, np.int64).reshape(len(rows), 3 + len(SKETCH))
-        offsets = np.cumsum([0, *map(len, entries)]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array(c) for c in figures.T.copy()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *entries])))],
-            names=["id", "n", "f0", "f1", *SKETCH, "entries"],
-        )
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in figures.T.copy())], names=["id", "n", "f0", "f1", *SKETCH])
+
+
+def _index(batches: Iterator[pa.RecordBatch], size: int, percent: int, corpus: int) -> Iterator[pa.RecordBatch]:
+    """A row per index entry of each text's set."""
+    for batch in batches:
+        for part in (batch.slice(at, INDEXED_TEXTS) for at in range(0, len(batch), INDEXED_TEXTS)):
+            entries = [signatures(tokens, percent, corpus).view(np.int64) for tokens in shingle_sets(part.column(1), size)]
+            ids = part.column(0).take(pa.array(np.repeat(np.arange(len(part)), [len(e) for e in entries])))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(entries))], names=["id", "entry"])
 
 
 def _similar_size_and_sketch(percent: int) -> Column:
@@ -202,21 +216,18 @@ def similar_text_groups(
     corpus = texts.count()
     figures = ", ".join(f"{c} long" for c in ["n", "f0", "f1", *SKETCH])
     described = store(
-        texts.mapInArrow(
-            lambda batches: _describe(batches, shingle_words, percent, corpus),
-            f"id long, {figures}, entries array<long>",
-        ),
-        "sets",
+        texts.mapInArrow(lambda batches: _describe(batches, shingle_words), f"id long, {figures}"), "sets"
     )
     firsts = store(
         described.where("n > 0").groupBy("n", "f0", "f1").agg(F.min("id").alias("first")), "distinct-sets"
     )
-    distinct = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    # Dealt out once, for counting and for choosing.
-    entries = distinct.select("id", F.explode("entries").alias("entry")).repartition("entry")
-    crowded = entries.groupBy("entry").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail")
+    # Only one text of each different set is indexed, and entries are dealt out once and never stored.
+    distinct = texts.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+    entries = distinct.mapInArrow(lambda batches: _index(batches, shingle_words, percent, corpus), "id long, entry long")
+    same = Window.partitionBy("entry")
+    entries = entries.select("id", "entry", F.min("id").over(same).alias("head"), F.max("id").over(same).alias("tail"))
     # Few entries are shared, so repeated ids are reduced only here.
-    shared = store(entries.join(crowded.select("entry", "head"), "entry").distinct(), "shared-entries")
+    shared = store(entries.where("head < tail").select("id", "entry", "head").distinct(), "shared-entries")
     sketched = store(described.where("id is not null").select("id", "n", *SKETCH).dropDuplicates(["id"]), "sketches")
     keys = store(described.select("id", "n", "f0", "f1"), "keys")
     discard(described)

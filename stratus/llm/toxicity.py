@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -199,20 +199,28 @@ def train_tagger(texts: list[str], toxic: np.ndarray, most_sentences: int = 20_0
     return tagger
 
 
+def passages(text: Column, chars: int, pieces: int = 20) -> Column:
+    """``text`` itself up to ``chars`` characters, else as much in ``pieces`` evenly spread over it."""
+    size = chars // pieces
+    step = (F.length(text) - size) / (pieces - 1)
+    some = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(some, " "))
+
+
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     per_class: int = 2000,
-    longest: int = 60_000,
+    most_chars: int = 20_000,
     with_row: bool = False,
 ) -> DataFrame:
     """Toxicity of every whole text, learnt from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Training takes about ``per_class`` labelled documents of each class outside
-    the held-out fold, none over ``longest`` characters, so that it fits the
-    driver; scoring takes every text whole.  Returns ``id``, ``held_out``,
+    the held-out fold, of longer ones passages of ``most_chars`` characters in all, so
+    that it fits the driver; scoring takes every text whole.  Returns ``id``, ``held_out``,
     ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``spans``, the offsets
     (start, end) of words more likely toxic than not, and the whole input row as
     ``row`` if ``with_row``.  Null and empty texts are
@@ -225,7 +233,8 @@ def score_toxicity(
     usable = labels.select(F.col("doc_id").alias("id"), "toxic").where(~held_out("id") & F.col("toxic").isin(0, 1)).distinct()
     chosen = sample_per_class(usable, "id", "toxic", per_class)
     # At most about two classes of per_class rows, hence safe to broadcast.
-    rows = source.join(F.broadcast(chosen), "id").where(F.length("text") <= longest).select("id", "text", "toxic").toPandas()
+    labelled = source.join(F.broadcast(chosen), "id").where("text is not null")
+    rows = labelled.select("id", passages(F.col("text"), most_chars).alias("text"), "toxic").toPandas()
     rows = rows.sort_values(["id", "text", "toxic"])
     tagger = train_tagger(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64)) if len(rows) else None
     shared = docs.sparkSession.sparkContext.broadcast(tagger)

@@ -15,7 +15,7 @@ def test_held_out_documents_are_recognised(spark, data_root):
 
 def test_odd_rows(spark):
     rows = [(i, "the cat sat on the mat" if i % 2 else "der Hund lief durch den Wald", "en" if i % 2 else "de") for i in range(40)]
-    rows += [(50, None, "en"), (51, "", None), (52, "12 !?", "de"), (None, "The CAT", None), (53, "the hunde", None), (53, "the hunde", None)]
+    rows += [(50, None, "en"), (51, "", None), (52, "½ ² 12 !?", "de"), (None, "The CAT", None), (53, "the hunde", None), (53, "the hunde", None)]
     docs = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, lang string, score double")
     found = identify_languages(docs).collect()
     assert len(found) == len(rows)

@@ -1,5 +1,7 @@
 """Main text of made-up pages with known articles."""
 
+import time
+
 from stratus.llm.pages import extract_main_text, main_text
 
 LONG = "This sentence, made up for the test, has commas, length and nothing else to say."
@@ -32,3 +34,17 @@ def test_table_keeps_rows_and_columns(spark):
     assert found.columns == ["page_id", "url", "html", "text"]
     assert sorted((r.page_id or 0, r.text) for r in found.collect()) == [(0, ""), (1, "a"), (1, "a")]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_nothing_beside_an_unmarked_container_is_lost():
+    page = f"""<body><div><a href=1>Menu</a> <a href=2>Home</a></div>Bare text, with <a href=3>a link</a>.<div><p>{LONG}</p><p>{LONG}</p></div>
+    <ul><li>point</li></ul><h4>More</h4><div><p>Short end.</p></div><table><tr><td>1<td>2</table></body>"""
+    assert main_text(page).split("\n") == ["Bare text, with a link.", LONG, LONG, "point", "More", "Short end.", "1", "2"]
+
+
+def test_stray_quotes_and_deep_nesting():
+    assert main_text("<article><p class=a b's>one</p><p>it's</p><p title=\"x > y\" '>third</p></article>") == "one\nit's\nthird"
+    start = time.process_time()
+    assert main_text("<div>x" * 20_000).count("x") == 20_000
+    main_text('<a "' * 20_000)
+    assert time.process_time() - start < 5

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stratus.llm.quality import quality_verdicts, without_lines
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+LETTERS = str.maketrans("0123456789", "abcdefghij")
 
 
 def figures(text):
@@ -51,3 +52,18 @@ def test_lines_common_to_a_host_deplete_texts(spark):
 
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_edited_copies_count_as_one_document(spark):
+    # Digits don't tell lines apart, so the words are spelt with letters.
+    own = lambda name, n: " ".join(f"{name}x{j}".translate(LETTERS) for j in range(n))
+    menu = own("menu", 20)
+    lines = [own(f"line{k}", 12) for k in range(12)]
+    rows = []
+    for i in range(130):
+        edited = [f"{own(i, 1)} {line}" if k == i % 12 else line for k, line in enumerate(lines)]
+        rows.append((i, "\n".join(edited), "a"))
+    rows += [(1000 + i, f"{menu}\n{own(i, 60)}", "a") for i in range(120)]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.kept for r in found)
+    assert {r.id for r in found if r.removed_words} == set(range(1000, 1120))

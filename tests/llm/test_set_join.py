@@ -84,3 +84,12 @@ def test_similar_sets_share_two_entries(corpus, percent):
         x, common = np.unique(x), len(np.intersect1d(x, y))
         if common < max(len(x), len(y)) and 100 * common >= percent * (len(x) + len(y) - common):
             assert len(np.intersect1d(signatures(x, percent, corpus), signatures(y, percent, corpus))) >= 2
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_index_grows_little_with_the_corpus(percent):
+    rng = np.random.default_rng(6)
+    for n in (12, 60, 600, 3000):
+        tokens = np.unique(rng.integers(0, 2**63, n, dtype=np.uint64))
+        small, large = (len(signatures(tokens, percent, corpus)) for corpus in (200_000, 10**9))
+        assert small <= large <= 2 * small + 8

@@ -47,3 +47,14 @@ def test_finds_made_up_insults_and_odd_rows(spark):
     assert all("grobble" in texts[r.id][s.start : s.end].lower() for r in found for s in r.spans)
     assert score_toxicity(docs.limit(0), marks).count() == 0
     assert {r.score for r in score_toxicity(docs, marks.limit(0)).collect()} == {0.0}
+
+
+def test_learns_from_texts_of_any_length(spark):
+    # "grobble" stands for an insult; it is invented for this test.
+    rnd = random.Random(8)
+    plain = lambda: "".join(rnd.choice("bcdfglmnaeiou") for _ in range(7))
+    rows = [(i, " ".join("grobble" if j % 9 == 0 and i % 2 else plain() for j in range(9000))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    assert min(len(text) for _, text in rows) > 60_000
+    assert all(r.predicted == r.id % 2 for r in score_toxicity(docs, marks).collect())
