@@ -22,11 +22,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Every row is judged by its own text, whatever its id.
     """
-    # Written first: a filter pushed down into the figures would repeat their expressions many times over.
-    judged = store(quality_verdicts(docs, with_row=True).select("row", "kept", "removed_lines"), "judged")
-    left = judged.where("kept").select("row.*", "removed_lines")
-    left = left.withColumn("text", without_lines(F.col("text"), F.col("removed_lines")))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    judged = quality_verdicts(docs, with_row=True)
+    # The condition always holds, but keeps the optimizer from pushing the filter down
+    # into the figures, where it would repeat their expressions many times over.
+    kept = F.when(F.spark_partition_id() >= 0, F.col("kept"))
+    left = judged.select("row", F.col("removed_lines").alias("lines"), kept.alias("kept")).where("kept")
+    text = without_lines(F.col("row.text"), F.col("lines"))
+    changed = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
+    return left.select(*[changed.get(c, F.col("row").getField(c).alias(c)) for c in docs.columns])
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,13 +40,14 @@ def civil_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near copies.
 
-    Rows are told apart by a key of their own, as ids may be null or repeated.
+    Rows are told apart by a stored key of their own, as ids may be null or repeated.
     """
-    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = similar_text_groups(rows, "_row", "text", 5, 80).join(rows.select(F.col("_row").alias("id"), "doc_id"), "id")
+    rows = store(docs.select(F.monotonically_increasing_id().alias("place"), F.struct(*docs.columns).alias("row")), "rows")
+    groups = similar_text_groups(rows.select("place", "row.text"), "place", "text", 5, 80)
+    groups = groups.join(rows.select(F.col("place").alias("id"), "row.doc_id"), "id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")).alias("first")
-    firsts = store(groups.groupBy("component").agg(first).select(F.col("first.id").alias("_row")), "first-rows")
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+    firsts = store(groups.groupBy("component").agg(first).select(F.col("first.id").alias("place")), "first-rows")
+    return rows.join(firsts, "place", "left_semi").select("row.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
