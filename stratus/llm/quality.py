@@ -72,11 +72,11 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     ``at`` is the line's place in its text, ``line`` its hash, ``line_words`` its words and
     ``text_words`` those of the whole text.
     """
-    words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    texts = docs.select("id", "host", "copy", F.transform(F.split("text", "\n", -1), normalised_line).alias("lines"))
-    total = F.aggregate("lines", F.lit(0), lambda n, line: n + F.when(line != "", words(line)).otherwise(0))
-    lines = texts.select("id", "host", "copy", total.alias("text_words"), F.posexplode("lines").alias("at", "bare")).where("bare <> ''")
-    return lines.select("id", "host", "copy", "at", F.xxhash64("bare").alias("line"), words(F.col("bare")).alias("line_words"), "text_words")
+    total = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("text_words")
+    texts = docs.select("id", "host", "copy", total, F.transform(F.split("text", "\n", -1), normalised_line).alias("lines"))
+    lines = texts.select("id", "host", "copy", "text_words", F.posexplode("lines").alias("at", "bare")).where("bare <> ''")
+    words = F.length("bare") - F.length(F.replace("bare", F.lit(" "), F.lit(""))) + 1
+    return lines.select("id", "host", "copy", "at", F.xxhash64("bare").alias("line"), words.alias("line_words"), "text_words")
 
 
 def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
