@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratus.operators import intermediate as I
 from stratus.operators import marts as M
@@ -73,13 +74,20 @@ def model_path(wh: Warehouse, name: str) -> str:
 
 def read_model(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     """A stored model, which may be empty; no other table is read."""
+    schema = model_schemas(spark)[name]
+    return spark.read.schema(schema).parquet(model_path(wh, name)).select(*schema.names)
+
+
+@cache
+def model_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The schema of every model, found by defining it over empty tables."""
     empty = {table: spark.createDataFrame([], RAW_SCHEMAS[table]) for table in ("daily_observations", "streamed_observations", "stations")}
     models: dict[str, DataFrame] = {}
     as_of = _dt.datetime(2000, 1, 1)
     hist, stations = normalize_historical(empty["daily_observations"]), station_table(empty["stations"], as_of)
     for model, make in definitions(models, hist, empty["streamed_observations"], stations, as_of).items():
         models[model] = make()
-    return spark.read.schema(models[name].schema).parquet(model_path(wh, name)).select(*models[name].columns)
+    return {model: df.schema for model, df in models.items()}
 
 
 def definitions(
