@@ -42,6 +42,8 @@ from stratus.llm.tables import discard, store
 BAND_RATIO = 1.35
 # Cost of comparing one candidate, in index entries.
 COMPARE_COST = 1e-3
+# Members of an index group, besides its first and last, that all others are compared with.
+DRAWN_MEMBERS = 3
 # Texts whose index entries are handed on together.
 INDEXED_TEXTS = 500
 # Words of 64 bits in the parity sketch that bounds the difference of two sets.
@@ -208,8 +210,8 @@ def similar_text_groups(
     an empty table.
 
     Equal sets are first reduced to one; chance and true matches in an index
-    group are then compared with the group's first member alone, and only what
-    that leaves apart is compared across.  So a group of n copies makes about n
+    group are then compared with a few of its members alone, and only what that
+    leaves apart is compared across.  So a group of n copies makes a few times n
     comparisons, not n squared, and yet no link between different parts is lost.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -225,17 +227,20 @@ def similar_text_groups(
     distinct = texts.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
     entries = distinct.mapInArrow(lambda batches: _index(batches, shingle_words, percent, corpus), "id long, entry long")
     same = Window.partitionBy("entry")
-    entries = entries.select("id", "entry", F.min("id").over(same).alias("head"), F.max("id").over(same).alias("tail"))
+    drawn = [F.min(F.struct(F.xxhash64("id", F.lit(draw)), "id")).over(same)["id"] for draw in range(DRAWN_MEMBERS)]
+    entries = entries.select("id", "entry", F.min("id").over(same).alias("head"), F.max("id").over(same).alias("tail"), F.array(*drawn).alias("drawn"))
     # Few entries are shared, so repeated ids are reduced only here.
-    shared = store(entries.where("head < tail").select("id", "entry", "head").distinct(), "shared-entries")
+    shared = store(entries.where("head < tail").distinct(), "shared-entries")
     sketched = store(described.where("id is not null").select("id", "n", *SKETCH).dropDuplicates(["id"]), "sketches")
     keys = store(described.select("id", "n", "f0", "f1"), "keys")
     discard(described)
 
     close = _similar_size_and_sketch(percent)
-    to_head = shared.where("id > head").groupBy(F.col("head").alias("x"), F.col("id").alias("y")).count().where("count > 1")
+    # A group's few members that all others are compared with at first.
+    led = shared.select("id", F.explode(F.array_distinct(F.concat(F.array("head", "tail"), "drawn"))).alias("by")).where("id <> by")
+    led = led.groupBy(F.least("id", "by").alias("x"), F.greatest("id", "by").alias("y")).count().where("count > 1")
     pairs = (
-        to_head.join(sketched.alias("a"), F.col("x") == F.col("a.id"))
+        led.join(sketched.alias("a"), F.col("x") == F.col("a.id"))
         .join(sketched.alias("b"), (F.col("y") == F.col("b.id")) & close)
         .select(F.col("x").alias("a"), F.col("y").alias("b"))
     )
@@ -247,16 +252,15 @@ def similar_text_groups(
     placed = placed.join(heads, "head", "left").withColumn("head_part", F.coalesce("head_component", "head"))
     placed = store(placed.select("id", "entry", "part", "head_part").join(sketched, "id"), "placed-entries")
     discard(shared)
+    meetings = placed.where("part <> head_part").alias("a").join(
+        placed.alias("b"),
+        (F.col("a.entry") == F.col("b.entry"))
+        & (F.col("a.part") != F.col("b.part"))
+        & ((F.col("b.part") == F.col("b.head_part")) | (F.col("a.id") < F.col("b.id")))
+        & close,
+    )
     across = (
-        placed.where("part <> head_part").alias("a")
-        .join(
-            placed.alias("b"),
-            (F.col("a.entry") == F.col("b.entry"))
-            & (F.col("a.part") != F.col("b.part"))
-            & ((F.col("b.part") == F.col("b.head_part")) | (F.col("a.id") < F.col("b.id")))
-            & close,
-        )
-        .groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        meetings.groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         .count()
         .where("count > 1")
         .select("a", "b")
