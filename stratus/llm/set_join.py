@@ -194,6 +194,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return found
 
 
+def _headed(members: DataFrame) -> DataFrame:
+    """Add to each entry's members its ``head``, the one that shares most entries.
+
+    Edits cost a text the entries that it shares, so this is the least edited copy, to
+    which more copies are similar than to any other.
+    """
+    shares = members.groupBy("id").agg(F.count("*").alias("shares"))
+    # Of equals, the smallest id, so that entries of one group agree on their head.
+    first = F.max(F.struct("shares", (-F.col("id")).alias("order"), "id"))["id"].alias("head")
+    return members.join(members.join(shares, "id").groupBy("entry").agg(first), "entry").select("id", "entry", "head")
+
+
 def similar_text_groups(
     docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -208,7 +220,7 @@ def similar_text_groups(
     an empty table.
 
     Equal sets are first reduced to one; chance and true matches in an index
-    group are then compared with the group's first member alone, and only what
+    group are then compared with the group's least edited member alone, and only what
     that leaves apart is compared across.  So a group of n copies makes about n
     comparisons, not n squared, and yet no link between different parts is lost.
     """
@@ -225,15 +237,17 @@ def similar_text_groups(
     distinct = texts.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
     entries = distinct.mapInArrow(lambda batches: _index(batches, shingle_words, percent, corpus), "id long, entry long")
     same = Window.partitionBy("entry")
-    entries = entries.select("id", "entry", F.min("id").over(same).alias("head"), F.max("id").over(same).alias("tail"))
+    entries = entries.select("id", "entry", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
     # Few entries are shared, so repeated ids are reduced only here.
-    shared = store(entries.where("head < tail").select("id", "entry", "head").distinct(), "shared-entries")
+    members = store(entries.where("low < high").select("id", "entry").distinct(), "entry-members")
+    shared = store(_headed(members), "shared-entries")
+    discard(members)
     sketched = store(described.where("id is not null").select("id", "n", *SKETCH).dropDuplicates(["id"]), "sketches")
     keys = store(described.select("id", "n", "f0", "f1"), "keys")
     discard(described)
 
     close = _similar_size_and_sketch(percent)
-    to_head = shared.where("id > head").groupBy(F.col("head").alias("x"), F.col("id").alias("y")).count().where("count > 1")
+    to_head = shared.where("id <> head").groupBy(F.col("head").alias("x"), F.col("id").alias("y")).count().where("count > 1")
     pairs = (
         to_head.join(sketched.alias("a"), F.col("x") == F.col("a.id"))
         .join(sketched.alias("b"), (F.col("y") == F.col("b.id")) & close)
