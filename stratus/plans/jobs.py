@@ -27,8 +27,10 @@ from stratus.operators import quality as Q
 from stratus.operators import readings as Readings
 from stratus.operators import staging as S
 from stratus.operators import storage as Store
+from stratus.operators import temperatures as Temperatures
 from stratus.operators.dashboards import dashboard_points
 from stratus.plans import adhoc as Adhoc
+from stratus.plans import archive as Archive
 from stratus.plans import build as Build
 from stratus.plans import catchup as CatchUp
 from stratus.plans import lifecycle as Life
@@ -498,6 +500,20 @@ def quality_control_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(suspects)
 
 
+def neighbour_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return Temperatures.neighbour_disagreements(read_raw(spark, source_dir, "daily_observations"))
+
+
+def fill_missing_temperatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimate the historical file's missing temperatures from stored normals."""
+    use_utc(spark)
+    raw = read_raw(spark, source_dir, "daily_observations")
+    normals = Warehouse.fresh(spark, "normals").table("ops", "temperature_normals")
+    Temperatures.temperature_normals(raw).write.parquet(normals)
+    return Temperatures.missing_temperatures(raw, spark.read.parquet(normals))
+
+
 # ---------------------------------------------------------------------------
 # Versions and history.
 
@@ -632,6 +648,14 @@ def expire_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return Life.read_landed(spark, path)
 
 
+def archive_landed_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the historical file and the landed table, then archive the readings about to expire; return those added."""
+    wh = Warehouse.fresh(spark, "archive")
+    landed = _landed(spark, source_dir, wh)
+    write_year_partitioned(normalize_historical(read_raw(spark, source_dir, "daily_observations")), wh.historical)
+    return Archive.archive_landed_readings(spark, landed, wh.historical, wh.table("ops", "archive_rejects"), as_of(spark))
+
+
 # Years removed by the registered example of a year drop.
 DROP_YEARS_EXAMPLE = (2011,)
 

@@ -17,6 +17,8 @@ from stratus.operators import monitoring as Mon
 from stratus.operators import quality as Q
 from stratus.operators import readings as R
 from stratus.operators import staging as S
+from stratus.operators import temperatures as T
+from stratus.plans import archive as Archive
 from stratus.plans import build as B
 from stratus.plans import jobs
 from stratus.plans import lifecycle as L
@@ -60,6 +62,7 @@ CASES = {
     "stations_by_country": (jobs.stations_by_country, A.STATIONS_BY_COUNTRY_SQL_TEMPLATE),
     "precipitation_by_country_name": (jobs.precipitation_by_country_name, A.PRECIPITATION_BY_COUNTRY_NAME_SQL_TEMPLATE),
     "heat_waves": (jobs.heat_waves, C.HEAT_WAVES_SQL_TEMPLATE),
+    "neighbour_disagreements": (jobs.neighbour_disagreements, T.NEIGHBOUR_DISAGREEMENTS_SQL),
     "global_temperature_anomaly": (jobs.global_temperature_anomaly, C.GLOBAL_TEMPERATURE_ANOMALY_SQL_TEMPLATE),
     "canonical_observations": (jobs.canonical_observations, R.CANONICAL_OBSERVATIONS_SQL),
     "quality_control_readings": (jobs.quality_control_readings, R.SUSPECT_READINGS_SQL),
@@ -99,6 +102,7 @@ CASES = {
     "backfill_historical": (jobs.backfill_historical_job, Hx.backfill_rows_sql(S.HISTORICAL_TABLE_SQL)),
     "load_stations": (jobs.load_stations_job, St.LOAD_STATIONS_SQL_TEMPLATE),
     "verify_backfill": (jobs.verify_backfill_job, Q.verify_backfill_sql(S.HISTORICAL_TABLE_SQL)),
+    "archive_landed_readings": (jobs.archive_landed_readings, Archive.ARCHIVED_READINGS_SQL_TEMPLATE),
     "expire_rows": (jobs.expire_rows, L.EXPIRE_ROWS_SQL_TEMPLATE),
     "drop_years": (jobs.drop_years, L.drop_years_sql(jobs.DROP_YEARS_EXAMPLE)),
     "apply_retention": (jobs.apply_retention, L.APPLY_RETENTION_SQL_TEMPLATE),
