@@ -34,6 +34,7 @@ from stratus.plans import archive as Archive
 from stratus.plans import build as Build
 from stratus.plans import catchup as CatchUp
 from stratus.plans import lifecycle as Life
+from stratus.plans.recovery import recover_dead_letters as recover_into
 from stratus.plans.warehouse import Warehouse
 from stratus.schemas import RAW_SCHEMAS, STREAMED
 from stratus.sources.footers import parquet_footers, table_footers
@@ -656,6 +657,13 @@ def archive_landed_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return Archive.archive_landed_readings(spark, landed, wh.historical, wh.table("ops", "archive_rejects"), as_of(spark))
 
 
+def recover_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the landed table and the dead letters, then land those that can be repaired; return them."""
+    wh = Warehouse.fresh(spark, "recover")
+    landed, dead = _landed(spark, source_dir, wh), _dead_lettered(spark, source_dir, wh)
+    return recover_into(spark, read_raw(spark, source_dir, "observation_messages"), landed, dead, as_of(spark))
+
+
 # Years removed by the registered example of a year drop.
 DROP_YEARS_EXAMPLE = (2011,)
 

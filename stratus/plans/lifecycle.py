@@ -73,10 +73,12 @@ def _spec_filter(specs: Sequence[Mapping[str, str]]) -> Column:
 
 
 def rewrite_partitions(
-    spark: SparkSession, path: str, specs: Sequence[Mapping[str, str]], keep: Column
+    spark: SparkSession, path: str, specs: Sequence[Mapping[str, str]], keep: Column, without: DataFrame | None = None
 ) -> int:
     """Rewrite the partitions ``specs`` keeping only rows that satisfy ``keep``.
 
+    Rows that agree with a row of ``without`` in all its columns are left out too.
+
     The kept rows are checkpointed so the write no longer reads the folders
     it replaces; partitions left without rows are removed.  Returns the
     number of partitions touched.
@@ -86,7 +88,10 @@ def rewrite_partitions(
     ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(path)
     part_cols = [c for c in stored.columns if c in specs[0]]
-    kept = stored.where(_spec_filter(specs)).where(keep).checkpoint()
+    kept = stored.where(_spec_filter(specs)).where(keep)
+    if without is not None:
+        kept = kept.join(without, without.columns, "left_anti")
+    kept = kept.checkpoint()
     present = {tuple(str(r[c]) for c in part_cols) for r in kept.select(*part_cols).distinct().collect()}
     write_partitioned(kept.select(*stored.columns), path, part_cols, mode="overwrite", dynamic=True)
     empty = [p for p in specs if tuple(str(p[c]) for c in part_cols) not in present]

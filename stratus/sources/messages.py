@@ -180,6 +180,20 @@ _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _END_MARK = "end-of-message-8f1c2a"
 
 
+def _is_int(f: str) -> Column:
+    return F.col(f"_t_{f}").isin(*_INT_TYPES) & F.col(f"_i_{f}").isNotNull()
+
+
+def _is_number(f: str) -> Column:
+    kind = F.col(f"_t_{f}")
+    return kind.isin(*_INT_TYPES) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
+
+
+def _real_date(text: Column) -> Column:
+    """The date that a ``yyyy-MM-dd`` text names, or null."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def decode_with_errors(messages: DataFrame, *carried: str) -> DataFrame:
     """Decoded messages with ``malformed`` and a short ``error`` reason.
 
@@ -190,6 +204,32 @@ def decode_with_errors(messages: DataFrame, *carried: str) -> DataFrame:
     date.  Absent fields and JSON nulls take 0, 0.0 or ''; unknown fields
     are ignored.  Malformed rows have null fields; bytes that are no UTF-8
     appear as U+FFFD in their text.  Columns named in ``carried`` are kept.
+    """
+    checked = _checked_fields(messages, *carried)
+    ok = F.col("error").isNull()
+
+    def value(col: str, spark_type: str, default) -> Column:
+        return F.when(ok, F.coalesce(F.col(col).cast(spark_type), F.lit(default).cast(spark_type)))
+
+    return checked.select(
+        value("_s_station_id", "string", "").alias("station_id"),
+        F.when(ok, _real_date(F.col("_s_date"))).alias("date"),
+        *[value(f"_i_{m}", "int", 0).alias(m) for m in MEASURES],
+        value("_d_lat", "double", 0.0).alias("lat"),
+        value("_d_lon", "double", 0.0).alias("lon"),
+        value("_d_elevation", "float", 0.0).alias("elevation"),
+        value("_s_name", "string", "").alias("name"),
+        "partition",
+        "offset",
+        "raw_message",
+        *carried,
+        (~ok).alias("malformed"),
+        "error",
+    )
+
+
+def _checked_fields(messages: DataFrame, *carried: str) -> DataFrame:
+    """Each field's JSON type and typed value, and the first ``error`` of each message.
 
     The JSON is parsed once into a variant; each field's value and JSON
     type are then extracted once in their own projection, and the checks
@@ -240,40 +280,45 @@ def decode_with_errors(messages: DataFrame, *carried: str) -> DataFrame:
     for f in WIRE_TEXT:
         errors.append(((t(f) != "VOID") & (t(f) != "STRING"), f"{f} is not a string"))
     for f in MEASURES:
-        ok = t(f).isin(*_INT_TYPES) & F.col(f"_i_{f}").isNotNull()
-        errors.append(((t(f) != "VOID") & ~ok, f"{f} is not an int"))
+        errors.append(((t(f) != "VOID") & ~_is_int(f), f"{f} is not an int"))
     for f in WIRE_NUMBERS:
-        ok = t(f).isin(*_INT_TYPES) | t(f).startswith("DECIMAL") | (t(f) == "DOUBLE")
-        errors.append(((t(f) != "VOID") & ~ok, f"{f} is not a number"))
-    date_text = F.col("_s_date")
-    parsed_date = F.try_to_date(date_text, "yyyy-MM-dd")
-    good_date = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & parsed_date.isNotNull()
-    errors.append((~F.coalesce(good_date, F.lit(False)), "date is not a yyyy-MM-dd date"))
+        errors.append(((t(f) != "VOID") & ~_is_number(f), f"{f} is not a number"))
+    errors.append((_real_date(F.col("_s_date")).isNull(), "date is not a yyyy-MM-dd date"))
 
     error = F.lit(None).cast("string")
     for cond, text in reversed(errors):
         error = F.when(F.coalesce(cond, F.lit(True)), F.lit(text)).otherwise(error)
-    checked = typed_fields.withColumn("error", error)
-    ok = F.col("error").isNull()
+    return typed_fields.withColumn("error", error)
 
-    def value(col: str, spark_type: str, default) -> Column:
-        return F.when(ok, F.coalesce(F.col(col).cast(spark_type), F.lit(default).cast(spark_type)))
 
-    return checked.select(
-        value("_s_station_id", "string", "").alias("station_id"),
-        F.when(ok, parsed_date).alias("date"),
-        *[value(f"_i_{m}", "int", 0).alias(m) for m in MEASURES],
-        value("_d_lat", "double", 0.0).alias("lat"),
-        value("_d_lon", "double", 0.0).alias("lon"),
-        value("_d_elevation", "float", 0.0).alias("elevation"),
-        value("_s_name", "string", "").alias("name"),
-        "partition",
-        "offset",
-        "raw_message",
-        *carried,
-        (~ok).alias("malformed"),
-        "error",
+def recovered_messages(messages: DataFrame) -> DataFrame:
+    """The malformed messages that can be saved, as landed rows without a landing time.
+
+    The value must be one JSON object.  A station or date that it doesn't tell comes from the
+    message key, ``station|yyyy-MM-dd``; any other unreadable field counts as absent.
+    """
+    fields = _checked_fields(messages, "key")
+    key = F.col("key").cast("string")
+    key = F.when(F.is_valid_utf8(key), key)
+    key_date = _real_date(F.substring_index(key, "|", -1))
+    key_station = F.when(key_date.isNotNull(), F.nullif(F.regexp_extract(key, r"(?s)^(.+)\|", 1), F.lit("")))
+    text = lambda f: F.when(F.col(f"_t_{f}") == "STRING", F.col(f"_s_{f}"))
+    number = lambda f: F.coalesce(F.when(_is_number(f), F.col(f"_d_{f}")), F.lit(0.0))
+    rows = fields.select(
+        (F.col("_object") & F.col("error").isNotNull()).alias("_broken"),
+        F.coalesce(F.nullif(text("station_id"), F.lit("")), key_station).alias("station_id"),
+        F.coalesce(_real_date(text("date")), F.when(key_station.isNotNull(), key_date)).alias("date"),
+        *[F.coalesce(F.when(_is_int(m), F.col(f"_i_{m}")), F.lit(0)).alias(m) for m in MEASURES],
+        number("lat").alias("lat"),
+        number("lon").alias("lon"),
+        number("elevation").cast("float").alias("elevation"),
+        F.coalesce(text("name"), F.lit("")).alias("name"),
+        F.col("offset").alias("_kafka_offset"),
+        F.col("partition").alias("_kafka_partition"),
     )
+    # As in the decoder, a condition that the optimizer can't fold keeps the filter above the parse.
+    saved = F.col("_broken") & F.col("station_id").isNotNull() & F.col("date").isNotNull()
+    return rows.where(F.when(F.spark_partition_id() >= 0, saved)).drop("_broken")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Contradicted and missing temperatures, on hand-made rows and held-out values."""
 
 import datetime as dt
+import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,21 @@ def test_readings_that_all_neighbours_contradict(spark):
     assert T.neighbour_disagreements(hist_df(spark, [])).count() == 0
 
 
+def test_contradictions_match_a_comparison_of_all_pairs(spark):
+    rnd = random.Random(5)
+    rows = []
+    for s in range(25):
+        place = (rnd.uniform(-9, 9), rnd.uniform(80, 90) if s % 2 else rnd.uniform(-4, 4))
+        rows += [hist_row(f"S{s}", D(2001, 1, 1 + i), tempMax=round(rnd.gauss(0, 30) + (250 if rnd.random() < 0.05 else 0)), location=place) for i in range(31)]
+    readings = hist_df(spark, rows)
+    con = duckdb.connect()
+    con.register("daily_observations", readings.toArrow())
+    rounded = lambda found: sorted((*r[:4], round(r[4], 6)) for r in found)
+    expected = rounded(con.sql(T.NEIGHBOUR_DISAGREEMENTS_SQL).fetchall())
+    assert len(expected) > 10
+    assert rounded(T.neighbour_disagreements(readings).collect()) == expected
+
+
 def test_small_cubes_hold_only_neighbours():
     # The farthest two points of a cube are closer than the chord of the radius.
     assert 0.57 * 3**0.5 < 1
