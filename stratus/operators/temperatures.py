@@ -4,31 +4,72 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.session import dealt_out
+
 MEASURES = ["tempAvg", "tempMax", "tempMin"]
 # Tenths of a degree that a thermometer can plausibly show.
 PLAUSIBLE = (-900, 600)
 EARTH_RADIUS_KM = 6371
 
 
-def _departures(readings: DataFrame, min_days: int) -> DataFrame:
-    """One reading per station and day with its place and its difference from the station's mean of that month."""
+def _with_normals(readings: DataFrame, min_days: int) -> DataFrame:
+    """One reading per station and day with its place and ``normal``, the station's mean of that month.
+
+    Rows are dealt out once, by station and month, for both the day's highest value and the mean.
+    """
     lon, lat = F.col("location.lon"), F.col("location.lat")
     sound = readings.where(
         F.col("date").isNotNull() & (F.col("station_id") != "") & F.col("tempMax").between(*PLAUSIBLE)
         & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+    ).select("station_id", F.month("date").alias("month"), "date", "tempMax", lat.alias("lat"), lon.alias("lon"))
+    daily = dealt_out(sound, "station_id", "month").groupBy("station_id", "month", "date").agg(
+        (F.max("tempMax") / 10).alias("temp_max_c"), F.min("lat").alias("lat"), F.min("lon").alias("lon")
     )
-    daily = sound.groupBy("station_id", "date").agg(
-        (F.max("tempMax") / 10).alias("temp_max_c"), F.radians(F.min(lat)).alias("lat"), F.radians(F.min(lon)).alias("lon")
-    ).withColumn("month", F.month("date"))
-    normals = daily.groupBy("station_id", "month").agg(F.avg("temp_max_c").alias("normal"), F.count("*").alias("days"))
-    place = {"x": F.cos("lat") * F.cos("lon"), "y": F.cos("lat") * F.sin("lon"), "z": F.sin("lat")}
-    return daily.join(normals.where(F.col("days") >= min_days), ["station_id", "month"]).select(
-        "station_id", "date", "temp_max_c", (F.col("temp_max_c") - F.col("normal")).alias("departure"),
-        *((c * EARTH_RADIUS_KM).alias(axis) for axis, c in place.items()),
-    )
+    same = Window.partitionBy("station_id", "month")
+    known = daily.withColumns({"normal": F.avg("temp_max_c").over(same), "days": F.count("*").over(same)})
+    return known.where(F.col("days") >= min_days).drop("month", "days")
+
+
+def _contradicted(day: pa.Table, chord: float, gap_c: float, min_neighbours: int) -> pa.Table:
+    """The readings of one day that all their neighbours, at most ``chord`` away, contradict."""
+    value, normal, lat, lon = (day[c].to_numpy() for c in ("temp_max_c", "normal", "lat", "lon"))
+    departure, lat, lon = value - normal, np.radians(lat), np.radians(lon)
+    places = EARTH_RADIUS_KM * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+    # Readings of one small cube, by departure: most agree with the next one.
+    small = np.floor(places / (chord * 0.57))
+    order = np.lexsort((departure, *small))
+    agree = (np.diff(small[:, order]) == 0).all(axis=0) & (np.diff(departure[order]) <= gap_c)
+    left = np.ones(len(day), bool)
+    left[order[1:][agree]] = left[order[:-1][agree]] = False
+    left = np.flatnonzero(left)
+
+    # The others meet the 27 cubes around them, three in a row of the sorted keys: their own
+    # row first, then, if nothing there agrees, the eight beside it.
+    cube = np.floor(places / chord).astype(np.int64) + (1 << 19)
+    key = (cube[0] << 40) + (cube[1] << 20) + cube[2]
+    order = np.argsort(key)
+    neighbours, closest = np.zeros(len(day), np.int64), np.full(len(day), np.inf)
+    beside = [(x << 40) + (y << 20) for x in (-1, 0, 1) for y in (-1, 0, 1) if x or y]
+    for rows in ([0], beside):
+        middle = np.add.outer(key[left], rows).ravel()
+        first, end = np.searchsorted(key, middle - 1, sorter=order), np.searchsorted(key, middle + 1, "right", order)
+        met = end - first
+        one = np.repeat(np.repeat(left, len(rows)), met)
+        other = order[np.arange(len(one)) + np.repeat(first - np.cumsum(met) + met, met)]
+        near = (((places[:, one] - places[:, other]) ** 2).sum(axis=0) <= chord**2) & (one != other)
+        one, other = one[near], other[near]
+        neighbours += np.bincount(one, minlength=len(day))
+        np.minimum.at(closest, one, np.abs(departure[one] - departure[other]))
+        left = left[closest[left] > gap_c]
+    left = left[neighbours[left] >= min_neighbours]
+    found = day.select(["station_id", "date", "temp_max_c"]).take(left)
+    return found.append_column("neighbours", pa.array(neighbours[left])).append_column("gap_c", pa.array(closest[left]))
 
 
 def neighbour_disagreements(
@@ -43,30 +84,15 @@ def neighbour_disagreements(
 
     Places are points in space, cut into cubes, which needs no care at poles and at the date
     line.  All stations in a small cube are neighbours, so a reading that agrees with
-    the next lower or higher one there is settled by a sort; only the few others are compared
-    with each neighbour.
+    the next lower or higher one there is settled by a sort; only the others are compared
+    with each neighbour, until one agrees.  A day has one reading per station and is compared in one task, so
+    that readings travel once and not to every cube around them.
     """
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / EARTH_RADIUS_KM / 2)
-    axes = ["x", "y", "z"]
-    used = _departures(readings, min_days)
-    small = [F.floor(F.col(a) / (chord * 0.57)) for a in axes]
-    order = Window.partitionBy("date", *small).orderBy("departure")
-    agrees = [F.abs(F.col("departure") - step("departure").over(order)) <= gap_c for step in (F.lag, F.lead)]
-    alone = used.withColumn("settled", F.coalesce(agrees[0], F.lit(False)) | F.coalesce(agrees[1], F.lit(False)))
-    alone = alone.where(~F.col("settled")).drop("settled")
-    cell = lambda a: F.floor(F.col(a) / chord)
-    for a in axes:
-        alone = alone.withColumn(f"c{a}", F.explode(F.sequence(cell(a) - 1, cell(a) + 1)))
-    others = used.select("date", *(cell(a).alias(f"c{a}") for a in axes), F.struct("station_id", "departure", *axes).alias("other"))
-    distance = sum(((F.col(a) - F.col(f"other.{a}")) ** 2 for a in axes), F.lit(0.0))
-    near = (F.col("station_id") != F.col("other.station_id")) & (distance <= chord**2)
-    found = (
-        alone.join(others, ["date", "cx", "cy", "cz"])
-        .where(near)
-        .groupBy("station_id", "date", "temp_max_c")
-        .agg(F.count("*").alias("neighbours"), F.min(F.abs(F.col("departure") - F.col("other.departure"))).alias("gap_c"))
+    return dealt_out(_with_normals(readings, min_days), "date").groupBy("date").applyInArrow(
+        lambda day: _contradicted(day, chord, gap_c, min_neighbours),
+        "station_id string, date date, temp_max_c double, neighbours long, gap_c double",
     )
-    return found.where((F.col("neighbours") >= min_neighbours) & (F.col("gap_c") > gap_c))
 
 
 def _pairs() -> list[tuple[str, str]]:

@@ -7,7 +7,7 @@ memory at the scale it runs at.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Target bytes per shuffle partition and per scan split.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
@@ -42,3 +42,12 @@ def builder(input_bytes: int, cores: int, app_name: str = "stratus") -> SparkSes
     for k, v in recommended_conf(input_bytes, cores).items():
         b = b.config(k, v)
     return b
+
+
+def dealt_out(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with rows of equal ``keys`` together, over all of the session's shuffle partitions.
+
+    Adaptive execution joins partitions by their compressed bytes.  Readings shrink to a
+    few bytes each, so that a task would then hold many millions; a stated number is left as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import readable_size, round_half_even, strip_whitespace, trim_spaces, weather_label
-from stratus.session import TARGET_PARTITION_BYTES, recommended_conf
+from stratus.session import TARGET_PARTITION_BYTES, dealt_out, recommended_conf
 
 
 def test_recommended_partitions_scale_with_input():
@@ -26,3 +26,9 @@ def test_column_helpers(spark):
     assert (row.t, row.st) == ("\ta b\t", "a b")
     assert (row.x, row.y, row.z) == (1.02, 0.12, 2.0)
     assert (row.size, row.label, row.none) == ("1.50 KiB", "Tornado", None)
+
+
+def test_small_rows_stay_dealt_out(spark):
+    """Adaptive execution would put these few bytes into one task."""
+    tasks = dealt_out(spark.range(1000), "id").select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1

@@ -47,6 +47,13 @@ def test_contradictions_match_a_comparison_of_all_pairs(spark):
     assert rounded(T.neighbour_disagreements(readings).collect()) == expected
 
 
+def test_readings_travel_once_however_far_apart(spark):
+    """No reading is copied into the cubes around it before it is dealt out."""
+    rows = [r for s in range(3) for r in month(f"S{s}", (50.0 * s, 0.0), 200, 500)]
+    plan = T.neighbour_disagreements(hist_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+
+
 def test_small_cubes_hold_only_neighbours():
     # The farthest two points of a cube are closer than the chord of the radius.
     assert 0.57 * 3**0.5 < 1
