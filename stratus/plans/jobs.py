@@ -535,13 +535,12 @@ def station_history(spark: SparkSession, source_dir: str) -> DataFrame:
     updates = read_raw(spark, source_dir, "station_updates")
     path = wh.table("staging", "station_history") + "/version=0"
     Hist.station_history(stations, updates.limit(0), STATION_BASELINE_AT).write.parquet(path)
-    # One merge per delivery instant (a handful); each merged history is a
-    # new stored version, so no step reads the folder it writes.
-    instants = [r[0] for r in updates.select("delivered_at").distinct().orderBy("delivered_at").collect()]
-    for n, at in enumerate(instants, start=1):
-        merged = Hist.merge_station_delivery(
-            spark.read.parquet(path), updates.where(F.col("delivered_at") == F.lit(at))
-        )
+    # Stations of one delivery are stamped seconds or hours apart, so a merge takes a whole
+    # day.  Each merged history is a new stored version, so no step reads the folder it writes.
+    day = F.to_date("delivered_at")
+    days = [r[0] for r in updates.select(day).distinct().orderBy(day).collect()]
+    for n, at in enumerate(days, start=1):
+        merged = Hist.merge_station_delivery(spark.read.parquet(path), updates.where(day == F.lit(at)))
         path = wh.table("staging", "station_history") + f"/version={n}"
         merged.write.parquet(path)
     return spark.read.parquet(path).select(*Hist.HISTORY_COLUMNS)

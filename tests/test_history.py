@@ -5,6 +5,7 @@ import random
 
 from helpers import D, stream_df, stream_row
 from stratus.operators import history as H
+from stratus.plans import jobs
 from stratus.schemas import STATIONS_SOURCE, STATION_UPDATES_SOURCE
 
 T0 = dt.datetime(2026, 1, 1)
@@ -61,3 +62,19 @@ def test_history_versions_and_merge(spark):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
     assert as_rows(hist) == as_rows(full) == as_rows(again)
+
+
+def test_stations_of_one_delivery_are_merged_together(spark, tmp_path, monkeypatch):
+    """Rows of a delivery are stamped apart, yet a day takes one merge, with the result of all events at once."""
+    stations = spark.createDataFrame([st("A", "ALPHA"), st("B", "BETA")], STATIONS_SOURCE)
+    stamps = [T0 + dt.timedelta(days=d, minutes=m) for d in (10, 20) for m in range(6)]
+    rows = [st("AB"[i % 2], f"NAME {i // 3}", at) for i, at in enumerate(stamps)]
+    updates = spark.createDataFrame(rows, STATION_UPDATES_SOURCE)
+    stations.write.parquet(f"{tmp_path}/stations.parquet")
+    updates.write.parquet(f"{tmp_path}/station_updates.parquet")
+    merges, merge = [], H.merge_station_delivery
+    monkeypatch.setattr(H, "merge_station_delivery", lambda *given: merges.append(1) or merge(*given))
+    found = jobs.station_history(spark, str(tmp_path)).collect()
+    assert len(merges) == 2
+    expected = H.station_history(stations, updates, dt.datetime.fromisoformat(jobs.STATION_BASELINE_AT)).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
