@@ -6,11 +6,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import as_utc_datetime
 from stratus.functions.constants import EVENT_TYPES, SOURCE_TYPES
+from stratus.session import dealt_out
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -275,17 +276,18 @@ def conflicting_readings(hist: DataFrame) -> DataFrame:
     """Station-days reported more than once with different maximum temperatures.
 
     Grouping is by station and day, so a station with a long history spreads
-    over many groups.
+    over many groups.  Nearly every station-day is reported once, so rows are
+    sorted, which can spill, and only those of a conflict are summed up.
     """
-    return (
-        hist.groupBy("station_id", "date")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct("tempMax").alias("distinct_temp_max"),
-            F.min("tempMax").alias("min_temp_max"),
-            F.max("tempMax").alias("max_temp_max"),
-        )
-        .where(F.col("distinct_temp_max") > 1)
+    same = Window.partitionBy("station_id", "date")
+    spread = {"min_temp_max": F.min("tempMax").over(same), "max_temp_max": F.max("tempMax").over(same)}
+    days = dealt_out(hist.select("station_id", "date", "tempMax"), "station_id", "date")
+    conflicts = days.withColumns(spread).where("min_temp_max < max_temp_max")
+    return conflicts.groupBy("station_id", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("tempMax").alias("distinct_temp_max"),
+        F.min("tempMax").alias("min_temp_max"),
+        F.max("tempMax").alias("max_temp_max"),
     )
 
 
