@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratus.llm.packing import pack_documents
 from stratus.llm.quality import quality_verdicts, without_lines
 from stratus.llm.set_join import similar_text_groups
-from stratus.llm.tables import read_table, store
+from stratus.llm.tables import read_table, store, store_by_key
 from stratus.llm.toxicity import score_toxicity
 
 
@@ -40,9 +40,11 @@ def civil_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near copies.
 
-    Rows are told apart by a stored key of their own, as ids may be null or repeated.
+    Rows are told apart by a stored key of their own, as ids may be null or repeated.  They
+    are stored by that key, so that whole texts are dealt out once and not for every join.
     """
-    rows = store(docs.select(F.monotonically_increasing_id().alias("place"), F.struct(*docs.columns).alias("row")), "rows")
+    rows = docs.select(F.monotonically_increasing_id().alias("place"), F.struct(*docs.columns).alias("row"))
+    rows = store_by_key(rows, "rows", "place")
     groups = similar_text_groups(rows.select("place", "row.text"), "place", "text", 5, 80)
     groups = groups.join(rows.select(F.col("place").alias("id"), "row.doc_id"), "id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")).alias("first")

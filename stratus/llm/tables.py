@@ -35,6 +35,16 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_by_key(df: DataFrame, label: str, key: str) -> DataFrame:
+    """Like :func:`store`, but bucketed by ``key``: joins on it move only the other table's rows."""
+    spark = df.sparkSession
+    name = f"{label.replace('-', '_')}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    writer.option("path", f"{shared_folder(spark)}/llm/{name}").saveAsTable(name)
+    return spark.table(name)
+
+
 def discard(stored: DataFrame) -> None:
     """Delete the files of a table that :func:`store` wrote in this process and nothing reads any more."""
     spark = stored.sparkSession

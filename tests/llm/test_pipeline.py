@@ -44,3 +44,16 @@ def test_odd_documents(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, f"{data_root}/sf0.001")
     assert sorted((r.doc_id or 0) for r in docs.collect()) == [0, 1, 7, 7]
+
+
+def test_whole_texts_stay_where_they_are_stored(spark, data_root):
+    """Choosing the rows to keep moves their keys, not their texts, even if Spark may not broadcast."""
+    folder, limit = f"{data_root}/sf0.001", "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        left = corpus_pipeline.distinct_documents(spark, read_table(spark, folder, "documents"), folder)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set(limit, before)
