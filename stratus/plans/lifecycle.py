@@ -262,9 +262,15 @@ MANIFEST = "_manifest"
 
 def table_checksum(df: DataFrame) -> Column:
     """Order-independent checksum of all rows: the sum of a 64-bit hash of
-    every column, in name order, as an exact decimal."""
-    cols = sorted(df.columns)
-    return F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in cols]).cast("decimal(38,0)"))
+    every column, in name order, as an exact decimal.
+
+    Three parts of the hash are summed as integers, which is much faster than
+    adding decimals and exact for up to 2**41 rows.
+    """
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in sorted(df.columns)])
+    parts = {42: F.shiftright(row, 42), 21: F.shiftright(row, 21).bitwiseAND(F.lit((1 << 21) - 1)), 0: row.bitwiseAND(F.lit((1 << 21) - 1))}
+    sums = [F.sum(part).cast("decimal(19,0)") * F.lit(1 << bits).cast("decimal(14,0)") for bits, part in parts.items()]
+    return sum(sums[1:], sums[0]).cast("decimal(38,0)")
 
 
 def snapshot_tables(

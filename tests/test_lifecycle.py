@@ -127,3 +127,12 @@ def test_only_the_chosen_years_are_read(spark, data_root):
     assert dated_in_years(raw, []).count() == 0
     plan = dated_in_years(raw, [2005])._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(date,2005-01-01)" in plan
+
+
+def test_checksum_is_the_exact_sum_of_row_hashes(spark):
+    """Added up as integers, not as a decimal per row."""
+    rows = spark.range(5000).select("id", F.col("id").cast("string").alias("name"))
+    hashes = [r[0] for r in rows.select(F.xxhash64("id", "name")).collect()]
+    total = rows.agg(L.table_checksum(rows).alias("checksum"))
+    assert min(hashes) < 0 and int(total.first().checksum) == sum(hashes)
+    assert "sum(cast(" not in total._jdf.queryExecution().executedPlan().toString()
