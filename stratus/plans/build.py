@@ -23,7 +23,7 @@ from stratus.operators import staging as S
 from stratus.operators.quality import Check, declared_checks
 from stratus.plans.warehouse import Warehouse
 from stratus.schemas import RAW_SCHEMAS
-from stratus.sources.historical import normalize_historical, sorted_for_storage
+from stratus.sources.historical import gathered_for_storage, normalize_historical
 from stratus.sources.stations import station_table
 from stratus.sources.stored import PARQUET_OPTIONS, write_partitioned
 
@@ -118,7 +118,7 @@ def materialize(spark: SparkSession, wh: Warehouse, model: Model, df: DataFrame)
     obs = Observation(f"build-{name}")
     # Rows are counted above any exchange so only the write job feeds the count.
     if partition_by == "year" and "station_id" in df.columns and "date" in df.columns:
-        counted = sorted_for_storage(df).observe(obs, F.count(F.lit(1)).alias("rows"))
+        counted = gathered_for_storage(df).observe(obs, F.count(F.lit(1)).alias("rows"))
         write_partitioned(counted, path, ["year"], mode="overwrite", dynamic=False)
     elif partition_by:
         # Large years are spread over several tasks, small ones share one.

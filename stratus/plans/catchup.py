@@ -13,7 +13,7 @@ from stratus.operators import staging as S
 from stratus.plans import build as Build
 from stratus.plans.lifecycle import read_landed, refresh_years
 from stratus.plans.warehouse import Warehouse
-from stratus.sources.historical import dated_in_years, normalize_historical, sorted_for_storage
+from stratus.sources.historical import dated_in_years, gathered_for_storage, normalize_historical
 from stratus.sources.stored import drop_partitions, read_stored, stored_partitions
 from stratus.streaming.landing import land_message_stream
 
@@ -52,7 +52,7 @@ def refresh_models(spark: SparkSession, wh: Warehouse, historical: DataFrame, st
     """
     landed = read_landed(spark, wh.streamed)
     rows = S.stg_observations(normalize_historical(dated_in_years(historical, years)), dated_in_years(landed, years), as_of)
-    enriched = refresh_years(spark, Build.model_path(wh, "observations_enriched"), sorted_for_storage(I.observations_enriched(rows)), years)
+    enriched = refresh_years(spark, Build.model_path(wh, "observations_enriched"), gathered_for_storage(I.observations_enriched(rows)), years)
     fresh = enriched.where(F.col("year").isin(years))
     models = {
         "observations_enriched": enriched,

@@ -39,12 +39,30 @@ def date_window(df: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
     return df.where(cond)
 
 
+# Most date ranges that a scan is given: code for many more gets too long to be compiled.
+MOST_SPANS = 8
+
+
+def _spans(years: list[int], gap: int) -> list[tuple[int, int]]:
+    """First and last of each run of sorted ``years`` that are at most ``gap`` apart."""
+    firsts = [y for y, before in zip(years, [None, *years]) if before is None or y - before > gap]
+    lasts = [y for y, after in zip(years, [*years[1:], None]) if after is None or after - y > gap]
+    return list(zip(firsts, lasts))
+
+
 def dated_in_years(df: DataFrame, years: Iterable[int]) -> DataFrame:
-    """Source rows whose date, once defaulted, lies in one of ``years``; the scan gets the date bounds."""
-    years = set(years)
+    """Source rows whose date, once defaulted, lies in one of ``years``; the scan gets the date bounds.
+
+    Adjacent years share their bounds, and near ones too if there are many gaps.
+    """
+    years, gap = sorted(set(years)), 1
+    while len(_spans(years, gap)) > MOST_SPANS:
+        gap *= 2
     cond = F.lit(False)
-    for year in sorted(years):
-        cond = cond | F.col("date").between(F.lit(_dt.date(year, 1, 1)), F.lit(_dt.date(year, 12, 31)))
+    for first, last in _spans(years, gap):
+        cond = cond | F.col("date").between(F.lit(_dt.date(first, 1, 1)), F.lit(_dt.date(last, 12, 31)))
+    if gap > 1:
+        cond = cond & F.year("date").isin(years)
     if DEFAULT_DATE.year in years:
         cond = cond | F.col("date").isNull()
     return df.where(cond)
@@ -133,6 +151,15 @@ def sorted_for_storage(df: DataFrame, partition_by: str = "year") -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def gathered_for_storage(df: DataFrame, partition_by: str = "year") -> DataFrame:
+    """Gather each year's rows in few tasks, sorted within them by (partition, station, date).
+
+    Large years are spread over several tasks.  Unlike a range partitioning, this makes the
+    rows once only, so it suits tables that are computed while they are written.
+    """
+    return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, "station_id", "date")
+
+
 def write_year_partitioned(df: DataFrame, path: str) -> None:
     """Write normalized rows partitioned by year, replacing only those years."""
     write_partitioned(sorted_for_storage(df), path, ["year"], mode="overwrite", dynamic=True)

@@ -9,7 +9,7 @@ from stratus.plans import jobs
 from stratus.plans import lifecycle as L
 from stratus.plans.warehouse import LAYERS, Warehouse
 from stratus.sources.raw import read_raw
-from stratus.sources.historical import backfill_historical, dated_in_years
+from stratus.sources.historical import backfill_historical, dated_in_years, gathered_for_storage
 from stratus.sources.stored import files_per_partition, stored_partitions
 
 NOW = AS_OF.replace(tzinfo=None)
@@ -129,6 +129,30 @@ def test_only_the_chosen_years_are_read(spark, data_root):
     assert "GreaterThanOrEqual(date,2005-01-01)" in plan
 
 
+def test_many_years_keep_the_scan_short(spark, data_root):
+    """A condition per year makes code that the JVM runs without compiling it."""
+    raw = read_raw(spark, f"{data_root}/sf0.001", "daily_observations")
+    for years in (range(1763, 2027), range(1764, 2027, 2), [1763, 1970, 1971, *range(1980, 2020, 3)]):
+        some = dated_in_years(raw, years)
+        expected = raw.where(F.expr("year(coalesce(date, DATE'1970-01-01'))").isin(list(years)))
+        assert some.count() == expected.count() > 0
+        assert some._jdf.queryExecution().executedPlan().toString().count("GreaterThanOrEqual(date,") <= 8
+
+
+def test_rows_are_computed_once_for_storage(spark):
+    """Range partitioning would first compute them all to find its bounds."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).selectExpr("int(2000 + id % 7) AS year", "string(id % 50) AS station_id", "date_from_unix_date(int(id)) AS date")
+    stored = gathered_for_storage(rows.mapInPandas(count, rows.schema)).collect()
+    assert seen.value == len(stored) == 1000
+
+
 def test_checksum_is_the_exact_sum_of_row_hashes(spark):
     """Added up as integers, not as a decimal per row."""
     rows = spark.range(5000).select("id", F.col("id").cast("string").alias("name"))
