@@ -14,6 +14,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
 # A repeated window's position takes the low bits, its hash the high ones.
 POSITION_BITS = 28
+# Rows of 64 marks each in the table that tells which texts may have lines to remove.
+MARK_ROWS = 1 << 17
 
 
 def normalised_line(line: Column) -> Column:
@@ -79,16 +81,21 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     return lines.select("id", "host", "copy", "at", F.xxhash64("bare").alias("line"), words.alias("line_words"), "text_words")
 
 
-def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
-    """``host`` and ``line`` of lines found in more than ``most_documents`` different documents of one host.
+def shared_lines(lines: DataFrame, most_texts: int) -> DataFrame:
+    """The rows of ``lines`` whose line is in more than ``most_texts`` different texts of its host; ``n`` counts these."""
+    texts = lines.groupBy("host", "line").agg(F.countDistinct("copy").alias("n")).where(F.col("n") > most_texts)
+    return lines.join(texts, ["host", "line"])
+
+
+def frequent_lines(shared: DataFrame, most_documents: int) -> DataFrame:
+    """``host`` and ``line`` of the :func:`shared_lines` found in more than ``most_documents`` different documents.
 
     Exact and edited copies of a text count once, so a much-copied document does not
     turn its own lines into boilerplate.  Texts are taken for edited copies if all but a
     ninth of their words lie in lines that many texts of the host share (two such
     texts are 80 % alike) and the rarest of these lines is the same.
     """
-    texts = lines.groupBy("host", "line").agg(F.countDistinct("copy").alias("n")).where(F.col("n") > most_documents)
-    shared = lines.join(texts, ["host", "line"]).dropDuplicates(["host", "copy", "at"])
+    shared = shared.dropDuplicates(["host", "copy", "at"])
     sums = shared.groupBy("host", "copy").agg(
         (F.max("text_words") - F.sum("line_words")).alias("own_words"), F.max("text_words").alias("text_words"), F.min(F.struct("n", "line")).alias("rarest")
     )
@@ -98,6 +105,20 @@ def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
     return counts.where(F.col("n") > most_documents).select("host", "line")
 
 
+def _may_have_removed_lines(docs: DataFrame, removed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` into rows that may occur in ``removed`` and rows that surely don't.
+
+    Each text of ``removed`` sets one of ``64 * MARK_ROWS`` marks, so the table of marks has
+    a bounded size, however many texts there are.
+    """
+    row = lambda copy: F.col(copy).bitwiseAND(F.lit(MARK_ROWS - 1))
+    mark = F.expr("shiftleft(1L, int(shiftrightunsigned(_copy, 58)))")
+    marks = removed.groupBy(row("_copy").alias("_at")).agg(F.bit_or(mark).alias("_marks"))
+    docs = docs.join(F.broadcast(marks), row("copy") == F.col("_at"), "left")
+    marked = F.coalesce(F.getbit("_marks", F.shiftrightunsigned("copy", 58).cast("int")) == 1, F.lit(False))
+    return docs.where(marked).drop("_at", "_marks"), docs.where(~marked).drop("_at", "_marks")
+
+
 def quality_verdicts(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -124,18 +145,23 @@ def quality_verdicts(
     host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
     row = [F.struct("*").alias("row")] if with_row else []
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), host.alias("host"), F.xxhash64(text).alias("copy"), *row)
-    figures = text_figures(docs).drop("text")
     lines = store(line_hashes(docs), "lines")
+    shared = store(shared_lines(lines, most_documents), "shared-lines")
+    discard(lines)
     removed = (
-        lines.join(frequent_lines(lines, most_documents), ["host", "line"])
+        shared.join(frequent_lines(shared, most_documents), ["host", "line"])
         .distinct()
         .groupBy(F.col("id").alias("_id"), F.col("host").alias("_host"), F.col("copy").alias("_copy"))
         .agg(F.sum("line_words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
     )
     removed = store(removed, "removed-lines")
-    discard(lines)
+    discard(shared)
+    # Whole rows are only moved to their removed lines if they may have some.
+    some, others = _may_have_removed_lines(docs, removed)
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("host") == F.col("_host")) & (F.col("copy") == F.col("_copy"))
-    out = figures.join(removed, same, "left").drop("host", "copy", "_id", "_host", "_copy").fillna(0, ["removed_words"])
+    some = text_figures(some).join(removed, same, "left").drop("_id", "_host", "_copy")
+    out = some.unionByName(text_figures(others), allowMissingColumns=True)
+    out = out.drop("text", "host", "copy").fillna(0, ["removed_words"])
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     left = (F.col("n_words") - F.col("removed_words")) * 100 >= F.col("n_words") * least_left_percent
     return out.withColumn("base_failed", failed).withColumn("kept", ~failed & left)

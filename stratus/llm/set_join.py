@@ -174,21 +174,30 @@ def _similar_size_and_sketch(percent: int) -> Column:
     )
 
 
+def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs ``a`` and ``b`` whose texts ``ta`` and ``tb`` have similar shingle sets."""
+    for batch in batches:
+        alike = []
+        for x, y in zip(shingle_sets(batch.column("ta"), size), shingle_sets(batch.column("tb"), size)):
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            alike.append(common * 100 >= (len(x) + len(y) - common) * percent)
+        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose shingle sets, made again from the texts, are similar."""
+    """The pairs whose shingle sets, made again from the texts, are similar.
+
+    The texts are brought together, not their sets: hashes take several times the room.
+    """
     pairs = store(pairs, "candidates")
     # Written first, so that Spark knows their size before it decides whether to shuffle all texts.
     members = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "members")
-    sets = texts.join(members, "id", "left_semi").dropDuplicates(["id"])
-    sets = store(sets.mapInArrow(lambda batches: _token_lists(batches, size), "id long, tokens array<long>"), "tokens")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("ta")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("tokens").alias("tb")), "b"
+    own = store(texts.join(members, "id", "left_semi").dropDuplicates(["id"]), "member-texts")
+    both = pairs.join(own.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a").join(
+        own.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b"
     )
-    common = F.size(F.array_intersect("ta", "tb"))
-    union = F.size("ta") + F.size("tb") - F.col("common")
-    both = both.select("a", "b", common.alias("common"), "ta", "tb").where(F.col("common") * 100 >= union * percent)
-    found = store(both.select("a", "b"), "similar")
-    discard(sets)
+    found = store(both.mapInArrow(lambda batches: _similar(batches, size, percent), "a long, b long"), "similar")
+    discard(own)
     discard(members)
     discard(pairs)
     return found
@@ -287,11 +296,3 @@ def similar_text_groups(
     return keys.join(named, ["n", "f0", "f1"], "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component")
     )
-
-
-def _token_lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), size)]
-        offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-        values = pa.array(np.concatenate([np.empty(0, np.int64), *sets]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, values)], names=["id", "tokens"])

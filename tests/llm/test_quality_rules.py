@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from stratus.llm import quality
 from stratus.llm.quality import quality_verdicts, without_lines
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,3 +68,17 @@ def test_edited_copies_count_as_one_document(spark):
     found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert all(r.kept for r in found)
     assert {r.id for r in found if r.removed_words} == set(range(1000, 1120))
+
+
+def test_only_rows_that_may_have_removed_lines_are_moved(spark, monkeypatch):
+    halves, split = [], quality._may_have_removed_lines
+    monkeypatch.setattr(quality, "_may_have_removed_lines", lambda *a: halves.append(split(*a)) or halves[0])
+    # Digits don't tell lines apart, so the words are spelt with letters.
+    own = lambda i: " ".join(f"t{i}x{j}".translate(LETTERS) for j in range(60))
+    menu = " ".join(f"menu{j}" for j in range(20))
+    rows = [(i, f"{menu}\n{own(i)}" if i % 40 == 0 else own(i), "a") for i in range(400)] + [(400, None, "a"), (None, own("q"), None)]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_documents=5)
+    figures = {r.id: (r.removed_words, r.removed_lines is not None, r.kept) for r in found.collect()}
+    assert figures == {i: (20, True, True) if i in range(0, 400, 40) else (0, False, i != 400) for i, _, _ in rows}
+    moved, left = ({r.id for r in half.collect()} for half in halves[0])
+    assert moved >= set(range(0, 400, 40)) and len(moved) < 20 and len(moved) + len(left) == len(rows)

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from stratus.llm import set_join
 from stratus.llm.set_join import differences_allowed, signatures, similar_text_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -93,3 +94,14 @@ def test_index_grows_little_with_the_corpus(percent):
         tokens = np.unique(rng.integers(0, 2**63, n, dtype=np.uint64))
         small, large = (len(signatures(tokens, percent, corpus)) for corpus in (200_000, 10**9))
         assert small <= large <= 2 * small + 8
+
+
+def test_texts_are_brought_together_without_their_hashes(spark, monkeypatch):
+    """Hashed sets take several times the room of the texts that they are made from."""
+    kinds, write = set(), set_join.store
+    monkeypatch.setattr(set_join, "store", lambda df, label: kinds.update(kind for _, kind in df.dtypes) or write(df, label))
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-2])), (3, " ".join(words[:60]))]
+    found = similar_text_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.id: r.component for r in found} == {1: 1, 2: 1, 3: 3}
+    assert "string" in kinds and not any(kind.startswith("array") for kind in kinds)
